@@ -1,16 +1,16 @@
 """Point-in-polygon assignment as a grid equi-join.
 
-Each area's bounding box is cut into square grid cells; a point falls in
-exactly one cell, so ``point cell == area cell`` is an equi-join that Spark can
-hash or broadcast, and the exact ray-crossing test runs only on the few
-candidate areas sharing the point's cell. No pair of (point, area) outside a
-common cell is ever formed.
+Each area's bounding box is cut into square grid cells, and every cell keeps
+the list of candidate areas overlapping it, sorted by area id. A point lies in
+exactly one cell, so ``point cell == cell`` is an equi-join that returns at
+most one row per point; the exact ray-crossing test then runs on that cell's
+few candidates, and the first candidate containing the point is the one with
+the smallest id. No (point, area) pair outside a shared cell is formed, and
+the point rows are never regrouped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,43 +18,43 @@ from parcelwatch.functions.geo import point_in_rings, ring_bounds
 from parcelwatch.operators.joins import bounded_broadcast
 
 DEFAULT_CELL_DEGREES = 0.005
-MAX_BROADCAST_CELLS = 2_000_000
+MAX_BROADCAST_CELLS = 500_000
 
 
 def area_cells(areas: DataFrame, id_col: str = "geoid", rings_col: str = "rings",
                cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """(cx, cy, area id, rings): one row per grid cell touched by an area's bounding box."""
+    """(_cx, _cy, _candidates): per grid cell, the areas whose bounding box touches it, by id."""
     x0, y0, x1, y1 = ring_bounds(rings_col)
     size = F.lit(cell)
-    return (
-        areas.select(F.col(id_col).alias("_area"), F.col(rings_col).alias("_rings"),
-                     F.floor(x0 / size).alias("_x0"), F.floor(x1 / size).alias("_x1"),
-                     F.floor(y0 / size).alias("_y0"), F.floor(y1 / size).alias("_y1"))
-        .where(F.col("_x0").isNotNull() & F.col("_y0").isNotNull())
-        .select("_area", "_rings",
-                F.explode(F.sequence("_x0", "_x1")).alias("_cx"), "_y0", "_y1")
-        .select("_area", "_rings", "_cx", F.explode(F.sequence("_y0", "_y1")).alias("_cy"))
+    boxes = areas.select(
+        F.col(id_col).alias("_area"), F.col(rings_col).alias("_rings"),
+        F.floor(x0 / size).alias("_x0"), F.floor(x1 / size).alias("_x1"),
+        F.floor(y0 / size).alias("_y0"), F.floor(y1 / size).alias("_y1"),
+    ).where(F.col("_x0").isNotNull() & F.col("_y0").isNotNull() & F.col("_area").isNotNull())
+    cells = (boxes.select("_area", "_rings", F.explode(F.sequence("_x0", "_x1")).alias("_cx"), "_y0", "_y1")
+             .select("_area", "_rings", "_cx", F.explode(F.sequence("_y0", "_y1")).alias("_cy")))
+    by_id = F.array_sort(
+        F.collect_list(F.struct(F.col("_area").alias("id"), F.col("_rings").alias("rings"))),
+        lambda a, b: F.when(a.getField("id") < b.getField("id"), -1)
+        .when(a.getField("id") > b.getField("id"), 1).otherwise(0),
     )
+    return cells.groupBy("_cx", "_cy").agg(by_id.alias("_candidates"))
 
 
-def assign_area(points: DataFrame, areas: DataFrame, keys: Sequence[str], x_col: str = "x",
-                y_col: str = "y", id_col: str = "geoid", rings_col: str = "rings",
-                out_col: str = "geoid", cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Adds the id of the area containing each point (smallest id if several, null if none).
+def assign_area(points: DataFrame, areas: DataFrame, x_col: str = "x", y_col: str = "y",
+                id_col: str = "geoid", rings_col: str = "rings", out_col: str = "geoid",
+                cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Adds ``out_col``: the smallest id of the areas containing each point, null if none.
 
-    ``keys`` must identify the rows of ``points``; the result has one row per
-    key with all columns of ``points`` and ``out_col``. The cell table is
-    broadcast only after its row count is checked.
+    Keeps every row of ``points`` once, in any order. The cell table is
+    broadcast only after its row count is checked; beyond the bound the join
+    is shuffled (and adaptive execution splits a crowded cell).
     """
     size = F.lit(cell)
     cells = bounded_broadcast(area_cells(areas, id_col, rings_col, cell), MAX_BROADCAST_CELLS)
-    located = points.withColumn("_pcx", F.floor(F.col(x_col) / size)).withColumn(
-        "_pcy", F.floor(F.col(y_col) / size))
-    cond = ((F.col("_pcx") == F.col("_cx")) & (F.col("_pcy") == F.col("_cy"))
-            & point_in_rings(F.col(x_col), F.col(y_col), F.col("_rings")))
-    joined = located.join(cells, cond, "left")
-    others = [c for c in points.columns if c not in keys]
-    return joined.groupBy(*keys).agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in others],
-        F.min("_area").alias(out_col),
-    ).select(*points.columns, out_col)
+    px, py = F.col(x_col), F.col(y_col)
+    located = points.withColumn("_cx", F.floor(px / size)).withColumn("_cy", F.floor(py / size))
+    joined = located.join(cells, ["_cx", "_cy"], "left")
+    hits = F.filter(F.col("_candidates"), lambda c: point_in_rings(px, py, c.getField("rings")))
+    area = F.try_element_at(hits, F.lit(1)).getField("id")
+    return joined.withColumn(out_col, area).select(*[c for c in points.columns if c != out_col], out_col)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelwatch.operators.aggregates import latest_per_key
 from parcelwatch.session import work_dir
@@ -21,13 +22,19 @@ from parcelwatch.session import work_dir
 BUCKET = "_bucket"
 
 
-def _existing(spark, path: str) -> DataFrame | None:
+def _existing(spark, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
+def read_upserted(spark, path: str, schema: T.StructType) -> DataFrame:
+    """Reads a table written by ``upsert_latest`` (possibly still empty), without the bucket column."""
+    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(full).parquet(path).drop(BUCKET)
+
+
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                   buckets: int = 16) -> DataFrame:
     """Merges ``updates`` into the table at ``path`` and returns the table (without the bucket column).
@@ -39,7 +46,8 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     work_dir(spark)
     incoming = latest_per_key(updates, keys, order).withColumn(
         BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    current = _existing(spark, path)
+    schema = T.StructType([*updates.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    current = _existing(spark, path, schema)
     writer_cols = [*updates.columns, BUCKET]
     if current is None:
         incoming.select(*writer_cols).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
@@ -52,4 +60,4 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
             merged = merged.checkpoint(eager=True)
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(path))
-    return spark.read.parquet(path).drop(BUCKET).select(*updates.columns)
+    return read_upserted(spark, path, updates.schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT, ReportConfig
@@ -38,8 +38,8 @@ def service_request_extract(requests: DataFrame, cfg: ReportConfig = DEFAULT) ->
              "service_name", "requested_datetime")
 
 
-def complaint_extract(complaints: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Recent complaints with a code not on the excluded list, dates parsed, copies removed.
+def complaint_extract_rows(complaints: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Recent complaints with a code not on the excluded list, dates parsed; copies still present.
 
     The date filter is stated twice: as text, which Parquet can push down and
     which every qualifying row satisfies (the text is fixed-width ISO), and on
@@ -51,14 +51,18 @@ def complaint_extract(complaints: DataFrame, cfg: ReportConfig = DEFAULT) -> Dat
         & F.col("complaintcodename").isNotNull()
         & ~F.col("complaintcodename").isin(*cfg.excluded_codes)
     )
-    parsed = scanned.select(
+    return scanned.select(
         "cartodb_id", "opa_account_num", "opa_owner", "address", "complaintcodename", "ticket_num_311",
         parse_text_timestamp("complaintdate").alias("complaintdate"),
         parse_text_timestamp("initialinvestigation_date").alias("initialinvestigation_date"),
         parse_text_timestamp("complaintresolution_date").alias("complaintresolution_date"),
         "geometry",
     ).where(F.col("complaintdate") >= ts_literal(start))
-    return parsed.dropDuplicates(["cartodb_id"])
+
+
+def complaint_extract(complaints: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The complaint extract with repeated deliveries (same cartodb_id) kept once."""
+    return complaint_extract_rows(complaints, cfg).dropDuplicates(["cartodb_id"])
 
 
 def licensed_accounts(license_rows: DataFrame) -> DataFrame:
@@ -341,3 +345,20 @@ def investigation_delay_histogram_query(spark: SparkSession, tables_dir: str,
 def complaint_resolution_by_code_query(spark: SparkSession, tables_dir: str,
                                        cfg: ReportConfig = DEFAULT) -> DataFrame:
     return complaint_resolution_by_code(_inputs(spark, tables_dir, cfg).cohort_complaints)
+
+
+def top_complaint_codes(complaint_rows: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent codes with their counts, ranked 1..k (ties by code).
+
+    Counts are exact: the per-code aggregation is partial on every executor
+    and the number of codes is small, so only ``k`` rows reach the final sort.
+    """
+    counts = complaint_rows.groupBy("complaintcodename").agg(F.count(F.lit(1)).alias("complaints"))
+    top = counts.orderBy(F.col("complaints").desc(), F.col("complaintcodename").asc()).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("complaints").desc(), F.col("complaintcodename").asc())).cast("bigint"))
+    return ranked.select("rank", "complaintcodename", "complaints")
+
+
+def approx_top_complaint_codes_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return top_complaint_codes(complaint_extract(CityTables(spark, tables_dir).complaints, cfg))

@@ -18,7 +18,8 @@ from parcelwatch.functions.geo import to_web_mercator
 from parcelwatch.plans.outputs import run_key
 from parcelwatch.plans.report import materialized_report, report_by_account, report_columns
 from parcelwatch.session import output_path
-from parcelwatch.sinks.files import read_csv_text, read_geojson, write_csv, write_geojson
+from parcelwatch.sinks.files import read_csv_text, write_csv, write_geojson
+from parcelwatch.sources.geojson import read_geojson
 
 WEB_MERCATOR = 3857
 

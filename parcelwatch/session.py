@@ -66,3 +66,27 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Makes a local Python package importable on executors (once per application).
+
+    Python data sources and their transports are unpickled on executors by
+    module name. Where the package is not installed on the cluster, it is
+    zipped into the shared checkpoint folder and added with ``addPyFile``.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    key = (app, os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    staging = fresh_path(spark, "pyfiles")
+    os.makedirs(staging, exist_ok=True)
+    parent, name = os.path.split(os.path.abspath(package_dir))
+    archive = shutil.make_archive(os.path.join(staging, name), "zip", root_dir=parent, base_dir=name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

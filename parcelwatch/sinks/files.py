@@ -1,4 +1,4 @@
-"""CSV and GeoJSON writers, and readers that parse the written files back.
+"""CSV and GeoJSON writers, and a reader that parses written CSV back.
 
 Both writers produce any number of files, one per task, so publishing scales
 with the cluster. GeoJSON is written as FeatureCollections of bounded size
@@ -76,29 +76,3 @@ def write_geojson(df: DataFrame, path: str, epsg: int, geometry: str = "geometry
     collections.write.mode("overwrite").partitionBy("shard").text(path)
     return shards
 
-
-def feature_collection_schema(properties: T.StructType) -> T.StructType:
-    point = T.StructType([T.StructField("type", T.StringType()),
-                          T.StructField("coordinates", T.ArrayType(T.DoubleType()))])
-    feature = T.StructType([T.StructField("type", T.StringType()), T.StructField("geometry", point),
-                            T.StructField("properties", properties)])
-    return T.StructType([T.StructField("type", T.StringType()),
-                         T.StructField("features", T.ArrayType(feature))])
-
-
-def read_geojson(spark, path: str, properties: T.StructType, multi_line: bool = False,
-                 geometry: str = "geometry") -> DataFrame:
-    """Reads GeoJSON FeatureCollections into the property columns plus a point column.
-
-    With ``multi_line`` each file is one (possibly pretty-printed) collection;
-    otherwise each line is a collection, as ``write_geojson`` writes them.
-    """
-    schema = feature_collection_schema(properties)
-    if multi_line:
-        docs = spark.read.schema(schema).option("multiLine", True).json(path)
-    else:
-        docs = spark.read.text(path).select(F.from_json("value", schema).alias("d")).select("d.*")
-    feats = docs.select(F.explode("features").alias("f"))
-    coords = F.col("f.geometry.coordinates")
-    pt = F.when(F.size(coords) >= 2, F.struct(coords[0].alias("x"), coords[1].alias("y")))
-    return feats.select("f.properties.*", pt.alias(geometry))

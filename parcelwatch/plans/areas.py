@@ -21,7 +21,7 @@ from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.landing import service_requests_current
 from parcelwatch.plans.outputs import run_key
 from parcelwatch.plans.report import ReportInputs, report_by_account, report_table_path, write_report_table
-from parcelwatch.session import output_path
+from parcelwatch.session import materialize, output_path
 from parcelwatch.sources.tables import CityTables
 
 ROLLUP_MEASURES = ("properties", "licensed_properties", "flagged_properties", "licenses", "complaints",
@@ -217,8 +217,8 @@ class AreaInputs:
         inputs = ReportInputs(self.tables, cfg)
         self.cohort = inputs.cohort
         self.report = write_report_table(inputs.report(), report_table_path(spark, tables_dir, cfg))
-        self.accounts = report_by_account(self.report, self.cohort, cfg)
-        self.assigned = assign_tract(self.report, self.tables.census_tracts)
+        self.accounts = materialize(report_by_account(self.report, self.cohort, cfg))
+        self.assigned = materialize(assign_tract(self.report, self.tables.census_tracts))
         self.placed = place_accounts(self.assigned)
 
     def rollup(self) -> DataFrame:

@@ -21,6 +21,7 @@ from parcelwatch.functions.columns import (
 from parcelwatch.operators.joins import left_join_nullable_key
 from parcelwatch.operators.ranking import global_rank
 from parcelwatch.plans import licenses as lic
+from parcelwatch.session import materialize as _materialize
 from parcelwatch.sources.tables import CityTables
 
 COMPLAINT_COLUMNS = ("cartodb_id", "opa_account_num", "opa_owner", "address", "complaintcodename",
@@ -253,14 +254,20 @@ def complaint_resolution_by_code(cohort_rows: DataFrame) -> DataFrame:
 
 
 class ComplaintInputs:
-    """The shared inputs of the complaint jobs, built once per plan from the city tables."""
+    """The shared inputs of the complaint jobs, built once per job from the city tables.
 
-    def __init__(self, tables: CityTables, cfg: ReportConfig = DEFAULT):
+    The license and complaint extracts and the cohort feed several branches
+    of every job; with ``materialize`` each is computed once and read back
+    from the checkpoint folder by all branches.
+    """
+
+    def __init__(self, tables: CityTables, cfg: ReportConfig = DEFAULT, materialize: bool = True):
+        keep = _materialize if materialize else (lambda df: df)
         self.cfg = cfg
-        self.licenses = lic.license_extract(tables.business_licenses, cfg)
-        self.complaints = complaint_extract(tables.complaints, cfg)
+        self.licenses = keep(lic.license_extract(tables.business_licenses, cfg))
+        self.complaints = keep(complaint_extract(tables.complaints, cfg))
         self.requests = service_request_extract(tables.public_cases_fc, cfg)
-        self.cohort = cohort_accounts(self.licenses, self.complaints, cfg)
+        self.cohort = keep(cohort_accounts(self.licenses, self.complaints, cfg))
         self.cohort_complaints = cohort_complaints(self.complaints, self.cohort)
 
 

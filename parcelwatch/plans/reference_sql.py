@@ -312,3 +312,394 @@ acct AS (
 )"""
 
 PROPERTY_REPORT_BY_ACCOUNT_SQL = f"{REPORT_CTES},{BY_ACCOUNT_CTE} SELECT * FROM acct"
+
+
+# Citywide license views.
+
+LICENSE_STATUS_BY_TYPE_SQL = f"""WITH {LICENSE_EXTRACT_CTE}
+SELECT licensetype, licensestatus, CAST(count(*) AS BIGINT) AS licenses,
+       CAST(count(DISTINCT opa_account_num) AS BIGINT) AS accounts
+FROM le GROUP BY licensetype, licensestatus"""
+
+ACTIVE_LICENSE_PAST_EXPIRY_SQL = f"""WITH {LICENSE_EXTRACT_CTE}
+SELECT le.cartodb_id, b.opa_account_num, b.licensetype, b.expirationdate,
+       CAST(floor((epoch_us({_AS_OF}) - epoch_us(b.expirationdate)) / {_DAY_US}) AS BIGINT) AS days_overdue
+FROM le JOIN business_licenses b ON b.cartodb_id = le.cartodb_id
+WHERE le.licensestatus = 'Active' AND b.expirationdate IS NOT NULL AND b.expirationdate < {_AS_OF}"""
+
+OWNER_PORTFOLIO_SQL = f"""WITH {LICENSE_EXTRACT_CTE}
+SELECT upper(trim(opa_owner, ' ')) AS owner, CAST(count(DISTINCT opa_account_num) AS BIGINT) AS accounts,
+       CAST(count(*) AS BIGINT) AS licenses,
+       CAST(count(*) FILTER (WHERE licensestatus = 'Active') AS BIGINT) AS active_licenses,
+       CAST(count(DISTINCT licensetype) AS BIGINT) AS types
+FROM le WHERE opa_owner IS NOT NULL AND trim(opa_owner, ' ') <> ''
+GROUP BY 1"""
+
+LICENSE_ISSUANCE_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', initialissuedate) AS DATE) AS month, licensetype,
+       CAST(count(*) AS BIGINT) AS licenses, CAST(count(DISTINCT opa_account_num) AS BIGINT) AS accounts
+FROM business_licenses
+WHERE licensetype IN ({_list(LICENSE_TYPES)}) AND initialissuedate IS NOT NULL
+GROUP BY 1, 2"""
+
+# Complaint views over the cohort.
+
+MONTHLY_COMPLAINT_TREND_SQL = f"""{BASE}
+SELECT CAST(date_trunc('month', complaintdate) AS DATE) AS month, complaintcodename,
+       CAST(count(*) AS BIGINT) AS complaints, CAST(count(DISTINCT opa_account_num) AS BIGINT) AS accounts
+FROM cc GROUP BY 1, 2"""
+
+COMPLAINT_CODE_MIX_SQL = f"""{BASE}
+SELECT complaintcodename, CAST(count(*) AS BIGINT) AS complaints,
+       CAST(count(DISTINCT opa_account_num) AS BIGINT) AS accounts,
+       CAST(count(*) FILTER (WHERE opa_account_num IN (SELECT opa_account_num FROM cohort)) AS BIGINT)
+         AS cohort_complaints,
+       100.0 * count(*) FILTER (WHERE opa_account_num IN (SELECT opa_account_num FROM cohort)) / count(*)
+         AS cohort_share
+FROM ce GROUP BY complaintcodename"""
+
+UNINVESTIGATED_COMPLAINTS_SQL = f"""{BASE}
+SELECT cartodb_id, opa_account_num, complaintcodename, complaintdate,
+       CAST(floor((epoch_us({_AS_OF}) - epoch_us(complaintdate)) / {_DAY_US}) AS BIGINT) AS age_days
+FROM cc
+WHERE initialinvestigation_date IS NULL AND complaintdate <= {_AS_OF} - INTERVAL 30 DAY"""
+
+INVESTIGATION_DELAY_HISTOGRAM_SQL = f"""{BASE}
+SELECT CAST(least(floor((epoch_us(initialinvestigation_date) - epoch_us(complaintdate)) / {_DAY_US}), 60)
+            AS BIGINT) AS delay_days,
+       CAST(count(*) AS BIGINT) AS complaints
+FROM cc WHERE initialinvestigation_date >= complaintdate GROUP BY 1"""
+
+COMPLAINT_RESOLUTION_BY_CODE_SQL = f"""{BASE}
+SELECT complaintcodename, CAST(count(*) AS BIGINT) AS complaints,
+       CAST(count(complaintresolution_date) AS BIGINT) AS resolved,
+       avg((epoch_us(complaintresolution_date) - epoch_us(complaintdate)) / {_DAY_US}) AS mean_days_to_resolution,
+       median((epoch_us(complaintresolution_date) - epoch_us(complaintdate)) / {_DAY_US})
+         AS median_days_to_resolution
+FROM cc GROUP BY complaintcodename"""
+
+APPROX_TOP_COMPLAINT_CODES_SQL = f"""WITH {COMPLAINT_EXTRACT_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, complaintcodename) AS BIGINT) AS rank,
+       complaintcodename, CAST(count(*) AS BIGINT) AS complaints
+FROM ce GROUP BY complaintcodename
+ORDER BY rank LIMIT 10"""
+
+# Violation views.
+
+VIOLATIONS_CURRENT_CTE = """
+vc AS (
+  SELECT violationnumber, cartodb_id, opa_account_num, casenumber, caseprioritydesc, violationstatus,
+         casecreateddate, violationresolutiondate
+  FROM violations
+  QUALIFY row_number() OVER (PARTITION BY violationnumber ORDER BY cartodb_id DESC) = 1
+)"""
+
+VIOLATIONS_CURRENT_SQL = f"WITH {VIOLATIONS_CURRENT_CTE} SELECT * FROM vc"
+
+VIOLATION_PRIORITY_BY_YEAR_SQL = f"""WITH {VIOLATIONS_CURRENT_CTE}
+SELECT CAST(year(casecreateddate) AS INTEGER) AS year, caseprioritydesc,
+       CAST(count(DISTINCT violationnumber) AS BIGINT) AS violations,
+       CAST(count(DISTINCT opa_account_num) AS BIGINT) AS accounts,
+       CAST(count(*) FILTER (WHERE violationstatus = 'OPEN') AS BIGINT) AS open_violations
+FROM vc WHERE casecreateddate IS NOT NULL GROUP BY 1, 2"""
+
+OPEN_VIOLATION_BACKLOG_SQL = f"""{BASE},{VIOLATIONS_CURRENT_CTE}
+SELECT opa_account_num, CAST(count(*) AS BIGINT) AS open_violations, min(casecreateddate) AS oldest_open,
+       CAST(floor((epoch_us({_AS_OF}) - epoch_us(min(casecreateddate))) / {_DAY_US}) AS BIGINT) AS oldest_age_days
+FROM vc
+WHERE casecreateddate >= {_SINCE} AND violationstatus = 'OPEN'
+  AND opa_account_num IN (SELECT opa_account_num FROM cohort)
+GROUP BY opa_account_num"""
+
+REPEAT_VIOLATION_ACCOUNTS_SQL = f"""{BASE},{VIOLATIONS_CURRENT_CTE}
+SELECT opa_account_num, CAST(count(DISTINCT year(casecreateddate)) AS BIGINT) AS years,
+       CAST(count(DISTINCT violationnumber) AS BIGINT) AS violations,
+       CAST(min(year(casecreateddate)) AS INTEGER) AS first_year,
+       CAST(max(year(casecreateddate)) AS INTEGER) AS last_year
+FROM vc
+WHERE casecreateddate >= {_SINCE} AND opa_account_num IN (SELECT opa_account_num FROM cohort)
+GROUP BY opa_account_num HAVING count(DISTINCT year(casecreateddate)) >= 3"""
+
+VIOLATION_COHORT_SHARE_SQL = f"""{BASE},{VIOLATIONS_CURRENT_CTE}
+SELECT caseprioritydesc, CAST(count(*) AS BIGINT) AS violations,
+       CAST(count(*) FILTER (WHERE opa_account_num IN (SELECT opa_account_num FROM cohort)) AS BIGINT)
+         AS cohort_violations,
+       100.0 * count(*) FILTER (WHERE opa_account_num IN (SELECT opa_account_num FROM cohort)) / count(*)
+         AS cohort_share
+FROM vc WHERE casecreateddate >= {_SINCE} GROUP BY caseprioritydesc"""
+
+ACCOUNT_ENFORCEMENT_HISTORY_SQL = f"""{BASE},{VIOLATION_SUMMARY_CTE},
+yc AS (SELECT opa_account_num, year(complaintdate) AS year, count(*) AS n FROM cc GROUP BY 1, 2),
+yi AS (
+  SELECT opa_account_num, year(investigationcompleted) AS year, count(*) AS n FROM case_investigations
+  WHERE investigationcompleted >= {_LOOKBACK} AND opa_account_num IN (SELECT opa_account_num FROM cohort)
+  GROUP BY 1, 2
+),
+yv AS (
+  SELECT opa_account_num, year(casecreateddate) AS year, count(*) AS n FROM violations
+  WHERE casecreateddate >= {_SINCE} AND opa_account_num IN (SELECT opa_account_num FROM vsum)
+  GROUP BY 1, 2
+),
+keys AS (SELECT opa_account_num, year FROM yc UNION SELECT opa_account_num, year FROM yi
+         UNION SELECT opa_account_num, year FROM yv)
+SELECT k.opa_account_num, CAST(k.year AS INTEGER) AS year, CAST(coalesce(yc.n, 0) AS BIGINT) AS complaints,
+       CAST(coalesce(yi.n, 0) AS BIGINT) AS investigations, CAST(coalesce(yv.n, 0) AS BIGINT) AS violations
+FROM keys k
+LEFT JOIN yc ON yc.opa_account_num = k.opa_account_num AND yc.year = k.year
+LEFT JOIN yi ON yi.opa_account_num = k.opa_account_num AND yi.year = k.year
+LEFT JOIN yv ON yv.opa_account_num = k.opa_account_num AND yv.year = k.year"""
+
+# Landing and validation.
+
+SERVICE_REQUESTS_CURRENT_SQL = """
+SELECT service_request_id, cartodb_id, status, service_name, requested_datetime, updated_datetime,
+       closed_datetime, address, geometry
+FROM public_cases_fc
+QUALIFY row_number() OVER (PARTITION BY service_request_id ORDER BY updated_datetime DESC, cartodb_id DESC) = 1"""
+
+DUPLICATE_REQUEST_AUDIT_SQL = """
+SELECT service_request_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT status) AS BIGINT) AS statuses,
+       min(updated_datetime) AS first_update, max(updated_datetime) AS last_update
+FROM public_cases_fc GROUP BY service_request_id HAVING count(*) > 1"""
+
+_BAD = "({c} IS NOT NULL AND try_strptime({c}, '%Y-%m-%dT%H:%M:%S') IS NULL)"
+
+DATA_QUALITY_COUNTS_SQL = f"""
+SELECT 'business_licenses' AS table_name, 'null_account' AS "check",
+       CAST(count(*) FILTER (WHERE opa_account_num IS NULL) AS BIGINT) AS rows FROM business_licenses
+UNION ALL SELECT 'business_licenses', 'null_geometry', count(*) FILTER (WHERE geometry IS NULL) FROM business_licenses
+UNION ALL SELECT 'business_licenses', 'retired_parcel', count(*) FILTER (WHERE parcel_id_num = 'RETIRED')
+  FROM business_licenses
+UNION ALL SELECT 'public_cases_fc', 'repeated_request', count(*) - count(DISTINCT service_request_id)
+  FROM public_cases_fc
+UNION ALL SELECT 'complaints', 'repeated_row', count(*) - count(DISTINCT cartodb_id) FROM complaints
+UNION ALL SELECT 'complaints', 'null_account', count(*) FILTER (WHERE opa_account_num IS NULL) FROM complaints
+UNION ALL SELECT 'complaints', 'bad_date_text',
+  count(*) FILTER (WHERE {_BAD.format(c='complaintdate')} OR {_BAD.format(c='initialinvestigation_date')}
+                   OR {_BAD.format(c='complaintresolution_date')}) FROM complaints
+UNION ALL SELECT 'case_investigations', 'null_account', count(*) FILTER (WHERE opa_account_num IS NULL)
+  FROM case_investigations
+UNION ALL SELECT 'case_investigations', 'null_completed', count(*) FILTER (WHERE investigationcompleted IS NULL)
+  FROM case_investigations
+UNION ALL SELECT 'violations', 'null_account', count(*) FILTER (WHERE opa_account_num IS NULL) FROM violations
+UNION ALL SELECT 'violations', 'null_created', count(*) FILTER (WHERE casecreateddate IS NULL) FROM violations
+UNION ALL SELECT 'violations', 'null_priority', count(*) FILTER (WHERE caseprioritydesc IS NULL) FROM violations"""
+
+_TS = "try_strptime({c}, '%Y-%m-%dT%H:%M:%S')"
+
+COMPLAINTS_LANDING_SQL = f"""
+SELECT DISTINCT ON (cartodb_id) cartodb_id, objectid, complaintnumber, {_TS.format(c='complaintdate')} AS complaintdate,
+       complaintcode, complaintcodename, complaintstatus, complaintresolution,
+       {_TS.format(c='complaintresolution_date')} AS complaintresolution_date,
+       {_TS.format(c='initialinvestigation_date')} AS initialinvestigation_date,
+       ticket_num_311, opa_account_num, opa_owner, address, zip, systemofrecord, council_district, posse_jobid,
+       geometry
+FROM complaints
+WHERE {_TS.format(c='complaintdate')} IS NOT NULL
+  AND NOT {_BAD.format(c='initialinvestigation_date')} AND NOT {_BAD.format(c='complaintresolution_date')}"""
+
+# Streams, stated by their final result once all rows have arrived.
+
+STREAM_OPEN_REQUESTS_BY_SERVICE_SQL = f"""WITH cur AS ({SERVICE_REQUESTS_CURRENT_SQL})
+SELECT service_name, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE status = 'Open') AS BIGINT) AS open_requests
+FROM cur GROUP BY service_name"""
+
+STREAM_VIOLATION_WEEKLY_COUNTS_SQL = """
+SELECT CAST(date_trunc('week', casecreateddate) AS DATE) AS week, caseprioritydesc,
+       CAST(count(DISTINCT violationnumber) AS BIGINT) AS violations
+FROM violations WHERE casecreateddate IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_INDICATOR_ALERTS_SQL = f"""{BASE}
+SELECT opa_account_num, min(cartodb_id) AS first_complaint_id, arg_min(complaintdate, cartodb_id) AS first_complaint_date,
+       CAST(count(*) AS BIGINT) AS indicator_complaints
+FROM ce
+WHERE complaintcodename IN ({_list(INDICATOR_CODES)}) AND opa_account_num IN (SELECT opa_account_num FROM flagged)
+GROUP BY opa_account_num"""
+
+# Report deliveries.
+
+REPORT_SNAPSHOT_REFRESH_SQL = f"{REPORT_CTES} SELECT *, DATE '2025-01-01' AS snapshot_date FROM report"
+
+_MERC = "6378137.0"
+
+PROPERTY_REPORT_GEOJSON_SQL = f"""{REPORT_CTES}
+SELECT * REPLACE (
+  CASE WHEN geometry IS NULL OR abs(geometry.y) >= 90 THEN NULL ELSE struct_pack(
+    x := {_MERC} * radians(geometry.x), y := {_MERC} * ln(tan(pi() / 4 + radians(geometry.y) / 2))) END AS geometry)
+FROM report"""
+
+
+# Tract views. A point is inside a tract when a ray toward +x crosses its
+# edges an odd number of times; here every (point, edge) pair is tested.
+
+EDGES_CTE = """
+tract_rings AS (SELECT geoid, unnest(rings) AS ring FROM census_tracts),
+ring_vertices AS (SELECT geoid, ring, unnest(range(1, len(ring) + 1)) AS i FROM tract_rings),
+edges AS (SELECT geoid, ring[i] AS a, ring[(i % len(ring)) + 1] AS b FROM ring_vertices)"""
+
+
+def _place(points: str, key: str, name: str) -> str:
+    """CTE ``name``(key columns, geoid): the smallest tract containing each point of ``points``."""
+    bare = key.replace("p.", "")
+    return f"""
+{name}_hits AS (
+  SELECT {key}, e.geoid, count(*) AS crossings
+  FROM {points} p JOIN edges e
+    ON ((e.a.y > p.y) <> (e.b.y > p.y)) AND p.x < e.a.x + (p.y - e.a.y) * (e.b.x - e.a.x) / (e.b.y - e.a.y)
+  GROUP BY {key}, e.geoid
+),
+{name} AS (SELECT {bare}, min(geoid) AS geoid FROM {name}_hits WHERE crossings % 2 = 1 GROUP BY {bare})"""
+
+
+_REPORT_POINTS = """
+rpts AS (SELECT DISTINCT opa_account_num, geometry.x AS x, geometry.y AS y FROM report)"""
+
+ASSIGN_CTE = f"""{_REPORT_POINTS},{_place("rpts", "p.opa_account_num, p.x, p.y", "rplaced")},
+assigned AS (
+  SELECT r.opa_account_num, r.x, r.y, pl.geoid FROM rpts r
+  LEFT JOIN rplaced pl ON pl.opa_account_num = r.opa_account_num AND pl.x = r.x AND pl.y = r.y
+),
+placed AS (
+  SELECT opa_account_num, geoid FROM assigned
+  QUALIFY row_number() OVER (PARTITION BY opa_account_num ORDER BY x, y) = 1
+),
+placed_ok AS (SELECT * FROM placed WHERE geoid IS NOT NULL)"""
+
+AREA_CTES = f"{REPORT_CTES},{BY_ACCOUNT_CTE},{EDGES_CTE},{ASSIGN_CTE}"
+
+ASSIGN_TRACT_SQL = f"{AREA_CTES} SELECT * FROM assigned"
+
+ROLLUP_CTE = """
+rollup AS (
+  SELECT t.geoid,
+         CAST(coalesce(s.properties, 0) AS BIGINT) AS properties,
+         CAST(coalesce(s.licensed_properties, 0) AS BIGINT) AS licensed_properties,
+         CAST(coalesce(s.flagged_properties, 0) AS BIGINT) AS flagged_properties,
+         CAST(coalesce(s.licenses, 0) AS BIGINT) AS licenses,
+         CAST(coalesce(s.complaints, 0) AS BIGINT) AS complaints,
+         CAST(coalesce(s.investigations, 0) AS BIGINT) AS investigations,
+         CAST(coalesce(s.violations, 0) AS BIGINT) AS violations
+  FROM census_tracts t LEFT JOIN (
+    SELECT p.geoid, count(*) AS properties, count(*) FILTER (WHERE a.kind = 'licensed') AS licensed_properties,
+           count(*) FILTER (WHERE a.kind = 'flagged') AS flagged_properties,
+           sum(a.Active + a.Closed + a.Expired + a.Inactive + a.Revoked) AS licenses,
+           sum(a.number_complaints) AS complaints, sum(a.overall_num_investigations) AS investigations,
+           sum(a.total_violations) AS violations
+    FROM placed_ok p JOIN acct a ON a.opa_account_num = p.opa_account_num GROUP BY p.geoid
+  ) s ON s.geoid = t.geoid
+)"""
+
+TRACT_ROLLUP_SQL = f"{AREA_CTES},{ROLLUP_CTE} SELECT * FROM rollup"
+
+DEMOGRAPHICS_CTE = """
+demo AS (
+  SELECT r.*, c.total_population,
+         CASE WHEN c.total_population > 0 THEN 100.0 * c.white_alone / c.total_population END AS pct_white,
+         CASE WHEN c.total_population > 0 THEN 100.0 * c.black_alone / c.total_population END AS pct_black,
+         CASE WHEN c.total_population > 0 THEN 100.0 * c.asian_alone / c.total_population END AS pct_asian,
+         CASE WHEN c.total_population > 0 THEN 100.0 * c.hispanic_any_race / c.total_population END AS pct_hispanic,
+         CASE WHEN c.median_household_income >= 0 THEN c.median_household_income END AS median_household_income,
+         CASE WHEN c.total_population > 0 THEN 1000.0 * r.properties / c.total_population END AS properties_per_1000
+  FROM rollup r LEFT JOIN tract_census c ON c.geoid = r.geoid
+)"""
+
+TRACT_DEMOGRAPHICS_SQL = f"{AREA_CTES},{ROLLUP_CTE},{DEMOGRAPHICS_CTE} SELECT * FROM demo"
+
+RESPONSE_CTE = """
+resp AS (
+  SELECT p.geoid,
+         CAST(count(a.mean_time_to_investigation) AS BIGINT) AS investigation_accounts,
+         avg(a.mean_time_to_investigation) AS mean_investigation_days,
+         median(a.mean_time_to_investigation) AS median_investigation_days,
+         CAST(count(a.time_to_resolution) AS BIGINT) AS resolution_accounts,
+         avg(a.time_to_resolution) AS mean_resolution_days,
+         median(a.time_to_resolution) AS median_resolution_days
+  FROM placed_ok p JOIN acct a ON a.opa_account_num = p.opa_account_num GROUP BY p.geoid
+)"""
+
+AREA_RESPONSE_TIMES_SQL = f"{AREA_CTES},{RESPONSE_CTE} SELECT * FROM resp"
+
+_CORR_VARS = ("properties", "complaints", "investigations", "violations", "mean_investigation_days",
+              "mean_resolution_days", "pct_white", "pct_black", "pct_hispanic", "median_household_income")
+
+
+def _corr_pairs() -> str:
+    parts = []
+    for i, a in enumerate(_CORR_VARS):
+        for b in _CORR_VARS[i + 1:]:
+            ya, xb = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+                f"CASE WHEN regr_count({ya}, {xb}) >= 2 AND regr_sxx({ya}, {xb}) > 0 AND regr_syy({ya}, {xb}) > 0 "
+                f"THEN regr_sxy({ya}, {xb}) / sqrt(regr_sxx({ya}, {xb}) * regr_syy({ya}, {xb})) END AS r, "
+                f"CAST(regr_count({ya}, {xb}) AS BIGINT) AS n FROM tract_rows")
+    return "\nUNION ALL ".join(parts)
+
+
+TRACT_ROWS_CTE = """
+tract_rows AS (
+  SELECT d.*, r.mean_investigation_days, r.median_investigation_days, r.mean_resolution_days,
+         r.median_resolution_days
+  FROM demo d LEFT JOIN resp r ON r.geoid = d.geoid
+)"""
+
+CORRELATION_MATRIX_SQL = (f"{AREA_CTES},{ROLLUP_CTE},{DEMOGRAPHICS_CTE},{RESPONSE_CTE},{TRACT_ROWS_CTE}\n"
+                          f"{_corr_pairs()}")
+
+_PROPERTY_MAP_VARS = ("number_complaints", "perc_311", "mean_time_to_investigation", "time_to_resolution",
+                      "overall_num_investigations", "total_violations")
+
+PROPERTY_MAP_LAYER_SQL = f"""{AREA_CTES}
+SELECT opa_account_num, x, y, variable, value FROM (
+  SELECT r.opa_account_num, r.x, r.y, {", ".join(f"CAST(a.{v} AS DOUBLE) AS {v}" for v in _PROPERTY_MAP_VARS)}
+  FROM rpts r JOIN acct a ON a.opa_account_num = r.opa_account_num
+) UNPIVOT INCLUDE NULLS (value FOR variable IN ({", ".join(_PROPERTY_MAP_VARS)}))"""
+
+_TRACT_MAP_VARS = ("properties", "complaints", "investigations", "violations", "pct_white", "pct_black",
+                   "pct_hispanic", "median_household_income", "mean_investigation_days", "mean_resolution_days")
+
+TRACT_MAP_LAYER_SQL = f"""{AREA_CTES},{ROLLUP_CTE},{DEMOGRAPHICS_CTE},{RESPONSE_CTE},{TRACT_ROWS_CTE}
+SELECT t.geoid, t.rings, u.variable, u.value FROM census_tracts t JOIN (
+  SELECT geoid, variable, value FROM (
+    SELECT geoid, {", ".join(f"CAST({v} AS DOUBLE) AS {v}" for v in _TRACT_MAP_VARS)} FROM tract_rows
+  ) UNPIVOT INCLUDE NULLS (value FOR variable IN ({", ".join(_TRACT_MAP_VARS)}))
+) u ON u.geoid = t.geoid"""
+
+TRACT_LICENSE_DENSITY_SQL = f"""WITH {LICENSE_EXTRACT_CTE},{EDGES_CTE},
+lpts AS (SELECT cartodb_id, opa_account_num, geometry.x AS x, geometry.y AS y FROM le
+         WHERE licensestatus = 'Active' AND geometry IS NOT NULL),
+{_place("lpts", "p.cartodb_id", "lplaced")[1:]},
+agg AS (
+  SELECT pl.geoid, count(*) AS active_licenses, count(DISTINCT l.opa_account_num) AS accounts
+  FROM lplaced pl JOIN lpts l ON l.cartodb_id = pl.cartodb_id GROUP BY pl.geoid
+)
+SELECT t.geoid, CAST(coalesce(agg.active_licenses, 0) AS BIGINT) AS active_licenses,
+       CAST(coalesce(agg.accounts, 0) AS BIGINT) AS accounts,
+       CASE WHEN c.total_population > 0 THEN 1000.0 * coalesce(agg.active_licenses, 0) / c.total_population END
+         AS per_1000
+FROM census_tracts t LEFT JOIN agg ON agg.geoid = t.geoid LEFT JOIN tract_census c ON c.geoid = t.geoid"""
+
+SERVICE_REQUESTS_BY_TRACT_SQL = f"""WITH cur AS ({SERVICE_REQUESTS_CURRENT_SQL}),{EDGES_CTE},
+spts AS (SELECT service_request_id, service_name, status, geometry.x AS x, geometry.y AS y FROM cur
+         WHERE service_name IN ({_list(SERVICE_NAMES)}) AND requested_datetime >= {_LOOKBACK}
+           AND geometry IS NOT NULL),
+{_place("spts", "p.service_request_id", "splaced")[1:]}
+SELECT pl.geoid, s.service_name, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE s.status = 'Open') AS BIGINT) AS open_requests
+FROM splaced pl JOIN spts s ON s.service_request_id = pl.service_request_id
+GROUP BY pl.geoid, s.service_name"""
+
+COMPLAINTS_PER_CAPITA_BY_TRACT_SQL = f"""WITH {COMPLAINT_EXTRACT_CTE},{EDGES_CTE},
+cpts AS (SELECT cartodb_id, complaintcodename, geometry.x AS x, geometry.y AS y FROM ce WHERE geometry IS NOT NULL),
+{_place("cpts", "p.cartodb_id", "cplaced")[1:]},
+agg AS (
+  SELECT pl.geoid, count(*) AS complaints,
+         count(*) FILTER (WHERE c.complaintcodename IN ({_list(INDICATOR_CODES)})) AS indicator_complaints
+  FROM cplaced pl JOIN cpts c ON c.cartodb_id = pl.cartodb_id GROUP BY pl.geoid
+)
+SELECT t.geoid, CAST(coalesce(agg.complaints, 0) AS BIGINT) AS complaints,
+       CAST(coalesce(agg.indicator_complaints, 0) AS BIGINT) AS indicator_complaints,
+       CASE WHEN c.total_population > 0 THEN 1000.0 * coalesce(agg.complaints, 0) / c.total_population END
+         AS per_1000
+FROM census_tracts t LEFT JOIN agg ON agg.geoid = t.geoid LEFT JOIN tract_census c ON c.geoid = t.geoid"""

@@ -90,3 +90,14 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
     archive = shutil.make_archive(os.path.join(staging, name), "zip", root_dir=parent, base_dir=name)
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Writes ``df`` once to the shared checkpoint folder and returns a frame reading it.
+
+    Used for intermediates that several branches of one job read (the
+    complaint extract, the cohort): they are computed once instead of once
+    per branch, and a lost executor re-reads them instead of recomputing.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -51,9 +51,22 @@ def ts_literal(value: dt.datetime | dt.date) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ wall-clock value.
+
+    Built from the date and the time fields, so the session time zone (and its
+    daylight-saving changes) never enters the arithmetic.
+    """
+    c = col(ts)
+    return (F.unix_date(F.to_date(c)).cast("bigint") * F.lit(MICROS_PER_DAY)
+            + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(c).cast("bigint") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint"))
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Signed microseconds from ``start`` to ``end``; null if either is null."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def micros_to_days(micros: Column | str) -> Column:

@@ -61,13 +61,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "parcelwatch-staging", f"{name}-{uuid.uuid4().hex}")
 
 
-def prepare(spark: SparkSession) -> None:
-    """Settings the jobs expect: adaptive execution with skew handling."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-
-
 _SHIPPED: set[tuple[str, str]] = set()
 
 

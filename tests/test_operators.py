@@ -194,3 +194,17 @@ def test_least_squares_matches_numpy(spark):
         assert got[term][0] == pytest.approx(b, rel=1e-8) and got[term][1] == 30
     assert least_squares(df, "y", ["p", "q"], 100).count() == 0
 
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from parcelwatch.functions.columns import elapsed_micros
+    df = spark.createDataFrame([(dt.datetime(2022, 3, 12, 12), dt.datetime(2022, 3, 14, 12)),
+                                (dt.datetime(1960, 1, 1, 0, 0, 1), dt.datetime(1960, 1, 1))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r[0] for r in df.select(elapsed_micros("a", "b")).collect()] == [172_800_000_000, -1_000_000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -188,6 +188,10 @@ class ReportConfig:
     def with_as_of(self, as_of: dt.date | str) -> "ReportConfig":
         return replace(self, as_of=_as_date(as_of))
 
+    def with_priorities(self, priorities) -> "ReportConfig":
+        """The same run with another priority list, e.g. one discovered from the violations table."""
+        return replace(self, priorities=tuple(priorities))
+
 
 # Columns of the report apart from the per-priority ones; used to reject clashing labels.
 REPORT_FIXED_NAMES = (

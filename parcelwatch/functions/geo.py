@@ -79,3 +79,13 @@ def ring_bounds(rings: Column | str) -> tuple[Column, Column, Column, Column]:
     xs = F.transform(pts, lambda p: p.getField("x"))
     ys = F.transform(pts, lambda p: p.getField("y"))
     return F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)
+
+
+def with_crs(df, column: str, epsg: int):
+    """Declares the coordinate reference system of a point column in its metadata; values are unchanged."""
+    return df.withMetadata(column, {"crs": f"EPSG:{epsg}", "epsg": epsg})
+
+
+def crs_of(df, column: str) -> int | None:
+    """The EPSG code declared on a point column, if any."""
+    return df.schema[column].metadata.get("epsg")

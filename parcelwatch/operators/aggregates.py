@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.columns import col, count_where
@@ -91,3 +91,41 @@ def fill_zero(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
         else:
             out.append(c)
     return df.select(*out)
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an even count).
+
+    Values are first counted per (group, value), a partial aggregation that
+    spreads even a very large group over many tasks; only the distinct values
+    of a group are then walked in order with a running count, so no task holds
+    a group's rows in memory. Null values are ignored; groups with none are absent.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    running = counts.select(
+        *keys, value, "_n",
+        F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
+    )
+    # 1-based positions of the two middle values; equal for an odd count.
+    lo = F.floor((F.col("_total") + 1) / 2)
+    hi = F.floor(F.col("_total") / 2) + 1
+    first = F.col("_upto") - F.col("_n") + 1
+    covers_lo = (first <= lo) & (F.col("_upto") >= lo)
+    covers_hi = (first <= hi) & (F.col("_upto") >= hi)
+    picked = running.where(covers_lo | covers_hi).groupBy(*keys).agg(
+        F.max(F.when(covers_lo, F.col(value))).alias("_lo"), F.max(F.when(covers_hi, F.col(value))).alias("_hi"))
+    return picked.select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
+
+
+def discover_labels(df: DataFrame, column: str, max_labels: int) -> list[str]:
+    """The distinct non-null values of a category column, sorted, for building pivot columns.
+
+    Only a bounded list ever reaches the driver: more than ``max_labels``
+    distinct values is an error rather than an unbounded collect.
+    """
+    values = df.where(F.col(column).isNotNull()).select(column).distinct().limit(max_labels + 1).collect()
+    if len(values) > max_labels:
+        raise ValueError(f"{column} has more than {max_labels} distinct values")
+    return sorted(r[0] for r in values)

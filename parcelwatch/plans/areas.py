@@ -14,6 +14,7 @@ from parcelwatch.config import DEFAULT, ReportConfig
 from parcelwatch.functions.columns import (
     MICROS_PER_DAY, count_where, elapsed_micros, per_thousand, percent, ts_literal,
 )
+from parcelwatch.operators.aggregates import exact_median
 from parcelwatch.operators.spatial import assign_area
 from parcelwatch.operators.stats import least_squares, pairwise_correlations
 from parcelwatch.plans import complaints as cmp
@@ -95,14 +96,17 @@ def area_response_times(placed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per tract: count, mean and median of the accounts' whole-day mean response times."""
     rows = placed.join(accounts, "opa_account_num")
     inv, res = F.col("mean_time_to_investigation"), F.col("time_to_resolution")
-    return rows.groupBy("geoid").agg(
+    agg = rows.groupBy("geoid").agg(
         F.count(inv).alias("investigation_accounts"),
         F.avg(inv).alias("mean_investigation_days"),
-        F.median(inv).alias("median_investigation_days"),
         F.count(res).alias("resolution_accounts"),
         F.avg(res).alias("mean_resolution_days"),
-        F.median(res).alias("median_resolution_days"),
     )
+    inv_median = exact_median(rows, ["geoid"], "mean_time_to_investigation", "median_investigation_days")
+    res_median = exact_median(rows, ["geoid"], "time_to_resolution", "median_resolution_days")
+    return agg.join(inv_median, "geoid", "left").join(res_median, "geoid", "left").select(
+        "geoid", "investigation_accounts", "mean_investigation_days", "median_investigation_days",
+        "resolution_accounts", "mean_resolution_days", "median_resolution_days")
 
 
 def tract_table(demographics: DataFrame, response: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from parcelwatch.config import DEFAULT, ReportConfig
 from parcelwatch.functions.columns import (
     MICROS_PER_DAY, count_where, days_until, elapsed_micros, month_start, parse_text_timestamp,
-    percent, ts_literal,
+    percent, presence_flag, ts_literal,
 )
+from parcelwatch.operators.aggregates import exact_median
 from parcelwatch.operators.joins import left_join_nullable_key
 from parcelwatch.operators.ranking import global_rank
 from parcelwatch.plans import licenses as lic
@@ -100,7 +101,7 @@ def complaint_311_link(cohort_rows: DataFrame, request_rows: DataFrame) -> DataF
     right = request_rows.select("request_id_text", F.col("cartodb_id").alias("request_row_id"))
     linked = left_join_nullable_key(left, right, "ticket_num_311", "request_id_text", ["request_row_id"])
     return linked.select("complaint_id", "opa_account_num", "ticket_num_311", "request_row_id",
-                         F.when(F.col("request_row_id").isNotNull(), F.lit("T")).otherwise(F.lit("F")).alias("called"))
+                         presence_flag("request_row_id", "T", "F").alias("called"))
 
 
 def with_request_versions(cohort_rows: DataFrame, request_rows: DataFrame) -> DataFrame:
@@ -245,12 +246,14 @@ def investigation_delay_histogram(cohort_rows: DataFrame, cap_days: int = 60) ->
 def complaint_resolution_by_code(cohort_rows: DataFrame) -> DataFrame:
     """Per code: complaints, resolved ones, and mean and median days to resolution."""
     days = _resolution_time() / F.lit(float(MICROS_PER_DAY))
-    return cohort_rows.groupBy("complaintcodename").agg(
+    rows = cohort_rows.withColumn("_days", days)
+    agg = rows.groupBy("complaintcodename").agg(
         F.count(F.lit(1)).alias("complaints"),
         count_where(F.col("complaintresolution_date").isNotNull()).alias("resolved"),
-        F.avg(days).alias("mean_days_to_resolution"),
-        F.median(days).alias("median_days_to_resolution"),
+        F.avg("_days").alias("mean_days_to_resolution"),
     )
+    medians = exact_median(rows, ["complaintcodename"], "_days", "median_days_to_resolution")
+    return agg.join(medians, "complaintcodename", "left")
 
 
 class ComplaintInputs:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT, ReportConfig, column_label
 from parcelwatch.functions.columns import count_where, days_until, percent, ts_literal
-from parcelwatch.operators.aggregates import latest_per_key
+from parcelwatch.operators.aggregates import discover_labels, latest_per_key
 from parcelwatch.plans.complaints import ComplaintInputs
 from parcelwatch.sources.tables import CityTables
 
@@ -41,6 +41,15 @@ def priority_names(cfg: ReportConfig) -> dict[str, str]:
     return {column_label(p): p for p in cfg.priorities}
 
 
+def discovered_priorities(violations: DataFrame, cfg: ReportConfig = DEFAULT, max_labels: int = 50) -> ReportConfig:
+    """``cfg`` with the priority labels found among violations since the fixed date, sorted.
+
+    For tables whose labels are not known in advance; the bounded distinct
+    list is the only thing collected.
+    """
+    return cfg.with_priorities(discover_labels(violations_since(violations, cfg), "caseprioritydesc", max_labels))
+
+
 def violation_summary(violations: DataFrame, cohort: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Violations since the fixed date per cohort account, by listed priority and in total.
 

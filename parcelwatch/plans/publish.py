@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelwatch.config import DEFAULT, ReportConfig, column_label
-from parcelwatch.functions.geo import to_web_mercator
+from parcelwatch.functions.geo import to_web_mercator, with_crs
 from parcelwatch.plans.outputs import run_key
 from parcelwatch.plans.report import materialized_report, report_by_account, report_columns
 from parcelwatch.session import output_path
@@ -45,13 +45,14 @@ def publish_csv(report: DataFrame, path: str, cfg: ReportConfig = DEFAULT) -> Da
 def publish_geojson(report: DataFrame, path: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Writes the report as EPSG:3857 GeoJSON and returns the features read back as report columns."""
     labels = report_labels(cfg)
-    projected = report.withColumn("geometry", to_web_mercator("geometry"))
+    projected = with_crs(report.withColumn("geometry", to_web_mercator("geometry")), "geometry", WEB_MERCATOR)
     write_geojson(projected, path, WEB_MERCATOR, labels=labels)
     props = T.StructType([T.StructField(labels.get(f.name, f.name), f.dataType)
                           for f in projected.schema.fields if f.name != "geometry"])
     back = read_geojson(report.sparkSession, path, props)
     inverse = {v: k for k, v in labels.items()}
-    return back.select(*[F.col(f"`{c}`").alias(inverse.get(c, c)) for c in back.columns]).select(*report.columns)
+    out = back.select(*[F.col(f"`{c}`").alias(inverse.get(c, c)) for c in back.columns]).select(*report.columns)
+    return with_crs(out, "geometry", WEB_MERCATOR)
 
 
 def store_snapshot(report: DataFrame, path: str, as_of: dt.date) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT, ReportConfig
+from parcelwatch.operators.aggregates import fill_zero
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.complaints import SUMMARY_COLUMNS, ComplaintInputs, complaint_summary, unlicensed_properties
 from parcelwatch.plans.enforcement import investigation_summary, priority_names, violation_summary
@@ -20,7 +21,6 @@ from parcelwatch.plans.outputs import run_key
 from parcelwatch.session import output_path
 from parcelwatch.sources.tables import CityTables
 
-TEXT_COLUMNS = ("opa_owner", "business_name", "address", "Active_TF")
 MEAN_COLUMNS = ("mean_time_to_investigation", "time_to_resolution")
 
 
@@ -34,11 +34,6 @@ def report_columns(cfg: ReportConfig = DEFAULT) -> list[str]:
             *priority_names(cfg), "total_violations"]
 
 
-def count_columns(cfg: ReportConfig = DEFAULT) -> list[str]:
-    return [c for c in report_columns(cfg)
-            if c not in ("opa_account_num", "geometry", "perc_311", *TEXT_COLUMNS, *MEAN_COLUMNS)]
-
-
 def property_universe(profile: DataFrame, unlicensed: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """License profiles stacked on flagged properties, located, zero-filled, in report order."""
     ts_names = lic.report_type_status_names(cfg)
@@ -48,8 +43,7 @@ def property_universe(profile: DataFrame, unlicensed: DataFrame, cfg: ReportConf
         "geometry", *[zero.alias(s) for s in cfg.license_statuses],
         F.lit(None).cast("string").alias("Active_TF"), *[zero.alias(c) for c in ts_names])
     stacked = profile.select(*universe_columns(cfg)).unionByName(flagged)
-    text = {c: F.coalesce(F.col(c), F.lit("0")) for c in TEXT_COLUMNS}
-    return stacked.where(F.col("geometry").isNotNull()).withColumns(text).select(*universe_columns(cfg))
+    return fill_zero(stacked.where(F.col("geometry").isNotNull())).select(*universe_columns(cfg))
 
 
 def property_report(universe: DataFrame, complaints: DataFrame, investigations: DataFrame,
@@ -62,10 +56,7 @@ def property_report(universe: DataFrame, complaints: DataFrame, investigations:
     joined = (universe.join(complaints, "opa_account_num", "left")
               .join(investigations, "opa_account_num", "left")
               .join(violations, "opa_account_num", "left"))
-    fill = {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in count_columns(cfg)
-            if c not in universe_columns(cfg)}
-    fill["perc_311"] = F.coalesce(F.col("perc_311"), F.lit(0.0))
-    return joined.withColumns(fill).select(*report_columns(cfg))
+    return fill_zero(joined.select(*report_columns(cfg)), exclude=MEAN_COLUMNS)
 
 
 def report_by_account(report: DataFrame, cohort: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:

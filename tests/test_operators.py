@@ -208,3 +208,28 @@ def test_durations_ignore_the_session_time_zone(spark):
             assert [r[0] for r in df.select(elapsed_micros("a", "b")).collect()] == [172_800_000_000, -1_000_000]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_exact_median_matches_numpy(spark):
+    from parcelwatch.operators.aggregates import exact_median
+    rnd = random.Random(13)
+    rows = [(g, float(rnd.randint(-5, 40)) if rnd.random() > 0.1 else None) for g in "abcde" for _ in range(
+        rnd.randint(1, 60))]
+    rows += [("f", None), ("g", 2.0), ("h", 1.0), ("h", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = dict(exact_median(df, ["g"], "v").collect())
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        if vals:
+            want[g] = float(np.median(vals))
+    assert got == want
+
+
+def test_discovered_priorities_are_bounded_and_sorted(spark, sf001):
+    from parcelwatch.plans.enforcement import discovered_priorities
+    from parcelwatch.sources.tables import read_table
+    cfg = discovered_priorities(read_table(spark, sf001, "violations"))
+    assert list(cfg.priorities) == sorted(cfg.priorities) and len(cfg.priorities) >= 1
+    with pytest.raises(ValueError):
+        discovered_priorities(read_table(spark, sf001, "violations"), max_labels=1)

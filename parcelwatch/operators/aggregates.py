@@ -93,28 +93,42 @@ def fill_zero(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     return df.select(*out)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
+                 partitions: int | None = None) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    Values are first counted per (group, value), a partial aggregation that
-    spreads even a very large group over many tasks; only the distinct values
-    of a group are then walked in order with a running count, so no task holds
-    a group's rows in memory. Null values are ignored; groups with none are absent.
+    Values are first counted per (group, value), a partial aggregation. The
+    counted values are then range-partitioned on (group, value), so a group
+    holding a large share of all rows is spread over many tasks in sorted
+    slices; each slice computes its local running count, and a small table
+    of slice sizes per group (at most groups + partitions rows) gives every
+    slice its offset. No task ever holds a whole group. Null values are
+    ignored; groups with none are absent; null keys form their own group.
     """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    running = counts.select(
-        *keys, value, "_n",
-        F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
+    ranged = counts.repartitionByRange(n, *keys, value).withColumn("_part", F.spark_partition_id())
+    in_slice = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow)
+    numbered = ranged.withColumn("_local", F.sum("_n").over(in_slice))
+    slices = ranged.groupBy(*keys, "_part").agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_part").alias("_p"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy(*keys)).alias("_total"),
     )
+    cond = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    placed = numbered.join(offsets, cond).withColumn("_upto", F.col("_offset") + F.col("_local"))
     # 1-based positions of the two middle values; equal for an odd count.
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.floor(F.col("_total") / 2) + 1
     first = F.col("_upto") - F.col("_n") + 1
     covers_lo = (first <= lo) & (F.col("_upto") >= lo)
     covers_hi = (first <= hi) & (F.col("_upto") >= hi)
-    picked = running.where(covers_lo | covers_hi).groupBy(*keys).agg(
+    picked = placed.where(covers_lo | covers_hi).groupBy(*keys).agg(
         F.max(F.when(covers_lo, F.col(value))).alias("_lo"), F.max(F.when(covers_hi, F.col(value))).alias("_hi"))
     return picked.select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
 

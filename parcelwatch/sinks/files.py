@@ -62,14 +62,16 @@ def write_geojson(df: DataFrame, path: str, epsg: int, geometry: str = "geometry
                   labels: Mapping[str, str] | None = None, features_per_file: int = FEATURES_PER_FILE) -> int:
     """Overwrites ``path`` with GeoJSON FeatureCollection files; returns the number of shards.
 
-    Rows are hashed into shards of about ``features_per_file`` features; each
-    shard becomes one FeatureCollection in its own file. A shard's size is
-    bounded by construction, so no task ever holds more than one file's text.
+    Rows are dealt round-robin into shards of about ``features_per_file``
+    features (Spark sorts before a round-robin split, so a retried task deals
+    the same rows again); each shard becomes one FeatureCollection in its own
+    file. Repeated identical features are spread like any others, so no task
+    ever holds more than one file's text.
     """
     rows = df.count()
     shards = max(1, math.ceil(rows / features_per_file))
-    features = feature_json(df, geometry, labels).withColumn(
-        "shard", F.pmod(F.xxhash64("feature"), F.lit(shards)))
+    features = feature_json(df, geometry, labels).repartition(shards).withColumn(
+        "shard", F.spark_partition_id())
     head = '{"type":"FeatureCollection",' + _crs_member(epsg) + ',"features":['
     collections = features.groupBy("shard").agg(
         F.concat(F.lit(head), F.concat_ws(",", F.collect_list("feature")), F.lit("]}")).alias("value"))

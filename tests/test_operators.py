@@ -226,6 +226,18 @@ def test_exact_median_matches_numpy(spark):
     assert got == want
 
 
+def test_exact_median_splits_a_hot_group_over_slices(spark):
+    from parcelwatch.operators.aggregates import exact_median
+    rnd = random.Random(29)
+    # One group holds most rows, so its values span many range slices.
+    rows = [("hot", float(rnd.randint(0, 5000))) for _ in range(3000)]
+    rows += [("cold", float(v)) for v in (3, 1, 2, 2)] + [(None, 7.0), (None, 9.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r[0]: r[1] for r in exact_median(df, ["g"], "v", partitions=16).collect()}
+    want = {g: float(np.median([v for k, v in rows if k == g])) for g in ("hot", "cold", None)}
+    assert got == want
+
+
 def test_discovered_priorities_are_bounded_and_sorted(spark, sf001):
     from parcelwatch.plans.enforcement import discovered_priorities
     from parcelwatch.sources.tables import read_table

@@ -16,7 +16,7 @@ from parcelwatch.functions.columns import (
 )
 from parcelwatch.operators.aggregates import exact_median
 from parcelwatch.operators.spatial import assign_area
-from parcelwatch.operators.stats import least_squares, pairwise_correlations
+from parcelwatch.operators.stats import least_squares, pairwise_correlations, rate_with_interval
 from parcelwatch.plans import complaints as cmp
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.landing import service_requests_current
@@ -74,6 +74,31 @@ def tract_rollup(placed: DataFrame, accounts: DataFrame, tracts: DataFrame) -> D
     return tracts.select("geoid").join(agg, "geoid", "left").withColumns(zero).select("geoid", *ROLLUP_MEASURES)
 
 
+ENFORCEMENT_RATE_MEASURES = (("number_complaints", "complaints"), ("overall_num_investigations", "investigations"),
+                              ("total_violations", "violations"))
+
+
+def tract_enforcement_rates(placed: DataFrame, accounts: DataFrame, tracts: DataFrame) -> DataFrame:
+    """Per tract (all tracts): enforcement counts per licensed property, with 95% Poisson limits.
+
+    Only licensed accounts count, in the numerators and the denominator, so
+    tracts compare like with like. Each rate is the tract's total over its
+    licensed properties; its limits treat the total as a Poisson count.
+    Rates and limits are null where a tract has no licensed property.
+    """
+    rows = placed.join(accounts.where(F.col("kind") == "licensed"), "opa_account_num")
+    agg = rows.groupBy("geoid").agg(
+        F.count(F.lit(1)).alias("licensed_properties"),
+        *[F.sum(source).alias(name) for source, name in ENFORCEMENT_RATE_MEASURES])
+    zero = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+            for c in ["licensed_properties", *[name for _, name in ENFORCEMENT_RATE_MEASURES]]}
+    counts = tracts.select("geoid").join(agg, "geoid", "left").withColumns(zero)
+    rates = []
+    for _, name in ENFORCEMENT_RATE_MEASURES:
+        rates += [F.col(name), *rate_with_interval(name, "licensed_properties", f"{name}_per_property")]
+    return counts.select("geoid", "licensed_properties", *rates)
+
+
 def tract_demographics(rollup: DataFrame, census: DataFrame) -> DataFrame:
     """The rollup with race and ethnicity shares, income and properties per 1,000 residents."""
     c = census.select("geoid", "total_population", "white_alone", "black_alone", "asian_alone",
@@ -252,6 +277,11 @@ def tract_demographics_query(spark: SparkSession, tables_dir: str, cfg: ReportCo
     return spark.read.parquet(path)
 
 
+def tract_enforcement_rates_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    a = AreaInputs(spark, tables_dir, cfg)
+    return tract_enforcement_rates(a.placed, a.accounts, a.tables.census_tracts)
+
+
 def area_response_times_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return AreaInputs(spark, tables_dir, cfg).response()
 

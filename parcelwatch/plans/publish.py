@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from parcelwatch.config import DEFAULT, ReportConfig, column_label
 from parcelwatch.functions.geo import to_web_mercator, with_crs
@@ -84,6 +85,27 @@ def snapshot_changes(previous: DataFrame, current: DataFrame, measures=CHANGE_ME
             .select("opa_account_num", "measure", "previous_value", "current_value", "change"))
 
 
+def snapshot_history(snapshots: DataFrame, measures=CHANGE_MEASURES) -> DataFrame:
+    """Per account, stored date and measure: the value and its change since the account's previous date.
+
+    ``snapshots`` is the stored snapshot table (report rows plus
+    ``snapshot_date``). Rows repeat an account's measures, so each (account,
+    date) is first reduced to one row, map-side, whatever the number of rows
+    an account has. A window per account then orders its few dates; the
+    previous value is that of the account's previous stored date, and the
+    change is null on its first date or where either value is null.
+    """
+    per_date = snapshots.groupBy("opa_account_num", "snapshot_date").agg(
+        *[F.first(F.col(m)).cast("double").alias(m) for m in measures])
+    w = Window.partitionBy("opa_account_num").orderBy("snapshot_date")
+    with_previous = per_date.withColumns({f"_p_{m}": F.lag(m).over(w) for m in measures})
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"),
+                               F.col(f"_p_{m}").alias("previous_value")) for m in measures])
+    long = with_previous.select("opa_account_num", "snapshot_date", F.inline(cells))
+    return long.select("opa_account_num", "snapshot_date", "measure", "value", "previous_value",
+                       (F.col("value") - F.col("previous_value")).alias("change"))
+
+
 # Runnable jobs over a folder of city tables.
 
 def property_report_csv_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -113,6 +135,19 @@ def report_snapshot_changes_query(spark: SparkSession, tables_dir: str, cfg: Rep
     return snapshot_changes(before, after)
 
 
+HISTORY_DATES = (dt.date(2023, 1, 1), dt.date(2024, 1, 1), dt.date(2025, 1, 1))
+
+
+def report_snapshot_history_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT,
+                                  dates=HISTORY_DATES) -> DataFrame:
+    """Stores the report as of each date in its own snapshot table, then reads the history of those dates."""
+    path = output_path(spark, "report_snapshot_history", run_key(tables_dir))
+    for day in dates:
+        store_snapshot(materialized_report(spark, tables_dir, cfg.with_as_of(day)), path, day)
+    stored = spark.read.parquet(path).where(F.col("snapshot_date").isin(*dates))
+    return snapshot_history(stored)
+
+
 def weekly_refresh(spark: SparkSession, tables_dir: str, out_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The scheduled run: the report computed once, then CSV, GeoJSON and the dated snapshot.
 

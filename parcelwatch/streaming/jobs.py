@@ -5,7 +5,8 @@
   older version never replaces a newer one.
 - Weekly violation counts: stateful de-duplication of (week, priority,
   violation number) followed by a running count per (week, priority); no
-  watermark, so late records still count in their own week.
+  watermark, so late records still count in their own week. The state (one
+  small entry per distinct triple) lives in RocksDB on executor disk.
 - Indicator alerts: indicator complaints at unlicensed accounts, de-duplicated
   by row id, aggregated per account; an alert row is logged the first time an
   account appears.

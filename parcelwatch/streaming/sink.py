@@ -25,9 +25,31 @@ def read_arrivals(spark: SparkSession, source_dir: str, table: str, files_per_ba
             .parquet(source_dir))
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB unless the session already chose a state store.
+
+    De-duplication and per-key aggregation state grows with the distinct keys
+    ever seen; RocksDB holds it on executor disk, spread over the shuffle
+    partitions, and checkpoints only the changes of each micro-batch, where
+    the default provider would hold every key in executor memory. A restarted
+    query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG, None) is None:
+            spark.conf.set(CHANGELOG, "true")
+
+
 def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append", available_now: bool = True) -> None:
     """Runs ``on_batch`` on every micro-batch; with ``available_now`` it stops when input is drained."""
+    if stream.isStreaming:
+        use_disk_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -174,3 +174,29 @@ def test_tract_rates_over_the_tables_match_a_brute_force_pass(spark, sf0001):
         if n:
             assert r.violations_per_property == pytest.approx(v / n)
             assert r.violations_per_property_high == pytest.approx(limits(v)[1] / n)
+
+
+def test_owner_portfolio_over_the_tables_matches_a_brute_force_pass(spark, sf0001):
+    from parcelwatch.plans.owners import owner_account_components, owner_links
+    from parcelwatch.plans.report import ReportInputs, report_by_account
+    from parcelwatch.sources.tables import CityTables
+
+    t = CityTables(spark, sf0001)
+    inputs = ReportInputs(t)
+    accounts = report_by_account(inputs.report(), inputs.cohort).cache()
+    components = owner_account_components(owner_links(t.business_licenses, t.complaints, t.violations)).cache()
+    group_of = {r.opa_account_num: r.group_id for r in components.collect()}
+    expected: dict[str, list[int]] = {}
+    for r in accounts.collect():
+        g = group_of.get(r.opa_account_num)
+        if g is None:
+            continue
+        e = expected.setdefault(g, [0, 0, 0, 0, 0])
+        e[0] += 1
+        e[1] += r.Active + r.Closed + r.Expired + r.Inactive + r.Revoked
+        e[2] += r.number_complaints
+        e[3] += r.overall_num_investigations
+        e[4] += r.total_violations
+    got = {r.group_id: [r.report_accounts, r.licenses, r.complaints, r.investigations, r.violations]
+           for r in owner_portfolio_enforcement(components, accounts).collect()}
+    assert got == expected and len(got) > 0

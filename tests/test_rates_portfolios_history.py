@@ -200,3 +200,25 @@ def test_owner_portfolio_over_the_tables_matches_a_brute_force_pass(spark, sf000
     got = {r.group_id: [r.report_accounts, r.licenses, r.complaints, r.investigations, r.violations]
            for r in owner_portfolio_enforcement(components, accounts).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_snapshot_history_round_trips_the_reports_of_each_date(spark, sf0001):
+    from parcelwatch.config import DEFAULT
+    from parcelwatch.plans.publish import report_snapshot_history_query
+    from parcelwatch.plans.report import build_report
+
+    dates = (dt.date(2024, 1, 1), dt.date(2025, 1, 1))
+    history = report_snapshot_history_query(spark, sf0001, dates=dates).cache()
+    for day in dates:
+        report = build_report(spark, sf0001, DEFAULT.with_as_of(day))
+        expected = {(r.opa_account_num, float(r.number_complaints), None if r.time_to_resolution is None
+                     else float(r.time_to_resolution)) for r in report.collect()}
+        rows = history.where((F.col("snapshot_date") == F.lit(day))
+                             & F.col("measure").isin("number_complaints", "time_to_resolution")).collect()
+        by_account: dict[str, dict[str, float]] = {}
+        for r in rows:
+            by_account.setdefault(r.opa_account_num, {})[r.measure] = r.value
+        got = {(a, m["number_complaints"], m["time_to_resolution"]) for a, m in by_account.items()}
+        assert got == expected and len(got) > 0
+    later = history.where((F.col("snapshot_date") == F.lit(dates[1])) & F.col("previous_value").isNotNull())
+    assert later.where(F.col("change") != F.col("value") - F.col("previous_value")).count() == 0

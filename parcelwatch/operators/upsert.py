@@ -5,6 +5,11 @@ An upsert merges the incoming rows only with the buckets they touch, and
 replaces just those bucket folders (dynamic partition overwrite). Merging is
 "latest by an ordering", which is idempotent: applying the same rows twice,
 or again after a failed attempt, gives the same table.
+
+The bucket may instead be a hash of other columns (``bucket_by``), as long
+as they never change for a key: a table of immutable rows keyed by row id
+can be bucketed by the column it is looked up by, and ``read_buckets`` then
+opens only the bucket folders that a set of lookup values falls in.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,17 +40,43 @@ def read_upserted(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(full).parquet(path).drop(BUCKET)
 
 
+def bucket_of(columns: Sequence[Column | str], buckets: int) -> Column:
+    """The bucket number (0 .. buckets-1) of the values in ``columns``."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+def read_buckets(spark, path: str, schema: T.StructType, lookup: DataFrame, lookup_cols: Sequence[str],
+                 buckets: int) -> DataFrame:
+    """The rows of an upserted table in the buckets that the ``lookup`` values fall in.
+
+    ``lookup_cols`` name the lookup's columns that correspond, in order, to
+    the table's ``bucket_by`` columns (same types). Only the distinct bucket
+    numbers reach the driver (at most ``buckets`` values); the filter on the
+    partition column prunes every other bucket folder from the scan. The
+    caller still joins the result to ``lookup`` to keep only matching rows.
+    """
+    touched = [r[0] for r in lookup.select(bucket_of(lookup_cols, buckets).alias(BUCKET)).distinct().collect()]
+    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    try:
+        table = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return table.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+
+
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
-                  buckets: int = 16) -> DataFrame:
+                  buckets: int = 16, bucket_by: Sequence[str] | None = None) -> DataFrame:
     """Merges ``updates`` into the table at ``path`` and returns the table (without the bucket column).
 
     For each key the row greatest by ``order`` wins, whether it was already
     stored or arrives now; a late, older version never replaces a newer one.
+    Rows are bucketed by ``bucket_by`` (default: the keys), whose values must
+    be the same in every version of a key.
     """
     spark = updates.sparkSession
     work_dir(spark)
-    incoming = latest_per_key(updates, keys, order).withColumn(
-        BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+    incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(list(bucket_by or keys), buckets))
     schema = T.StructType([*updates.schema.fields, T.StructField(BUCKET, T.IntegerType())])
     current = _existing(spark, path, schema)
     writer_cols = [*updates.columns, BUCKET]

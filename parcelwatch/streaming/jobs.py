@@ -12,7 +12,8 @@
   account appears.
 - Complaint service-request share: complaints and requests arrive in one
   unioned stream; each micro-batch lands both sides and recomputes the share
-  only for the accounts the batch touched, whichever side arrived first.
+  only for the accounts the batch touched, whichever side arrived first,
+  reading only the landed buckets of those accounts and their tickets.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT, ReportConfig
 from parcelwatch.functions.columns import week_monday
-from parcelwatch.operators.upsert import read_upserted, upsert_latest
+from parcelwatch.operators.upsert import read_buckets, upsert_latest
 from parcelwatch.plans import complaints as cmp
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.landing import CURRENT_REQUEST_COLUMNS, REQUEST_ORDER
@@ -101,9 +102,18 @@ def indicator_alerts(spark: SparkSession, licenses: DataFrame, arrivals: str, wo
 
 
 def complaint_311_share_stream(spark: SparkSession, licenses: DataFrame, complaint_arrivals: str,
-                               request_arrivals: str, work: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The per-account complaint count and service-request share, maintained as both sides arrive."""
-    landed_c, landed_r = os.path.join(work, "complaints"), os.path.join(work, "requests")
+                               request_arrivals: str, work: str, cfg: ReportConfig = DEFAULT,
+                               buckets: int = 64) -> DataFrame:
+    """The per-account complaint count and service-request share, maintained as both sides arrive.
+
+    Complaint and request rows never change once delivered (a row id names
+    one row), so each side is landed in tables bucketed by the column it is
+    looked up by: complaints by account and, for those naming a ticket, by
+    ticket; requests by request id. A micro-batch then reads only the bucket
+    folders of the accounts and tickets it touches, not the landed history.
+    """
+    by_account, by_ticket = os.path.join(work, "complaints_by_account"), os.path.join(work, "complaints_by_ticket")
+    by_request = os.path.join(work, "requests_by_id")
     table = os.path.join(work, "table")
     licensed = cmp.licensed_accounts(lic.license_extract(licenses, cfg)).cache()
 
@@ -120,19 +130,28 @@ def complaint_311_share_stream(spark: SparkSession, licenses: DataFrame, complai
         session = batch.sparkSession
         new_c = batch.where(F.col("side") == "c").select("c.*")
         new_r = batch.where(F.col("side") == "r").select("r.*")
-        upsert_latest(new_c, landed_c, ["cartodb_id"], ["cartodb_id"])
-        upsert_latest(new_r, landed_r, ["cartodb_id"], ["cartodb_id"])
-        all_c = read_upserted(session, landed_c, new_c.schema)
-        all_r = read_upserted(session, landed_r, new_r.schema)
-        linked = all_c.join(new_r.select(F.col("request_id_text").alias("ticket_num_311")).distinct(),
-                            "ticket_num_311", "left_semi")
+        ticket_cols = ["cartodb_id", "opa_account_num", "ticket_num_311"]
+        upsert_latest(new_c, by_account, ["cartodb_id"], ["cartodb_id"], buckets, ["opa_account_num"])
+        upsert_latest(new_c.where(F.col("ticket_num_311").isNotNull()).select(*ticket_cols), by_ticket,
+                      ["cartodb_id"], ["cartodb_id"], buckets, ["ticket_num_311"])
+        upsert_latest(new_r, by_request, ["cartodb_id"], ["cartodb_id"], buckets, ["request_id_text"])
+
+        tickets = new_r.select(F.col("request_id_text").alias("ticket_num_311")).distinct()
+        linked = read_buckets(session, by_ticket, new_c.select(*ticket_cols).schema, tickets, ["ticket_num_311"],
+                              buckets).join(tickets, "ticket_num_311", "left_semi")
         touched = (new_c.select("opa_account_num").unionByName(linked.select("opa_account_num"))
-                   .where(F.col("opa_account_num").isNotNull()).distinct())
-        rows = all_c.join(touched, "opa_account_num", "left_semi")
+                   .where(F.col("opa_account_num").isNotNull()).distinct().checkpoint(eager=True))
+        rows = read_buckets(session, by_account, new_c.schema, touched, ["opa_account_num"], buckets).join(
+            touched, "opa_account_num", "left_semi")
         flagged = (rows.where(F.col("complaintcodename").isin(*cfg.indicator_codes)).select("opa_account_num")
                    .distinct().join(licensed, "opa_account_num", "left_anti"))
         cohort = licensed.join(touched, "opa_account_num", "left_semi").unionByName(flagged)
-        share = cmp.complaint_311_share(rows.join(cohort, "opa_account_num", "left_semi"), all_r)
+        cohort_rows = rows.join(cohort, "opa_account_num", "left_semi").checkpoint(eager=True)
+        wanted = (cohort_rows.where(F.col("ticket_num_311").isNotNull())
+                  .select(F.col("ticket_num_311").alias("request_id_text")).distinct())
+        requests = read_buckets(session, by_request, new_r.schema, wanted, ["request_id_text"], buckets).join(
+            wanted, "request_id_text", "left_semi")
+        share = cmp.complaint_311_share(cohort_rows, requests)
         upsert_latest(share.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table, ["opa_account_num"], [BATCH])
 
     run_stream(unioned, on_batch, os.path.join(work, "checkpoint"))

@@ -17,7 +17,7 @@ from parcelwatch.operators.components import bipartite_components
 from parcelwatch.operators.ranking import global_rank
 from parcelwatch.operators.spatial import assign_area
 from parcelwatch.operators.stats import least_squares, pairwise_correlations
-from parcelwatch.operators.upsert import upsert_latest
+from parcelwatch.operators.upsert import read_buckets, upsert_latest
 from parcelwatch.sources.tables import RINGS
 
 
@@ -133,6 +133,27 @@ def test_upsert_is_idempotent_and_keeps_newest(spark, tmp_path):
     assert once == twice == [(1, 5, "new"), (2, 7, "b2"), (3, 1, "c1"), (4, 1, "d1")]
 
 
+def test_upsert_bucketed_by_a_lookup_column_reads_back_only_matching_buckets(spark, tmp_path):
+    path = str(tmp_path / "by_account")
+    schema = "id bigint, account string, v bigint"
+    rows = [(i, None if i % 11 == 0 else f"acct{i % 13}", i) for i in range(200)]
+    rows += [(5, "acct5", 5), (7, "acct7", 7)]   # replayed rows
+    df = spark.createDataFrame(rows, schema)
+    upsert_latest(df.where(F.col("id") < 120), path, ["id"], ["id"], buckets=8, bucket_by=["account"])
+    table = upsert_latest(df.where(F.col("id") >= 100), path, ["id"], ["id"], buckets=8, bucket_by=["account"])
+    assert table.count() == 200
+    folders = {p.name for p in (tmp_path / "by_account").iterdir() if p.name.startswith("_bucket=")}
+    assert 1 < len(folders) <= 8
+    lookup = spark.createDataFrame([("acct3",), ("acct12",), ("nobody",)], "account string")
+    got = read_buckets(spark, path, df.schema, lookup, ["account"], 8).join(lookup, "account", "left_semi")
+    expected = sorted(r for r in set(rows) if r[1] in {"acct3", "acct12"})
+    assert sorted(map(tuple, got.select("id", "account", "v").collect())) == expected
+    pruned = read_buckets(spark, path, df.schema, lookup, ["account"], 8)
+    assert pruned.count() < 200
+    empty = read_buckets(spark, str(tmp_path / "absent"), df.schema, lookup, ["account"], 8)
+    assert empty.count() == 0
+
+
 def test_assign_area_matches_brute_force(spark):
     schema = T.StructType([T.StructField("geoid", T.StringType()), T.StructField("rings", RINGS)])
     tiles = []

@@ -25,6 +25,7 @@ from parcelwatch.operators.aggregates import latest_per_key
 from parcelwatch.session import work_dir
 
 BUCKET = "_bucket"
+DEFAULT_BUCKETS = 16
 
 
 def _existing(spark, path: str, schema: T.StructType) -> DataFrame | None:
@@ -66,7 +67,7 @@ def read_buckets(spark, path: str, schema: T.StructType, lookup: DataFrame, look
 
 
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
-                  buckets: int = 16, bucket_by: Sequence[str] | None = None) -> DataFrame:
+                  buckets: int = DEFAULT_BUCKETS, bucket_by: Sequence[str] | None = None) -> DataFrame:
     """Merges ``updates`` into the table at ``path`` and returns the table (without the bucket column).
 
     For each key the row greatest by ``order`` wins, whether it was already

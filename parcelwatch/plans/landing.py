@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelwatch.config import DEFAULT, ReportConfig
 from parcelwatch.functions.columns import count_where, parse_text_timestamp, text_is_bad_timestamp
 from parcelwatch.operators.aggregates import latest_per_key
-from parcelwatch.operators.upsert import upsert_latest
+from parcelwatch.operators.upsert import DEFAULT_BUCKETS, upsert_latest
 from parcelwatch.plans.enforcement import violations_current
 from parcelwatch.plans.outputs import run_key
 from parcelwatch.session import output_path
@@ -57,11 +57,12 @@ def quarantined_complaints(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("bad_column").isNotNull()).select(*LANDED_COMPLAINT_COLUMNS, "bad_column")
 
 
-def land_complaints(complaints: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+def land_complaints(complaints: DataFrame, clean_path: str, quarantine_path: str,
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upserts clean complaints (one row per cartodb_id) and quarantined ones; returns the clean table."""
     checked = failing_date_column(complaints)
-    upsert_latest(quarantined_complaints(checked), quarantine_path, ["cartodb_id"], ["cartodb_id"])
-    return upsert_latest(clean_complaints(checked), clean_path, ["cartodb_id"], ["cartodb_id"])
+    upsert_latest(quarantined_complaints(checked), quarantine_path, ["cartodb_id"], ["cartodb_id"], buckets)
+    return upsert_latest(clean_complaints(checked), clean_path, ["cartodb_id"], ["cartodb_id"], buckets)
 
 
 def duplicate_request_audit(requests: DataFrame) -> DataFrame:
@@ -122,25 +123,25 @@ def write_run_log(counts: DataFrame, path: str, cfg: ReportConfig = DEFAULT) ->
 
 # Runnable jobs over a folder of city tables.
 
-def service_requests_current_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def service_requests_current_query(spark: SparkSession, tables_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upserts every delivered version into the current request table and returns it."""
     path = output_path(spark, "service_requests_current", run_key(tables_dir))
     rows = CityTables(spark, tables_dir).public_cases_fc.select(*CURRENT_REQUEST_COLUMNS)
-    return upsert_latest(rows, path, ["service_request_id"], list(REQUEST_ORDER))
+    return upsert_latest(rows, path, ["service_request_id"], list(REQUEST_ORDER), buckets)
 
 
-def violations_current_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def violations_current_query(spark: SparkSession, tables_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upserts every delivered violation record into the current violation table and returns it."""
     path = output_path(spark, "violations_current", run_key(tables_dir))
     rows = violations_current(CityTables(spark, tables_dir).violations)
-    return upsert_latest(rows, path, ["violationnumber"], ["cartodb_id"])
+    return upsert_latest(rows, path, ["violationnumber"], ["cartodb_id"], buckets)
 
 
-def complaints_landing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def complaints_landing_query(spark: SparkSession, tables_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     key = run_key(tables_dir)
     return land_complaints(CityTables(spark, tables_dir).complaints,
                            output_path(spark, "complaints_landing", key, "clean"),
-                           output_path(spark, "complaints_landing", key, "quarantine"))
+                           output_path(spark, "complaints_landing", key, "quarantine"), buckets)
 
 
 def duplicate_request_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:

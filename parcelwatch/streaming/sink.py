@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.operators.upsert import BUCKET, read_upserted, upsert_latest
+from parcelwatch.operators.upsert import BUCKET, DEFAULT_BUCKETS, read_upserted, upsert_latest
 from parcelwatch.sources.tables import SCHEMAS
 
 BATCH = "_batch"
@@ -58,12 +58,13 @@ def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ch
         query.awaitTermination()
 
 
-def upsert_batches(table_path: str, keys: Sequence[str], order: Sequence[str] | None = None):
+def upsert_batches(table_path: str, keys: Sequence[str], order: Sequence[str] | None = None,
+                   buckets: int = DEFAULT_BUCKETS):
     """A ``foreachBatch`` function upserting each batch; without ``order`` the later batch wins."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch if order else batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        upsert_latest(rows, table_path, keys, list(order) if order else [BATCH])
+        upsert_latest(rows, table_path, keys, list(order) if order else [BATCH], buckets)
 
     return write
 

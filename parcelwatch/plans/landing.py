@@ -76,7 +76,7 @@ def duplicate_request_audit(requests: DataFrame) -> DataFrame:
     return agg.where(F.col("copies") > 1)
 
 
-def _checks(table: str, df: DataFrame, checks: dict) -> DataFrame:
+def _row_checks(table: str, df: DataFrame, checks: dict) -> DataFrame:
     counts = df.agg(*[expr.cast("bigint").alias(name) for name, expr in checks.items()])
     pairs = ", ".join(f"'{name}', `{name}`" for name in checks)
     return counts.selectExpr(f"'{table}' AS table_name", f"stack({len(checks)}, {pairs}) AS (check, rows)")
@@ -89,20 +89,20 @@ def _null_count(c: str):
 def data_quality_counts(tables: CityTables) -> DataFrame:
     """Dirty-row counts per (table, check) over the whole tables; one aggregation per table."""
     parts = [
-        _checks("business_licenses", tables.business_licenses, {
+        _row_checks("business_licenses", tables.business_licenses, {
             "null_account": _null_count("opa_account_num"), "null_geometry": _null_count("geometry"),
             "retired_parcel": count_where(F.col("parcel_id_num") == "RETIRED")}),
-        _checks("public_cases_fc", tables.public_cases_fc, {
+        _row_checks("public_cases_fc", tables.public_cases_fc, {
             "repeated_request": F.count(F.lit(1)) - F.countDistinct("service_request_id")}),
-        _checks("complaints", tables.complaints, {
+        _row_checks("complaints", tables.complaints, {
             "repeated_row": F.count(F.lit(1)) - F.countDistinct("cartodb_id"),
             "null_account": _null_count("opa_account_num"),
             "bad_date_text": count_where(text_is_bad_timestamp("complaintdate")
                                          | text_is_bad_timestamp("initialinvestigation_date")
                                          | text_is_bad_timestamp("complaintresolution_date"))}),
-        _checks("case_investigations", tables.case_investigations, {
+        _row_checks("case_investigations", tables.case_investigations, {
             "null_account": _null_count("opa_account_num"), "null_completed": _null_count("investigationcompleted")}),
-        _checks("violations", tables.violations, {
+        _row_checks("violations", tables.violations, {
             "null_account": _null_count("opa_account_num"), "null_created": _null_count("casecreateddate"),
             "null_priority": _null_count("caseprioritydesc")}),
     ]

@@ -19,6 +19,7 @@ from parcelwatch.operators.spatial import assign_area
 from parcelwatch.operators.stats import least_squares, pairwise_correlations, rate_with_interval
 from parcelwatch.plans import complaints as cmp
 from parcelwatch.plans import licenses as lic
+from parcelwatch.plans.enforcement import account_enforcement_history
 from parcelwatch.plans.landing import service_requests_current
 from parcelwatch.plans.outputs import run_key
 from parcelwatch.plans.report import ReportInputs, report_by_account, report_table_path, write_report_table
@@ -99,6 +100,26 @@ def tract_enforcement_rates(placed: DataFrame, accounts: DataFrame, tracts: Data
     return counts.select("geoid", "licensed_properties", *rates)
 
 
+def tract_enforcement_trend(placed: DataFrame, accounts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per tract and calendar year: licensed properties' yearly counts per licensed property, with Poisson limits.
+
+    ``history`` holds one row per account and year (complaint rows,
+    investigations and violations, as in the account history). Only
+    licensed accounts count, in the numerators and the denominator, which
+    is the tract's licensed properties in the report. A (tract, year) with
+    no activity at any licensed property has no row.
+    """
+    licensed = placed.join(accounts.where(F.col("kind") == "licensed").select("opa_account_num"), "opa_account_num")
+    exposure = licensed.groupBy("geoid").agg(F.count(F.lit(1)).alias("licensed_properties"))
+    names = [name for _, name in ENFORCEMENT_RATE_MEASURES]
+    yearly = history.join(licensed, "opa_account_num").groupBy("geoid", "year").agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in names])
+    rates = []
+    for name in names:
+        rates += [F.col(name), *rate_with_interval(name, "licensed_properties", f"{name}_per_property")]
+    return yearly.join(exposure, "geoid").select("geoid", "year", "licensed_properties", *rates)
+
+
 def tract_demographics(rollup: DataFrame, census: DataFrame) -> DataFrame:
     """The rollup with race and ethnicity shares, income and properties per 1,000 residents."""
     c = census.select("geoid", "total_population", "white_alone", "black_alone", "asian_alone",
@@ -245,6 +266,7 @@ class AreaInputs:
         self.cfg = cfg
         inputs = ReportInputs(self.tables, cfg)
         self.cohort = inputs.cohort
+        self.cohort_complaints = inputs.cohort_complaints
         self.report = write_report_table(inputs.report(), report_table_path(spark, tables_dir, cfg))
         self.accounts = materialize(report_by_account(self.report, self.cohort, cfg))
         self.assigned = materialize(assign_tract(self.report, self.tables.census_tracts))
@@ -282,6 +304,13 @@ def tract_enforcement_rates_query(spark: SparkSession, tables_dir: str, cfg: Rep
     return tract_enforcement_rates(a.placed, a.accounts, a.tables.census_tracts)
 
 
+def tract_enforcement_trend_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    a = AreaInputs(spark, tables_dir, cfg)
+    history = account_enforcement_history(a.cohort_complaints, a.tables.case_investigations, a.tables.violations,
+                                          a.cohort, cfg)
+    return tract_enforcement_trend(a.placed, a.accounts, history)
+
+
 def area_response_times_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return AreaInputs(spark, tables_dir, cfg).response()
 

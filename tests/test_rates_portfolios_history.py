@@ -222,3 +222,57 @@ def test_snapshot_history_round_trips_the_reports_of_each_date(spark, sf0001):
         assert got == expected and len(got) > 0
     later = history.where((F.col("snapshot_date") == F.lit(dates[1])) & F.col("previous_value").isNotNull())
     assert later.where(F.col("change") != F.col("value") - F.col("previous_value")).count() == 0
+
+
+def test_tract_enforcement_trend_sums_licensed_accounts_per_year(spark):
+    from parcelwatch.plans.areas import tract_enforcement_trend
+
+    placed = spark.createDataFrame([("a", "t1"), ("b", "t1"), ("c", "t1"), ("d", "t2")],
+                                   "opa_account_num string, geoid string")
+    accounts = spark.createDataFrame([
+        ("a", "licensed", 0, 0, 0), ("b", "licensed", 0, 0, 0), ("c", "flagged", 0, 0, 0),
+        ("d", "licensed", 0, 0, 0),
+    ], ACCOUNT_SCHEMA)
+    history = spark.createDataFrame([
+        ("a", 2023, 2, 1, 0), ("b", 2023, 1, 0, 3), ("a", 2024, 0, 0, 1),
+        ("c", 2023, 9, 9, 9),   # flagged: not counted
+        ("z", 2023, 5, 5, 5),   # not placed in any tract
+        ("d", None, 1, 0, 0),   # a complaint with no date still counts, under a null year
+    ], "opa_account_num string, year int, complaints bigint, investigations bigint, violations bigint")
+    got = {(r.geoid, r.year): r for r in tract_enforcement_trend(placed, accounts, history).collect()}
+    assert set(got) == {("t1", 2023), ("t1", 2024), ("t2", None)}
+    r = got[("t1", 2023)]
+    assert (r.licensed_properties, r.complaints, r.investigations, r.violations) == (2, 3, 1, 3)
+    assert r.complaints_per_property == pytest.approx(1.5)
+    assert r.violations_per_property_high == pytest.approx(exact_limits(3)[1] / 2)
+    assert got[("t1", 2024)].violations_per_property == pytest.approx(0.5)
+    assert got[("t2", None)].licensed_properties == 1
+
+
+def test_tract_trend_over_the_tables_matches_a_brute_force_pass(spark, sf0001):
+    from parcelwatch.plans.areas import AreaInputs, tract_enforcement_trend
+    from parcelwatch.plans.enforcement import account_enforcement_history
+
+    a = AreaInputs(spark, sf0001)
+    history = account_enforcement_history(a.cohort_complaints, a.tables.case_investigations, a.tables.violations,
+                                          a.cohort)
+    licensed = {r.opa_account_num for r in a.accounts.where(F.col("kind") == "licensed").collect()}
+    tract = {r.opa_account_num: r.geoid for r in a.placed.collect() if r.opa_account_num in licensed}
+    exposure: dict[str, int] = {}
+    for g in tract.values():
+        exposure[g] = exposure.get(g, 0) + 1
+    expected: dict[tuple, list[int]] = {}
+    for r in history.collect():
+        if r.opa_account_num in tract:
+            e = expected.setdefault((tract[r.opa_account_num], r.year), [0, 0, 0])
+            e[0] += r.complaints
+            e[1] += r.investigations
+            e[2] += r.violations
+    got = tract_enforcement_trend(a.placed, a.accounts, history).collect()
+    assert {(r.geoid, r.year): [r.complaints, r.investigations, r.violations] for r in got} == expected
+    assert len(got) > 0
+    for r in got:
+        n = exposure[r.geoid]
+        assert r.licensed_properties == n
+        assert r.complaints_per_property == pytest.approx(r.complaints / n)
+        assert r.investigations_per_property_low == pytest.approx(limits(r.investigations)[0] / n, abs=1e-12)

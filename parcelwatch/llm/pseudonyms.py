@@ -44,6 +44,7 @@ PATTERNS = {
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()).replace(r"\1", "(?:[/.])"))
 _CREDENTIAL = re.compile(r"""(?s)([^=:]*[=:]\s*["']?)(.*)""")
+_HEX = re.compile(r"[0-9a-f]{16,}")
 _HINT = re.compile(r"[0-9@=:]")
 
 
@@ -180,8 +181,14 @@ def _ssn(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _credential(text: str, key: bytes, back: bool) -> str:
+    """Hexadecimal values stay hexadecimal, and others don't become so."""
     name, value = _CREDENTIAL.match(text).groups()
-    return name + permute_text(value, key, "credential", back)
+    is_hex = _HEX.fullmatch(value)
+    alphabets = (HEX,) if is_hex else (DIGITS, LOWER, UPPER)
+    value = permute_text(value, key, "credential", back, alphabets)
+    while not is_hex and _HEX.fullmatch(value):
+        value = permute_text(value, key, "credential", back, alphabets)
+    return name + value
 
 
 def _email(text: str, key: bytes, back: bool) -> str:

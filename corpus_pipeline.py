@@ -16,14 +16,14 @@ from parcelwatch.llm.decontamination import drop_contaminated
 from parcelwatch.llm.line_dedup import remove_repeated_lines
 from parcelwatch.llm.near_duplicates import drop_near_duplicates
 from parcelwatch.llm.packing import packed_sequences
-from parcelwatch.llm.quality import rate_documents
+from parcelwatch.llm.quality import keep_good_documents as keep_good
 from parcelwatch.llm.storage import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return rate_documents(docs, labels).where("kept").select(*docs.columns)
+    return keep_good(docs, labels)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

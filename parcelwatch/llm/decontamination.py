@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwatch.llm.columns import original, set_aside
 from parcelwatch.llm.storage import stored
 from parcelwatch.llm.words import word_hashes
 
@@ -138,9 +139,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that overlap a benchmark item."""
     leaks = overlaps(docs, benchmark).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_leak_hash")).distinct()
-    hashed = docs.withColumn("_text_hash", F.coalesce(F.xxhash64("text"), F.lit(0)))
+    hashed = set_aside(docs, "doc_id", "text").withColumn("_text_hash", F.coalesce(F.xxhash64("text"), F.lit(0)))
     same = hashed["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.col("_text_hash") == F.col("_leak_hash"))
-    return hashed.join(leaks, same, "leftanti").select(*docs.columns)
+    return hashed.join(leaks, same, "leftanti").select(*original(docs, "doc_id", "text"))
 
 
 def benchmark_overlaps_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelwatch.llm.columns import original, set_aside
 from parcelwatch.llm.storage import stored
 
 #: Shorter matches are left alone.
@@ -92,12 +93,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, sure_word
 
     The first copy of every run stays. Null and empty texts stay as they are; a
     text that repeats as a whole becomes empty. Rows that agree in doc_id and
-    text are one document and get the same text. Other columns pass through.
+    text are one document and get the same text. Other columns pass through, but
+    for one named ``n_removed_lines``, which is replaced.
     """
+    docs = docs.drop("n_removed_lines")
     runs = repeated_runs(docs, min_words, sure_words)
     removed = runs.groupBy(*KEY).agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("_removed"))
     removed = removed.select(F.col("doc_id").alias("_doc_id"), F.col("_text_hash").alias("_hash"), "_removed")
-    joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(
+    joined = set_aside(docs, "doc_id", "text").withColumn("_text_hash", F.xxhash64("text")).join(
         removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_hash") == F.col("_hash")), "left"
     )
     joined = joined.withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split("text", "\n")))
@@ -105,7 +108,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, sure_word
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     return joined.withColumns(
         {"text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text), "n_removed_lines": F.coalesce(F.size("_removed"), F.lit(0))}
-    ).select(*docs.columns, "n_removed_lines")
+    ).select(*original(docs, "doc_id", "text"), "n_removed_lines")
 
 
 def deduplicated_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwatch.llm.columns import original, set_aside
 from parcelwatch.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -165,6 +166,12 @@ def rate_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judge(counted, select_cutoffs(counted, labels))
 
 
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``rate_documents`` keeps, with all their columns as they were."""
+    needed = ("doc_id", "text", "lang")
+    return rate_documents(set_aside(docs, *needed), labels).where("kept").select(*original(docs, *needed))
+
+
 def document_quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and the verdict for every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -68,17 +68,19 @@ def _size() -> Column:
     return (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
 
 
-def write_shards(docs: DataFrame, shard: Column, path: str) -> None:
-    """Write ``docs`` (doc_id, text and more) as a sharded table; ``shard`` says where each row goes."""
-    placed = docs.withColumns(
+def write_shards(docs: DataFrame, shard: Column, path: str) -> DataFrame:
+    """Write ``docs`` (doc_id and text) as a sharded table and return it; ``shard`` says where each row goes."""
+    placed = docs.select("doc_id", "text").withColumns(
         {
+            "size": _size(),
             "shard": shard.cast("int"),
             "bucket": F.pmod(F.shiftright(F.xxhash64("text"), 20), F.lit(BUCKETS)).cast("int"),
             "block": F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int"),
         }
     )
     placed = placed.repartition("shard", "bucket", F.pmod("block", F.lit(WRITERS)))
-    placed.withColumn("size", _size()).write.option("compression", "zstd").partitionBy("shard", "bucket").parquet(path)
+    placed.write.option("compression", "zstd").partitionBy("shard", "bucket").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def plan_moves(blocks: list[tuple[int, int, int, int]], flow: dict[tuple[int, int], int]) -> dict[tuple[int, int, int], int]:
@@ -101,14 +103,14 @@ def plan_moves(blocks: list[tuple[int, int, int, int]], flow: dict[tuple[int, in
     return moves
 
 
-def reshard(spark: SparkSession, path: str, target: str, shares: Sequence[float]) -> DataFrame:
-    """Even out the sharded table at ``path`` so that shard i holds ``shares[i]`` of the bytes, and return it.
+def reshard(old: DataFrame, target: str, shares: Sequence[float]) -> DataFrame:
+    """Even out a table of ``write_shards`` so that shard i holds ``shares[i]`` of the bytes, and return it.
 
     Buckets that lose a block are written anew under ``target``; the rest is read where
-    it is. ``path`` itself is left alone, so a failed run changes nothing. The plan is
+    it is. The table itself is left alone, so a failed run changes nothing. The plan is
     made from one number per block, ``BUCKETS * BLOCKS`` a shard at most.
     """
-    old = spark.read.parquet(path)
+    spark = old.sparkSession
     blocks = [tuple(x) for x in old.groupBy("shard", "bucket", "block").agg(F.sum("size")).collect()]
     total = sum(x[3] for x in blocks)
     ends = [round(total * sum(shares[: i + 1]) / sum(shares)) for i in range(len(shares))]
@@ -143,8 +145,8 @@ def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     and the checksum of an empty text. Repeated rows keep a slot each.
     """
     folder = f"{run_folder(docs.sparkSession)}/{uuid.uuid4().hex}"
-    write_shards(docs.select("doc_id", "text"), F.pmod(F.xxhash64("text"), F.lit(shards)), f"{folder}/old")
-    table = reshard(docs.sparkSession, f"{folder}/old", f"{folder}/new", [1] * shards)
+    old = write_shards(docs, F.pmod(F.xxhash64("text"), F.lit(shards)), f"{folder}/old")
+    table = reshard(old, f"{folder}/new", [1] * shards)
     slots = with_slots(table.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "shard", "bucket", "block"))
     return slots.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # Delivered date text: 'YYYY-MM-DDTHH:MM:SS', no zone, read as UTC wall-clock time.
-_TEXT_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
+_TEXT_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def col(c: Column | str) -> Column:

@@ -8,19 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def semi_join_any(df: DataFrame, key: str, *key_sets: DataFrame) -> DataFrame:
-    """Rows whose key is in any of the one-column key sets; never multiplies rows."""
-    keys = key_sets[0].select(key)
-    for other in key_sets[1:]:
-        keys = keys.unionByName(other.select(key))
-    return df.join(keys.distinct(), key, "left_semi")
-
-
-def anti_join(df: DataFrame, key: str, key_set: DataFrame) -> DataFrame:
-    """Rows whose key is not in the key set. Rows with a null key stay."""
-    return df.join(key_set.select(key).distinct(), key, "left_anti")
-
-
 def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                            right_cols: Sequence[str]) -> DataFrame:
     """Left join on a key that is often null on the left.

@@ -13,13 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelwatch.session import materialize
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Adds ``name``: 1..n in ``order``, which must be a total order over the rows."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # stored, as a second computation could split the rows elsewhere
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     within = Window.partitionBy("_part").orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(within))
     sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_size"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelwatch.operators.aggregates import latest_per_key
-from parcelwatch.session import work_dir
+from parcelwatch.session import materialize
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 16
@@ -76,7 +76,6 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     be the same in every version of a key.
     """
     spark = updates.sparkSession
-    work_dir(spark)
     incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(list(bucket_by or keys), buckets))
     schema = T.StructType([*updates.schema.fields, T.StructField(BUCKET, T.IntegerType())])
     current = _existing(spark, path, schema)
@@ -89,7 +88,7 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
             stored = current.where(F.col(BUCKET).isin(touched)).select(*writer_cols)
             merged = latest_per_key(stored.unionByName(incoming.select(*writer_cols)), keys, order)
             # Materialize before replacing the folders the merge reads from.
-            merged = merged.checkpoint(eager=True)
+            merged = materialize(merged)
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(path))
     return read_upserted(spark, path, updates.schema)

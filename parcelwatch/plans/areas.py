@@ -22,7 +22,7 @@ from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.enforcement import account_enforcement_history
 from parcelwatch.plans.landing import service_requests_current
 from parcelwatch.plans.outputs import run_key
-from parcelwatch.plans.report import ReportInputs, report_by_account, report_table_path, write_report_table
+from parcelwatch.plans.report import ReportInputs, report_by_account
 from parcelwatch.session import materialize, output_path
 from parcelwatch.sources.tables import CityTables
 
@@ -267,7 +267,7 @@ class AreaInputs:
         inputs = ReportInputs(self.tables, cfg)
         self.cohort = inputs.cohort
         self.cohort_complaints = inputs.cohort_complaints
-        self.report = write_report_table(inputs.report(), report_table_path(spark, tables_dir, cfg))
+        self.report = materialize(inputs.report())
         self.accounts = materialize(report_by_account(self.report, self.cohort, cfg))
         self.assigned = materialize(assign_tract(self.report, self.tables.census_tracts))
         self.placed = place_accounts(self.assigned)

@@ -14,7 +14,7 @@ def run_key(tables_dir: str, cfg: ReportConfig | None = None) -> str:
     Results from different inputs never land in the same table, so an upsert
     or snapshot built from one folder is never merged with another's.
     """
-    text = os.path.abspath(tables_dir)
+    text = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
     if cfg is not None:
         text += "|" + repr(cfg)
     return hashlib.sha1(text.encode()).hexdigest()[:16]

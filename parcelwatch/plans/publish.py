@@ -8,6 +8,7 @@ underscore names.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from pyspark.sql.window import Window
 from parcelwatch.config import DEFAULT, ReportConfig, column_label
 from parcelwatch.functions.geo import to_web_mercator, with_crs
 from parcelwatch.plans.outputs import run_key
-from parcelwatch.plans.report import materialized_report, report_by_account, report_columns
+from parcelwatch.plans.report import materialized_report
 from parcelwatch.session import output_path
 from parcelwatch.sinks.files import read_csv_text, write_csv, write_geojson
+from parcelwatch.sinks.pointer import switch_to
 from parcelwatch.sources.geojson import read_geojson
 
 WEB_MERCATOR = 3857
@@ -109,12 +111,12 @@ def snapshot_history(snapshots: DataFrame, measures=CHANGE_MEASURES) -> DataFram
 # Runnable jobs over a folder of city tables.
 
 def property_report_csv_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    path = output_path(spark, "property_report_csv", run_key(tables_dir, cfg))
+    path = output_path(spark, "property_report_csv", run_key(tables_dir, cfg), uuid.uuid4().hex)
     return publish_csv(materialized_report(spark, tables_dir, cfg), path, cfg)
 
 
 def property_report_geojson_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    path = output_path(spark, "property_report_geojson", run_key(tables_dir, cfg))
+    path = output_path(spark, "property_report_geojson", run_key(tables_dir, cfg), uuid.uuid4().hex)
     return publish_geojson(materialized_report(spark, tables_dir, cfg), path, cfg)
 
 
@@ -151,20 +153,19 @@ def report_snapshot_history_query(spark: SparkSession, tables_dir: str, cfg: Rep
 def weekly_refresh(spark: SparkSession, tables_dir: str, out_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The scheduled run: the report computed once, then CSV, GeoJSON and the dated snapshot.
 
-    Outputs for a run date live in folders named by that date, so a rerun
-    replaces only that date's files and snapshot partition, and outputs of
-    earlier dates stay readable whatever happens to this run.
+    Each run writes its files into a folder of its own. Once all are complete,
+    the pointer in ``out_dir`` names that folder (``sinks.pointer.current`` reads it),
+    so a run that fails leaves the published files as they were. A rerun for the same date
+    replaces that date's snapshot partition.
     """
-    day = cfg.as_of.isoformat()
+    run = f"{out_dir}/runs/{cfg.as_of.isoformat()}-{uuid.uuid4().hex}"
     report = materialized_report(spark, tables_dir, cfg)
-    publish_csv(report, f"{out_dir}/csv/as_of={day}", cfg)
-    publish_geojson(report, f"{out_dir}/geojson/as_of={day}", cfg)
+    publish_csv(report, f"{run}/csv", cfg)
+    publish_geojson(report, f"{run}/geojson", cfg)
     store_snapshot(report, f"{out_dir}/snapshots", cfg.as_of)
+    switch_to(spark, out_dir, run)
     return report
 
 
 def weekly_refresh_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return weekly_refresh(spark, tables_dir, output_path(spark, "weekly_refresh", run_key(tables_dir)), cfg)
-
-
-__all__ = ["report_by_account", "report_columns"]

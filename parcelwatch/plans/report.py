@@ -17,8 +17,7 @@ from parcelwatch.operators.aggregates import fill_zero
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.complaints import SUMMARY_COLUMNS, ComplaintInputs, complaint_summary, unlicensed_properties
 from parcelwatch.plans.enforcement import investigation_summary, priority_names, violation_summary
-from parcelwatch.plans.outputs import run_key
-from parcelwatch.session import output_path
+from parcelwatch.session import materialize
 from parcelwatch.sources.tables import CityTables
 
 MEAN_COLUMNS = ("mean_time_to_investigation", "time_to_resolution")
@@ -95,19 +94,9 @@ def build_report(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAU
     return ReportInputs(CityTables(spark, tables_dir), cfg).report()
 
 
-def write_report_table(report: DataFrame, path: str) -> DataFrame:
-    """Writes the report as a Parquet table (replacing an earlier one) and reads it back."""
-    report.write.mode("overwrite").parquet(path)
-    return report.sparkSession.read.parquet(path)
-
-
-def report_table_path(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> str:
-    return output_path(spark, "property_report", run_key(tables_dir, cfg))
-
-
 def materialized_report(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The report written as a table; later stages read the table, not the plan behind it."""
-    return write_report_table(build_report(spark, tables_dir, cfg), report_table_path(spark, tables_dir, cfg))
+    """The report written as a table of its own; later stages read the table, not the plan behind it."""
+    return materialize(build_report(spark, tables_dir, cfg))
 
 
 # Runnable jobs over a folder of city tables.

@@ -17,48 +17,59 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "parcelwatch.output.dir"
 
 
-def _checkpoint_conf(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    getter = getattr(spark.sparkContext, "getCheckpointDir", None)
-    return getter() if getter else None
+#: The checkpoint folder and the folder for passing data, of each application.
+_ROOTS: dict[str, str] = {}
+_STAGING: dict[str, str] = {}
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session, the same for the whole application.
 
-    It is read from the session. Only a local session without one (a test or
+    It is read from ``spark.checkpoint.dir``, or else is the one that
+    ``setCheckpointDir`` was given. Only a local session without either (a test or
     a laptop run) gets a fresh private folder; a cluster session without one
     is an error, because a machine-local folder would not survive a lost
     executor.
     """
-    value = _checkpoint_conf(spark)
-    if value:
-        spark.sparkContext.setCheckpointDir(value)
-        return value
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-    value = tempfile.mkdtemp(prefix="parcelwatch-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    context = spark.sparkContext
+    if context.applicationId not in _ROOTS:
+        value = context.getConf().get("spark.checkpoint.dir")
+        if not value and context.getCheckpointDir():
+            # Spark adds a folder of its own to the one it was given
+            value = context.getCheckpointDir().rstrip("/").rpartition("/")[0]
+        if not value:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
+            value = tempfile.mkdtemp(prefix="parcelwatch-checkpoints-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(value)
+        _ROOTS[context.applicationId] = value.rstrip("/")
+    return _ROOTS[context.applicationId]
 
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables and files that jobs publish."""
     value = spark.conf.get(OUTPUT_CONF, None)
-    return value if value else os.path.join(work_dir(spark), "parcelwatch-output")
+    return value.rstrip("/") if value else f"{work_dir(spark)}/parcelwatch-output"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    return os.path.join(output_root(spark), *parts)
+    return "/".join([output_root(spark), *parts])
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint folder for one run's staging data."""
-    return os.path.join(work_dir(spark), "parcelwatch-staging", f"{name}-{uuid.uuid4().hex}")
+    """A new, unused folder under the checkpoint folder for data that this application passes on.
+
+    Spark removes all of them when the application ends.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _STAGING:
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/parcelwatch-staging/{uuid.uuid4().hex}")
+        files = path.getFileSystem(context._jsc.hadoopConfiguration())
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _STAGING[context.applicationId] = path.toString()
+    return f"{_STAGING[context.applicationId]}/{name}-{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[tuple[str, str]] = set()
@@ -69,7 +80,7 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
 
     Python data sources and their transports are unpickled on executors by
     module name. Where the package is not installed on the cluster, it is
-    zipped into the shared checkpoint folder and added with ``addPyFile``.
+    zipped on the driver and sent to them with ``addPyFile``.
     """
     import shutil
 
@@ -77,8 +88,7 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
     key = (app, os.path.abspath(package_dir))
     if key in _SHIPPED:
         return
-    staging = fresh_path(spark, "pyfiles")
-    os.makedirs(staging, exist_ok=True)
+    staging = tempfile.mkdtemp(prefix="parcelwatch-pyfiles-")
     parent, name = os.path.split(os.path.abspath(package_dir))
     archive = shutil.make_archive(os.path.join(staging, name), "zip", root_dir=parent, base_dir=name)
     spark.sparkContext.addPyFile(archive)
@@ -92,5 +102,6 @@ def materialize(df):
     complaint extract, the cohort): they are computed once instead of once
     per branch, and a lost executor re-reads them instead of recomputing.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,7 +24,7 @@ def write_csv(df: DataFrame, path: str, labels: Mapping[str, str] | None = None,
     """Overwrites ``path`` with header CSV files; the point column becomes WKT text.
 
     Nulls are empty fields; text holding a comma, quote or line break is
-    quoted, with quotes doubled.
+    quoted, with quotes doubled. Leading and trailing blanks stay.
     """
     labels = labels or {}
     cols = []
@@ -33,6 +33,7 @@ def write_csv(df: DataFrame, path: str, labels: Mapping[str, str] | None = None,
         cols.append(c.alias(labels.get(name, name)))
     (df.select(*cols).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("quote", '"').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

@@ -59,7 +59,7 @@ def sql_literal(value) -> str:
     if isinstance(value, (int, float)):
         return repr(value)
     if isinstance(value, dt.datetime):
-        return "TIMESTAMP '" + value.strftime("%Y-%m-%d %H:%M:%S") + "'"
+        return "TIMESTAMP '" + value.isoformat(sep=" ") + "'"
     if isinstance(value, dt.date):
         return "DATE '" + value.isoformat() + "'"
     return "'" + str(value).replace("'", "''") + "'"
@@ -185,7 +185,8 @@ class CitySqlReader(DataSourceReader):
             rows = transport(self.url, sql)["rows"]
             for r in rows:
                 yield tuple(_parse_value(r.get(f.name), f.dataType) for f in fields)
-            if len(rows) < self.page_size:
+            # a service may answer with fewer rows than asked for, so only an empty page ends the range
+            if not rows:
                 return
             last = int(rows[-1][self.id_col])
 

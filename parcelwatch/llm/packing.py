@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,8 +30,12 @@ from parcelwatch.llm.storage import stored
 CAPACITY = 1024
 #: The id after each document.
 END = 0
-#: Words whose ids a worker remembers at a time, some 100 MB.
-REMEMBERED = 500_000
+#: Characters in the words whose ids a worker remembers at a time; with the ids some 100 MB.
+REMEMBERED = 5_000_000
+# what \s means to Python but not to tokenizers, \x1c to \x1f, belongs to words
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+#: A word with the space before it, or white space that belongs to no word.
+_PIECE = re.compile(rf" ?{_OTHER}+|{_SPACE}+(?!{_OTHER})|{_SPACE}+")
 
 
 class Encoder:
@@ -49,28 +54,38 @@ class Encoder:
         split = settings["pre_tokenizer"] or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not settings["normalizer"]
         self.special = [x["content"] for x in settings["added_tokens"]]
+        self.line_end = self._ids("\n")[0] if self.by_word else None
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _splits(self, text: str) -> bool:
-        """Whether single spaces are the only ones; longer runs of white space can be one token."""
-        return self.by_word and "  " not in text and text[-1:] != " " and not any(x in text for x in self.special)
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of ``pieces``. The words among them are encoded as one text with a line each."""
+        spaces = set(filter(str.isspace, pieces))
+        self.known.update((x, self._ids(x).tobytes()) for x in spaces)
+        words = list(pieces - spaces)
+        ids = self._ids("".join(x + "\n" for x in words))
+        ends = (4 * np.flatnonzero(ids == self.line_end)).tolist()
+        data = ids.tobytes()
+        self.known.update((x, data[start:end]) for x, start, end in zip(words, [0, *(x + 4 for x in ends)], ends, strict=False))
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         for text in texts:
-            if not self._splits(text):
-                yield self._ids([text])[0]
+            if not self.by_word or any(x in text for x in self.special):
+                yield self._ids(text).tobytes()
                 continue
-            first, *rest = text.split(" ")
-            fresh = list(set(rest).difference(self.known))
-            if len(self.known) + len(fresh) > REMEMBERED:
+            pieces = _PIECE.findall(text)
+            fresh = set(pieces).difference(self.known)
+            self.size += sum(map(len, fresh))
+            if self.size > REMEMBERED:
                 self.known.clear()
-                fresh = list(set(rest))
+                fresh = set(pieces)
+                self.size = sum(map(len, fresh))
             if fresh:
-                self.known.update(zip(fresh, self._ids([" " + x for x in fresh])))
-            yield self._ids([first])[0] + b"".join(map(self.known.__getitem__, rest))
+                self._learn(fresh)
+            yield b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)

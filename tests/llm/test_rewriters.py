@@ -26,7 +26,7 @@ def tokenizer_file() -> str:
 def test_packed_pieces_restore_every_document_without_padding(spark, capacity):
     from tokenizers import Tokenizer
 
-    texts = [None, "", " ", "a  b", "x \n  y ", "tab\t end\n ", "<|endoftext|> in a text", "ünï " * 700, *(f"word{i} it's " * i for i in range(60))]
+    texts = [None, "", " ", "a  b", "x \n  y ", "tab\t end\n ", "<|endoftext|> in a text", "".join(f"a{x}b {x}{x} c{x} " for x in map(chr, range(0x3100)) if x.isspace()), "ünï " * 700, *(f"word{i} it's " * i for i in range(60))]
     pieces, sequences = defaultdict(list), defaultdict(list)
     for x in packing.pack(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS), tokenizer_file(), capacity).collect():
         pieces[x["doc_id"]].append(x)

@@ -7,7 +7,6 @@ only the fixed-size result is handled on the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -78,50 +77,20 @@ def least_squares(df: DataFrame, target: str, features: Sequence[str], min_rows:
 # Two-sided 95% standard normal quantile.
 Z_95 = 1.959963984540054
 
-# Counts below this get exact limits; from it on Byar's approximation is within 0.5% of them.
-EXACT_BELOW = 20
-
-
-def _poisson_cdf(k: int, mu: float) -> float:
-    term = total = math.exp(-mu)
-    for i in range(1, k + 1):
-        term *= mu / i
-        total += term
-    return total
-
-
-def _bisect(f, lo: float, hi: float) -> float:
-    for _ in range(200):
-        mid = (lo + hi) / 2
-        lo, hi = (lo, mid) if f(mid) > 0 else (mid, hi)
-    return (lo + hi) / 2
-
-
-def exact_poisson_limits(k: int, z: float = Z_95) -> tuple[float, float]:
-    """Exact (Garwood) limits of a Poisson mean for one count, solved by bisection on the CDF."""
-    tail = (1.0 - math.erf(z / math.sqrt(2.0))) / 2.0
-    lower = 0.0 if k == 0 else _bisect(lambda mu: (1.0 - _poisson_cdf(k - 1, mu)) - tail, 0.0, k + 50.0)
-    upper = _bisect(lambda mu: tail - _poisson_cdf(k, mu), 0.0, k + 100.0)
-    return lower, upper
-
 
 def poisson_count_interval(count: Column | str, z: float = Z_95) -> tuple[Column, Column]:
     """Lower and upper confidence limits of a Poisson mean, given an observed count.
 
-    Counts below ``EXACT_BELOW`` take exact limits (a small table of
-    constants); larger counts take Byar's closed-form approximation, so the
-    whole interval stays a column expression.
+    Byar's closed-form approximation, for every count: within 1% of the exact
+    limits but for the lower limit of counts under 10, which is somewhat lower.
     """
     k = (F.col(count) if isinstance(count, str) else count).cast("double")
-    table = [exact_poisson_limits(i, z) for i in range(EXACT_BELOW)]
-    index = (k + F.lit(1.0)).cast("int")
-    small = k < F.lit(float(EXACT_BELOW))
-    k1 = k + F.lit(1.0)
-    byar_lower = k * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * k) - F.lit(z) / (F.lit(3.0) * F.sqrt(k)), 3)
-    byar_upper = k1 * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * k1) + F.lit(z) / (F.lit(3.0) * F.sqrt(k1)), 3)
-    lower = F.when(small, F.element_at(F.array(*[F.lit(lo) for lo, _ in table]), index)).otherwise(byar_lower)
-    upper = F.when(small, F.element_at(F.array(*[F.lit(hi) for _, hi in table]), index)).otherwise(byar_upper)
-    return (F.when(k >= 0, lower), F.when(k >= 0, upper))
+
+    def limit(n: Column, side: int) -> Column:
+        return n * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * n) + F.lit(side * z) / (F.lit(3.0) * F.sqrt(n)), 3)
+
+    lower = F.when(k > 0, limit(k, -1)).when(k == 0, F.lit(0.0))
+    return lower, F.when(k >= 0, limit(k + F.lit(1.0), 1))
 
 
 def rate_with_interval(count: str, exposure: str, name: str, z: float = Z_95) -> list[Column]:

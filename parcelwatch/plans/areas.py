@@ -7,6 +7,8 @@ an account's measures repeat on each of its report rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,19 +77,24 @@ def tract_rollup(placed: DataFrame, accounts: DataFrame, tracts: DataFrame) -> D
     return tracts.select("geoid").join(agg, "geoid", "left").withColumns(zero).select("geoid", *ROLLUP_MEASURES)
 
 
-ENFORCEMENT_RATE_MEASURES = (("number_complaints", "complaints"), ("overall_num_investigations", "investigations"),
+ENFORCEMENT_RATE_MEASURES = (("complaint_rows", "complaints"), ("overall_num_investigations", "investigations"),
                               ("total_violations", "violations"))
 
 
-def tract_enforcement_rates(placed: DataFrame, accounts: DataFrame, tracts: DataFrame) -> DataFrame:
+def tract_enforcement_rates(placed: DataFrame, accounts: DataFrame, cohort_complaints: DataFrame,
+                            tracts: DataFrame) -> DataFrame:
     """Per tract (all tracts): enforcement counts per licensed property, with 95% Poisson limits.
 
     Only licensed accounts count, in the numerators and the denominator, so
     tracts compare like with like. Each rate is the tract's total over its
     licensed properties; its limits treat the total as a Poisson count.
     Rates and limits are null where a tract has no licensed property.
+    Complaints are counted by their rows: the report's own measure repeats one
+    for each delivered version of its service request.
     """
-    rows = placed.join(accounts.where(F.col("kind") == "licensed"), "opa_account_num")
+    complaints = cohort_complaints.groupBy("opa_account_num").agg(F.count(F.lit(1)).alias("complaint_rows"))
+    rows = placed.join(accounts.where(F.col("kind") == "licensed"), "opa_account_num").join(
+        complaints, "opa_account_num", "left")
     agg = rows.groupBy("geoid").agg(
         F.count(F.lit(1)).alias("licensed_properties"),
         *[F.sum(source).alias(name) for source, name in ENFORCEMENT_RATE_MEASURES])
@@ -100,22 +107,32 @@ def tract_enforcement_rates(placed: DataFrame, accounts: DataFrame, tracts: Data
     return counts.select("geoid", "licensed_properties", *rates)
 
 
-def tract_enforcement_trend(placed: DataFrame, accounts: DataFrame, history: DataFrame) -> DataFrame:
+def tract_enforcement_trend(placed: DataFrame, accounts: DataFrame, history: DataFrame,
+                            cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Per tract and calendar year: licensed properties' yearly counts per licensed property, with Poisson limits.
 
     ``history`` holds one row per account and year (complaint rows,
     investigations and violations, as in the account history). Only
     licensed accounts count, in the numerators and the denominator, which
-    is the tract's licensed properties in the report. A (tract, year) with
-    no activity at any licensed property has no row.
+    is the tract's licensed properties in the report. Tracts with such
+    properties have a row for every year from the first that any measure is
+    read for to that of the day before the run date, with 0 where nothing happened. A measure
+    is null in years that end before its rows begin; the first year
+    it has, and the last, hold only the part that was read.
     """
     licensed = placed.join(accounts.where(F.col("kind") == "licensed").select("opa_account_num"), "opa_account_num")
     exposure = licensed.groupBy("geoid").agg(F.count(F.lit(1)).alias("licensed_properties"))
-    names = [name for _, name in ENFORCEMENT_RATE_MEASURES]
-    yearly = history.join(licensed, "opa_account_num").groupBy("geoid", "year").agg(
-        *[F.sum(n).cast("bigint").alias(n) for n in names])
+    recent, since = cfg.lookback_start.year, cfg.since_midnight.year
+    first_years = {"complaints": recent, "investigations": recent, "violations": since}
+    years = F.sequence(F.lit(min(recent, since)), F.lit((cfg.as_of_midnight - dt.timedelta(days=1)).year))
+    quiet = exposure.select("geoid", F.explode(years).alias("year"),
+                            *[F.lit(0).cast("bigint").alias(n) for n in first_years])
+    active = history.join(licensed, "opa_account_num").select("geoid", "year", *first_years)
+    yearly = active.unionByName(quiet).groupBy("geoid", "year").agg(
+        *[F.when(F.col("year").isNull() | (F.col("year") >= first), F.sum(n)).cast("bigint").alias(n)
+          for n, first in first_years.items()])
     rates = []
-    for name in names:
+    for name in first_years:
         rates += [F.col(name), *rate_with_interval(name, "licensed_properties", f"{name}_per_property")]
     return yearly.join(exposure, "geoid").select("geoid", "year", "licensed_properties", *rates)
 
@@ -301,14 +318,14 @@ def tract_demographics_query(spark: SparkSession, tables_dir: str, cfg: ReportCo
 
 def tract_enforcement_rates_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     a = AreaInputs(spark, tables_dir, cfg)
-    return tract_enforcement_rates(a.placed, a.accounts, a.tables.census_tracts)
+    return tract_enforcement_rates(a.placed, a.accounts, a.cohort_complaints, a.tables.census_tracts)
 
 
 def tract_enforcement_trend_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     a = AreaInputs(spark, tables_dir, cfg)
     history = account_enforcement_history(a.cohort_complaints, a.tables.case_investigations, a.tables.violations,
                                           a.cohort, cfg)
-    return tract_enforcement_trend(a.placed, a.accounts, history)
+    return tract_enforcement_trend(a.placed, a.accounts, history, cfg)
 
 
 def area_response_times_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from parcelwatch.config import DEFAULT
 from parcelwatch.operators.stats import poisson_count_interval
 from parcelwatch.plans.areas import tract_enforcement_rates
 from parcelwatch.plans.owners import owner_portfolio_enforcement
@@ -53,12 +55,7 @@ def byar(k: int) -> tuple[float, float]:
     return lower, k1 * (1 - 1 / (9 * k1) + Z / (3 * math.sqrt(k1))) ** 3
 
 
-def limits(k: int) -> tuple[float, float]:
-    """Exact limits for small counts, Byar's approximation for counts of 20 and more."""
-    return exact_limits(k) if k < 20 else byar(k)
-
-
-def test_poisson_interval_is_exact_for_small_counts_and_close_beyond(spark):
+def test_poisson_interval_is_close_to_the_exact_one(spark):
     counts = [0, 1, 2, 3, 5, 10, 19, 20, 21, 40, 200, 5000, None]
     df = spark.createDataFrame([(k,) for k in counts], "k bigint")
     low, high = poisson_count_interval("k")
@@ -68,10 +65,10 @@ def test_poisson_interval_is_exact_for_small_counts_and_close_beyond(spark):
             assert row.lo is None and row.hi is None
             continue
         exact_lo, exact_hi = exact_limits(row.k)
-        assert row.hi == pytest.approx(limits(row.k)[1], rel=1e-9)
-        assert row.lo == pytest.approx(limits(row.k)[0], rel=1e-9, abs=1e-12)
-        assert row.hi == pytest.approx(exact_hi, rel=0.005)
-        assert row.lo == pytest.approx(exact_lo, rel=0.005, abs=1e-12)
+        assert row.hi == pytest.approx(byar(row.k)[1], rel=1e-9)
+        assert row.lo == pytest.approx(byar(row.k)[0], rel=1e-9, abs=1e-12)
+        assert row.hi == pytest.approx(exact_hi, rel=0.01)
+        assert row.lo == pytest.approx(exact_lo, rel=0.01, abs=0.02)
         assert row.lo <= row.k < row.hi
 
 
@@ -84,19 +81,20 @@ def test_tract_enforcement_rates_count_licensed_accounts_only(spark):
     placed = spark.createDataFrame([("a", "t1"), ("b", "t1"), ("c", "t1"), ("d", "t2"), ("e", "t3")],
                                    "opa_account_num string, geoid string")
     accounts = spark.createDataFrame([
-        ("a", "licensed", 3, 1, 0),
+        ("a", "licensed", 6, 1, 0),      # each of its three complaints has two versions of a request
         ("b", "licensed", 0, None, 2),   # null investigations add nothing
         ("c", "flagged", 9, 9, 9),       # flagged accounts are not licensed properties
         ("d", "flagged", 4, 4, 4),       # t2 has no licensed property
         ("z", "licensed", 7, 7, 7),      # never placed in a tract
     ], ACCOUNT_SCHEMA)
-    got = {r.geoid: r for r in tract_enforcement_rates(placed, accounts, tracts).collect()}
+    complaints = spark.createDataFrame([("a",)] * 3 + [("c",), ("z",)], "opa_account_num string")
+    got = {r.geoid: r for r in tract_enforcement_rates(placed, accounts, complaints, tracts).collect()}
     assert set(got) == {"t1", "t2", "t3"}
     t1 = got["t1"]
     assert (t1.licensed_properties, t1.complaints, t1.investigations, t1.violations) == (2, 3, 1, 2)
     assert t1.complaints_per_property == pytest.approx(1.5)
     assert t1.investigations_per_property == pytest.approx(0.5)
-    lo, hi = exact_limits(3)
+    lo, hi = byar(3)
     assert t1.complaints_per_property_low == pytest.approx(lo / 2)
     assert t1.complaints_per_property_high == pytest.approx(hi / 2)
     for geoid in ("t2", "t3"):
@@ -158,22 +156,23 @@ def test_tract_rates_over_the_tables_match_a_brute_force_pass(spark, sf0001):
 
     a = AreaInputs(spark, sf0001)
     placed = {r.opa_account_num: r.geoid for r in a.placed.collect()}
+    complaints = Counter(r.opa_account_num for r in a.cohort_complaints.select("opa_account_num").collect())
     totals: dict[str, list[int]] = {}
     for r in a.accounts.where(F.col("kind") == "licensed").collect():
         if r.opa_account_num in placed:
             t = totals.setdefault(placed[r.opa_account_num], [0, 0, 0, 0])
             t[0] += 1
-            t[1] += r.number_complaints or 0
+            t[1] += complaints[r.opa_account_num]
             t[2] += r.overall_num_investigations or 0
             t[3] += r.total_violations or 0
-    got = tract_enforcement_rates(a.placed, a.accounts, a.tables.census_tracts).collect()
+    got = tract_enforcement_rates(a.placed, a.accounts, a.cohort_complaints, a.tables.census_tracts).collect()
     assert len(got) == a.tables.census_tracts.count()
     for r in got:
         n, c, i, v = totals.get(r.geoid, [0, 0, 0, 0])
         assert (r.licensed_properties, r.complaints, r.investigations, r.violations) == (n, c, i, v)
         if n:
             assert r.violations_per_property == pytest.approx(v / n)
-            assert r.violations_per_property_high == pytest.approx(limits(v)[1] / n)
+            assert r.violations_per_property_high == pytest.approx(byar(v)[1] / n)
 
 
 def test_owner_portfolio_over_the_tables_matches_a_brute_force_pass(spark, sf0001):
@@ -240,11 +239,17 @@ def test_tract_enforcement_trend_sums_licensed_accounts_per_year(spark):
         ("d", None, 1, 0, 0),   # a complaint with no date still counts, under a null year
     ], "opa_account_num string, year int, complaints bigint, investigations bigint, violations bigint")
     got = {(r.geoid, r.year): r for r in tract_enforcement_trend(placed, accounts, history).collect()}
-    assert set(got) == {("t1", 2023), ("t1", 2024), ("t2", None)}
+    years = range(2018, 2025)   # the run date is the first day of 2025
+    assert set(got) == {(t, y) for t in ("t1", "t2") for y in years} | {("t2", None)}
+    early = got[("t1", DEFAULT.lookback_start.year - 1)]   # only violations are read that far back
+    assert (early.complaints, early.investigations, early.violations) == (None, None, 0)
+    assert early.complaints_per_property_high is None and early.violations_per_property_high > 0
+    quiet = got[("t2", 2023)]
+    assert (quiet.complaints, quiet.investigations, quiet.violations) == (0, 0, 0)
     r = got[("t1", 2023)]
     assert (r.licensed_properties, r.complaints, r.investigations, r.violations) == (2, 3, 1, 3)
     assert r.complaints_per_property == pytest.approx(1.5)
-    assert r.violations_per_property_high == pytest.approx(exact_limits(3)[1] / 2)
+    assert r.violations_per_property_high == pytest.approx(byar(3)[1] / 2)
     assert got[("t1", 2024)].violations_per_property == pytest.approx(0.5)
     assert got[("t2", None)].licensed_properties == 1
 
@@ -269,10 +274,14 @@ def test_tract_trend_over_the_tables_matches_a_brute_force_pass(spark, sf0001):
             e[1] += r.investigations
             e[2] += r.violations
     got = tract_enforcement_trend(a.placed, a.accounts, history).collect()
-    assert {(r.geoid, r.year): [r.complaints, r.investigations, r.violations] for r in got} == expected
-    assert len(got) > 0
+    found = {(r.geoid, r.year): [r.complaints or 0, r.investigations or 0, r.violations] for r in got}
+    assert {k: v for k, v in found.items() if any(v)} == expected
+    assert {r.geoid for r in got} == set(exposure)
     for r in got:
         n = exposure[r.geoid]
         assert r.licensed_properties == n
+        if r.year is not None and r.year < DEFAULT.lookback_start.year:
+            assert r.complaints is None and r.investigations_per_property_low is None
+            continue
         assert r.complaints_per_property == pytest.approx(r.complaints / n)
-        assert r.investigations_per_property_low == pytest.approx(limits(r.investigations)[0] / n, abs=1e-12)
+        assert r.investigations_per_property_low == pytest.approx(byar(r.investigations)[0] / n, abs=1e-12)

@@ -28,7 +28,8 @@ BUCKET = "_bucket"
 DEFAULT_BUCKETS = 16
 
 
-def _existing(spark, path: str, schema: T.StructType) -> DataFrame | None:
+def existing_table(spark, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything is written there."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -78,7 +79,7 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     spark = updates.sparkSession
     incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(list(bucket_by or keys), buckets))
     schema = T.StructType([*updates.schema.fields, T.StructField(BUCKET, T.IntegerType())])
-    current = _existing(spark, path, schema)
+    current = existing_table(spark, path, schema)
     writer_cols = [*updates.columns, BUCKET]
     if current is None:
         incoming.select(*writer_cols).write.mode("overwrite").partitionBy(BUCKET).parquet(path)

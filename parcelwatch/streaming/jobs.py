@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from parcelwatch.config import DEFAULT, ReportConfig
 from parcelwatch.functions.columns import week_monday
-from parcelwatch.operators.upsert import DEFAULT_BUCKETS, read_buckets, upsert_latest
+from parcelwatch.operators.upsert import existing_table, read_buckets, upsert_latest
 from parcelwatch.plans import complaints as cmp
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.landing import CURRENT_REQUEST_COLUMNS, REQUEST_ORDER
@@ -71,8 +71,9 @@ def indicator_alerts(spark: SparkSession, licenses: DataFrame, arrivals: str, wo
 
     The per-account state lives in the stream's state store; each batch's
     changed accounts are upserted into the alert table, and accounts seen for
-    the first time are appended to the alert log under the batch id. Only the
-    alert table's buckets of the batch's accounts are read to tell them apart.
+    the first time are appended to the alert log under the batch id. What
+    earlier batches logged tells them apart, so a batch replayed after a stop
+    logs the same alerts again in place of its own, however far it had come.
     """
     table, log = os.path.join(work, "table"), os.path.join(work, "alerts")
     licensed = cmp.licensed_accounts(lic.license_extract(licenses, cfg))
@@ -87,9 +88,12 @@ def indicator_alerts(spark: SparkSession, licenses: DataFrame, arrivals: str, wo
     upsert = upsert_batches(table, ["opa_account_num"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        key_schema = T.StructType([batch.schema["opa_account_num"]])
-        known = read_buckets(batch.sparkSession, table, key_schema, batch, ["opa_account_num"], DEFAULT_BUCKETS)
-        fresh = batch.join(known, "opa_account_num", "left_anti").checkpoint(eager=True)
+        logged = T.StructType([batch.schema["opa_account_num"], T.StructField("alert_batch", T.LongType())])
+        earlier = existing_table(batch.sparkSession, log, logged)
+        fresh = batch
+        if earlier is not None:
+            known = earlier.where(F.col("alert_batch") < batch_id).select("opa_account_num")
+            fresh = batch.join(known, "opa_account_num", "left_anti").checkpoint(eager=True)
         (fresh.withColumn("alert_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("alert_batch").parquet(log))
         upsert(batch, batch_id)

@@ -7,6 +7,8 @@ order), and one complaint file delivered twice. Every row is delivered.
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from parcelwatch.plans.complaints import complaint_311_share_query
@@ -45,6 +47,28 @@ def test_share_stream_equals_the_batch_share_whatever_arrives_first(spark, sf000
     assert spark_rows(again) == expected
 
 
+def test_alerts_survive_a_stop_within_a_batch(spark, sf0001, tmp_path, monkeypatch):
+    complaints, licenses = (read_table(spark, sf0001, t) for t in ("complaints", "business_licenses"))
+    _deliver(_ranges(complaints, 2), str(tmp_path / "complaints"))
+    work = str(tmp_path / "work")
+    upsert_batches = jobs.upsert_batches
+
+    def stops_halfway(*args):
+        def write(batch, batch_id):
+            upsert_batches(*args)(batch.where(F.xxhash64("opa_account_num") % 2 == 0), batch_id)
+            raise RuntimeError("stopped")
+        return write
+
+    monkeypatch.setattr(jobs, "upsert_batches", stops_halfway)
+    with pytest.raises(StreamingQueryException):
+        jobs.indicator_alerts(spark, licenses, str(tmp_path / "complaints"), work)
+    monkeypatch.undo()
+    alerts = jobs.indicator_alerts(spark, licenses, str(tmp_path / "complaints"), work)
+    accounts = sorted(r[0] for r in alerts.select("opa_account_num").collect())
+    logged = spark.read.parquet(f"{work}/alerts").select("opa_account_num").collect()
+    assert sorted(r[0] for r in logged) == accounts and len(accounts) > 1
+
+
 def test_stateful_streams_default_to_disk_state_but_keep_a_chosen_store(spark):
     saved = {k: spark.conf.get(k, None) for k in (STATE_PROVIDER, CHANGELOG)}
     hdfs = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"

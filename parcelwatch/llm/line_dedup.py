@@ -36,10 +36,10 @@ def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS, sure_words: int =
     ``gram`` (hash), ``before`` and ``after`` (hash and number of the lines within
     ``sure_words`` words on either side).
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("_text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select(
-        *KEY, "line", F.xxhash64("content").alias("hash"), F.regexp_count("content", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words")
-    ).where("words > 0")
+    hashed = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words")))
+    # a document that stands in several rows is read once, or each of its lines would count as often
+    once = docs.where("text is not null").groupBy("doc_id", F.xxhash64("text").alias("_text_hash")).agg(F.first(hashed).alias("lines"))
+    lines = once.select(*KEY, F.posexplode("lines").alias("line", "content")).select(*KEY, "line", "content.*").where("words > 0")
 
     by_line = Window.partitionBy(*KEY).orderBy("line")
     by_word = Window.partitionBy(*KEY).orderBy("start")

@@ -75,6 +75,14 @@ def test_repeated_runs_go_and_first_copies_stay(spark):
     assert texts == {(1, rows[0][1]), (2, "others"), (3, lines), (4, "intro\n\nend"), (5, None), (6, ""), (7, ""), (8, "short\nshort"), (None, "x")}
 
 
+def test_documents_in_several_rows_share_passages_with_others(spark):
+    r = Random(7)
+    first, second = ("\n".join(words(r, 12) for _ in range(5)) for _ in range(2))
+    twice = (2, f"{second}\nbetween\n{first}")
+    cut = line_dedup.remove_repeated_lines(table(spark, [(1, first), twice, twice, (3, f"intro\n{second}")]))
+    assert sorted((x["doc_id"], x["text"]) for x in cut.collect()) == [(1, first), (2, f"{second}\nbetween"), (2, f"{second}\nbetween"), (3, "intro")]
+
+
 def test_every_removed_line_stands_earlier_and_every_long_repeat_is_found(spark):
     r = Random(4)
     pool = [words(r, r.choice((3, 15, 30, 60))) for _ in range(12)]

@@ -9,6 +9,10 @@ Every fingerprint is compared with its first place in the corpus only, so the
 work stays linear however often a passage repeats, and the match is extended
 line by line both ways, as far as the next fingerprint of a shared run can be.
 
+The first place may share less of a run than a later one does. So the shortest runs
+of ``SURE_WORDS`` words from every line on, and up to every line, are looked up as
+a whole too. They cover every longer run, which therefore goes wherever it stands again.
+
 All steps are DataFrame operations.
 """
 
@@ -22,19 +26,20 @@ from parcelwatch.llm.storage import stored
 
 #: Shorter matches are left alone.
 MIN_WORDS = 25
-#: Repeated runs of so many words are always found.
+#: Repeated runs of so many words are always found, in full.
 SURE_WORDS = 50
 
 #: A row of the corpus; rows that agree in both are one document.
 KEY = ("doc_id", "_text_hash")
 
 
-def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
-    """The selected grams of every document.
+def hashed_lines(docs: DataFrame, min_words: int = MIN_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
+    """Every line that has a word, with its fingerprint and its long runs.
 
-    Columns: the key, ``line`` and ``last`` (first and last line of the gram, from 0),
-    ``gram`` (hash), ``before`` and ``after`` (hash and number of the lines within
-    ``sure_words`` words on either side).
+    Columns: the key, ``line`` (from 0), ``runs`` (``first`` and ``last`` line and hash of
+    the shortest runs of ``sure_words`` words that start or end here), and ``print``, null where
+    the gram from this line on is not selected: its ``last`` line, ``gram`` (hash), ``before``
+    and ``after`` (hash and number of the lines within ``sure_words`` words on either side).
     """
     hashed = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words")))
     # a document that stands in several rows is read once, or each of its lines would count as often
@@ -54,12 +59,27 @@ def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS, sure_words: int =
     picked_by = F.collect_set("picked").over(by_word.rangeBetween(min_words - sure_words, 0))
     lines = lines.withColumn("selected", F.array_contains(picked_by, F.col("start")))
 
+    from_here = by_word.rangeBetween(0, sure_words - 1)
+    to_here = Window.partitionBy(*KEY).orderBy("end").rangeBetween(1 - sure_words, 0)
+    lines = lines.withColumn("end", F.col("start") + F.col("words"))
+    starting = F.when(
+        F.sum("words").over(from_here) >= sure_words,
+        F.struct(F.col("line").alias("first"), F.max("line").over(from_here).alias("last"), F.xxhash64(F.collect_list("hash").over(from_here)).alias("run")),
+    )
+    # if the run is too short without this line, it is also the one that starts at its first line
+    ending = F.when(
+        F.sum("words").over(to_here) - F.col("words") >= sure_words,
+        F.struct(F.min("line").over(to_here).alias("first"), F.col("line").alias("last"), F.xxhash64(F.collect_list("hash").over(to_here)).alias("run")),
+    )
+    lines = lines.withColumn("runs", F.array_compact(F.array(starting, ending)))
+
     # a run of sure_words words has a fingerprint in every sure_words words, so no match goes on further than that
     near = F.collect_list(F.struct("hash", "line", "start"))
     before = F.filter(near.over(by_line.rowsBetween(-sure_words, -1)), lambda x: x["start"] >= F.col("start") - sure_words)
     after = F.filter(near.over(by_line.rowsBetween(1, sure_words)), lambda x: x["start"] < F.col("start") + F.col("words") + sure_words)
-    lines = lines.withColumn("before", before).withColumn("after", after).where("selected")
-    return lines.select(*KEY, "line", "last", "gram", *(F.transform(x, lambda y: F.struct(y["hash"], y["line"])).alias(x) for x in ("before", "after")))
+    lines = lines.withColumn("before", before).withColumn("after", after)
+    around = (F.transform(x, lambda y: F.struct(y["hash"], y["line"])).alias(x) for x in ("before", "after"))
+    return lines.select(*KEY, "line", "runs", F.when(F.col("selected"), F.struct("last", "gram", *around)).alias("print"))
 
 
 def _common_prefix(a: Column, b: Column) -> Column:
@@ -73,7 +93,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, sure_words: int =
 
     Places are ordered by doc_id, then by a hash of the text, then by line.
     """
-    prints = stored(fingerprints(docs, min_words, sure_words))
+    lines = stored(hashed_lines(docs, min_words, sure_words))
+    prints = lines.where("print is not null").select(*KEY, "line", "print.*")
     place = F.struct(*KEY, "line")
     firsts = prints.groupBy("gram").agg(
         F.min(place).alias("origin"), F.max(place).alias("end"), F.min_by(F.struct(F.col("before.hash").alias("back"), F.col("after.hash").alias("next")), place).alias("context")
@@ -81,12 +102,17 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, sure_words: int =
     repeats = prints.join(firsts.drop("end"), "gram").where(place > F.col("origin"))
     back = _common_prefix(F.reverse("before.hash"), F.reverse("context.back"))
     ahead = _common_prefix(F.col("after.hash"), F.col("context.next"))
-    return repeats.select(
+    extended = repeats.select(
         *KEY,
         F.coalesce(F.get("before.line", F.size("before") - back), F.col("line")).alias("first"),
         F.greatest("last", F.get("after.line", ahead - 1)).alias("last"),
     )
 
+    runs = lines.select(*KEY, F.inline("runs"))
+    place = F.struct(*KEY, "first")
+    firsts = runs.groupBy("run").agg(F.min(place).alias("origin"), F.count("*").alias("places")).where("places > 1")
+    return extended.union(runs.join(firsts.drop("places"), "run").where(place > F.col("origin")).select(*KEY, "first", "last"))
+
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from ``text``, and ``n_removed_lines``.

@@ -75,6 +75,27 @@ def test_repeated_runs_go_and_first_copies_stay(spark):
     assert texts == {(1, rows[0][1]), (2, "others"), (3, lines), (4, "intro\n\nend"), (5, None), (6, ""), (7, ""), (8, "short\nshort"), (None, "x")}
 
 
+def test_long_runs_go_in_full_wherever_they_stand_first(spark):
+    r = Random(8)
+    common, end = words(r, 31), words(r, 20)
+    stutter = "\n".join([common] * 4 + [end])
+    rows = [(1, f"{common}\nother"), (2, f"{common}\n{end}"), (3, f"intro\n{common}\n{end}"), (4, stutter), (5, stutter)]
+    pool = [words(r, r.choice((2, 9, 20, 31, 70))) for _ in range(9)]
+    rows += [(i, "\n".join(r.choice(pool) for _ in range(r.randint(1, 9)))) for i in range(6, 60)]
+    removed = {i: set() for i, _ in rows}
+    for x in line_dedup.repeated_runs(table(spark, rows)).collect():
+        removed[x["doc_id"]].update(range(x["first"], x["last"] + 1))
+    assert removed[3] == {1, 2} and removed[5] == {0, 1, 2, 3, 4}
+    seen: set[tuple[str, ...]] = set()
+    for i, text in rows:
+        lines = text.split("\n")
+        for first, last in combinations(range(len(lines) + 1), 2):
+            run = tuple(lines[first:last])
+            if len(" ".join(run).split()) >= line_dedup.SURE_WORDS:
+                assert run not in seen or removed[i].issuperset(range(first, last))
+                seen.add(run)
+
+
 def test_documents_in_several_rows_share_passages_with_others(spark):
     r = Random(7)
     first, second = ("\n".join(words(r, 12) for _ in range(5)) for _ in range(2))

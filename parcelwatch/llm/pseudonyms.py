@@ -9,7 +9,7 @@ document, different values never share one, and the holder of the key can restor
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
@@ -40,8 +40,13 @@ PATTERNS = {
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    # more digits than a card has, as other numbers may stand beside it
+    "card": r"(?<![\d-])\d(?:[ -]?\d){12,37}(?![\d-])",
 }
+#: What one value looks like, for kinds whose pattern may take in words or numbers beside it.
+ONE = {"card": re.compile(r"\d(?:[ -]?\d){12,18}"), "iban": re.compile(PATTERNS["iban"])}
+_USUAL_CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}")
+_GROUP = re.compile(r"[^\W_]+")
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()).replace(r"\1", "(?:[/.])"))
 _CREDENTIAL = re.compile(r"""(?s)([^=:]*[=:]\s*["']?)(.*)""")
 _HEX = re.compile(r"[0-9a-f]{16,}")
@@ -216,42 +221,94 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     return REPLACE[kind](text, key, back)
 
 
+def _parts(text: str, match: re.Match) -> list[tuple[int, int]]:
+    """Where a value may stand within a match: whole groups, the likeliest first.
+
+    Cards in a usual layout come before others, and what cuts no date or address (``12/27``, ``10.0.0.1``) before all.
+    """
+    one = ONE.get(match.lastgroup)
+    if one is None:
+        return [match.span()]
+    groups = [x.span() for x in _GROUP.finditer(text, *match.span())]
+    parts = [(start, stop) for i, (start, _) in enumerate(groups) for _, stop in groups[i:] if one.fullmatch(text[start:stop])]
+
+    def rank(part: tuple[int, int]) -> tuple:
+        start, stop = part
+        cuts = bool(re.match(r"[./]\d", text[stop : stop + 2]) or re.match(r"\d[./]", text[max(start - 2, 0) : start]))
+        return cuts, not _USUAL_CARD.fullmatch(text[start:stop]), start, -stop
+
+    return sorted(parts, key=rank)
+
+
+def _found(text: str, key: bytes, back: bool, start: int, stop: int) -> Iterator[tuple[int, int, str, str]]:
+    """Start, stop, kind and pseudonym of each valid value, in order."""
+    while match := _ANY.search(text, start, stop):
+        kind = match.lastgroup
+        tried = ((a, b, pseudonym(kind, text[a:b], key, back)) for a, b in _parts(text, match))
+        first, last, new = next((x for x in tried if x[2] is not None), (0, 0, None))
+        if new is None:
+            # another value may start at the next group of this one
+            groups = _GROUP.finditer(text, *match.span())
+            start = next((x.start() for x in groups if x.start() > match.start()), match.end())
+            continue
+        if first > match.start():
+            yield from _found(text, key, back, match.start(), first)
+        yield first, last, kind, new
+        start = last
+
+
+def _replaced(text: str, found: Iterable[tuple[int, int, str, str]]) -> tuple[str, list[dict]]:
+    parts, spans, end, length = [], [], 0, 0
+    for start, stop, kind, new in found:
+        parts += [text[end:start], new]
+        length += start - end
+        spans.append({"kind": kind, "start": length, "stop": length + len(new)})
+        length += len(new)
+        end = stop
+    return "".join([*parts, text[end:]]), spans
+
+
 def pseudonymize_text(text: str, key: bytes, back: bool = False) -> tuple[str, list[dict]]:
     """``text`` with pseudonyms, and what was replaced: kind, start and stop in the new text."""
     if not _HINT.search(text):
         return text, []
-    parts, spans, end, length = [], [], 0, 0
-    for match in _ANY.finditer(text):
-        new = pseudonym(match.lastgroup, match[0], key, back)
-        if new is not None:
-            parts += [text[end : match.start()], new]
-            length += match.start() - end
-            spans.append({"kind": match.lastgroup, "start": length, "stop": length + len(new)})
-            length += len(new)
-            end = match.end()
-    return "".join([*parts, text[end:]]), spans
+    return _replaced(text, _found(text, key, back, 0, len(text)))
+
+
+def restore_text(text: str, spans: list[dict], key: bytes) -> tuple[str, list[dict]]:
+    """The original of a text whose pseudonyms stand at ``spans``."""
+    places = ((x["start"], x["stop"], x["kind"]) for x in spans)
+    return _replaced(text, ((a, b, kind, pseudonym(kind, text[a:b], key, True)) for a, b, kind in places))
 
 
 def pseudonymize(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``pseudonyms`` (kind, start and stop of each).
 
     Whole texts are searched; null texts stay null, and what fails its validation
-    stays. ``back`` restores the original values with the same key. Each row stands
-    for itself, so repeated rows get equal results. Other columns pass through.
+    stays. ``back`` restores the original values with the same key, at the places that
+    ``pseudonyms`` names. Without that column they are searched for, and numbers side by
+    side can be taken for another one. Each row stands for itself, so repeated rows get
+    equal results. Other columns pass through.
     """
     secret = blake2b(key.encode(), digest_size=32).digest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
         for batch in batches:
-            done = [(None, []) if x is None else pseudonymize_text(x, secret, back) for x in batch["text"].to_pylist()]
-            columns = {name: batch[name] for name in batch.schema.names}
+            texts = batch["text"].to_pylist()
+            if placed:
+                done = [(None, []) if x is None else restore_text(x, y or [], secret) for x, y in zip(texts, batch["pseudonyms"].to_pylist())]
+            else:
+                done = [(None, []) if x is None else pseudonymize_text(x, secret, back) for x in texts]
+            columns = {name: batch[name] for name in batch.schema.names if name != "pseudonyms"}
             columns |= {"text": pa.array([x[0] for x in done], pa.string()), "pseudonyms": pa.array([x[1] for x in done], spans)}
             yield pa.RecordBatch.from_pydict(columns)
 
     plain = docs.drop("pseudonyms")
     added = F.lit(None).cast("array<struct<kind:string,start:int,stop:int>>")
-    return plain.mapInArrow(run, plain.withColumn("pseudonyms", added).schema)
+    schema = plain.withColumn("pseudonyms", added).schema
+    placed = back and "pseudonyms" in docs.columns and docs.schema["pseudonyms"].dataType == schema["pseudonyms"].dataType
+    return (docs if placed else plain).mapInArrow(run, schema)
 
 
 def pseudonyms_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,6 +115,18 @@ def test_pseudonyms_keep_format_and_can_be_restored(spark):
     assert restored == {i: t for i, t in enumerate(texts + texts[:1])}
 
 
+def test_values_beside_other_numbers_and_words_are_found(spark):
+    # made-up card and account numbers
+    card, spaced, iban = "4111111111111111", "4111 1111 1111 1111", "AT61 1904 3002 3457 3201"
+    beside = [f"{card} 123", f"{spaced} 12/27", f"12 {card}", f"12-{card}", f"12/2027 {spaced}", f"{spaced} 123", f"{card}/123", f"{card} {card}", f"{iban} EUR", f"{iban} BANK"]
+    texts = [*beside, *(f"{card} {i}.51.17.173" for i in range(1, 200, 9)), *(f"{spaced} {i}.51.17.173" for i in range(1, 200, 9))]
+    hidden = pseudonyms.pseudonymize(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS), "key")
+    for x in hidden.collect():
+        assert not any(value in x["text"] for value in (card, spaced, iban, ".51.17.173")), texts[x["doc_id"]]
+    restored = {x["doc_id"]: x["text"] for x in pseudonyms.pseudonymize(hidden, "key", back=True).collect()}
+    assert restored == dict(enumerate(texts))
+
+
 def test_feistel_network_is_a_permutation():
     for size in (2, 10, 997):
         out = [pseudonyms.permute(i, size, b"k", "x") for i in range(size)]

@@ -30,6 +30,14 @@ HEX = "0123456789abcdef"
 #: Dates from the first to before the second day are permuted among each other.
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
 
+#: Country codes of phone numbers; those not listed have three digits.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Cards, addresses, dates and social security numbers, which a phone number before them doesn't take in.
+_NEXT = "|".join([
+    r"\d{13}", r"\d{4}(?:[ -]\d{4}){3}(?:(?:[ -]\d{4}){4})*(?![ -]\d{4}(?!\d))", r"\d{4}[ -]\d{6}[ -]\d{4}", r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    r"\d{1,2}[/.]\d{1,2}[/.]\d{4}", r"\d{1,2}/\d{2}(?!\d)", r"\d{4}-\d{2}-\d{2}", r"\d{3}-\d{2}-\d{4}",
+])
+
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "credential": r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?)[^\s\"'<>]{6,}",
@@ -39,13 +47,15 @@ PATTERNS = {
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}([/.])\d{1,2}\1\d{4})(?![\d-])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    rf"|\+[1-9](?:\d|(?: (?!{_NEXT})|[.()/-]){{1,3}}\d){{7,15}})(?!\d)",
     # more digits than a card has, as other numbers may stand beside it
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,37}(?![\d-])",
 }
 #: What one value looks like, for kinds whose pattern may take in words or numbers beside it.
 ONE = {"card": re.compile(r"\d(?:[ -]?\d){12,18}"), "iban": re.compile(PATTERNS["iban"])}
 _USUAL_CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}")
+_PHONE_HEAD = re.compile(rf"\+{_COUNTRY}(?:[ .-]?\(0\))?")
 _GROUP = re.compile(r"[^\W_]+")
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()).replace(r"\1", "(?:[/.])"))
 _CREDENTIAL = re.compile(r"""(?s)([^=:]*[=:]\s*["']?)(.*)""")
@@ -170,10 +180,15 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
     return new.isoformat() if mark == "-" else mark.join([*(f"{x:0{w}d}" for x, w in zip(written(new), widths)), f"{new.year}"])
 
 
-def _phone(text: str, key: bytes, back: bool) -> str:
+def _phone(text: str, key: bytes, back: bool) -> str | None:
     """The country code stays; one number written in several ways keeps one pseudonym."""
-    digits = re.sub(r"\D", "", text)
-    return _refill(text, digits[:-10] + permute_text(digits[-10:], key, "phone", back))
+    head = _PHONE_HEAD.match(text)
+    start = head.end() if head else 0
+    digits = re.sub(r"\D", "", text[start:])
+    # North American numbers have ten digits
+    if not (10 if text[:2] == "+1" else 7) <= len(digits) <= 14:
+        return None
+    return text[:start] + _refill(text[start:], permute_text(digits, key, "phone", back))
 
 
 def _ssn(text: str, key: bytes, back: bool) -> str | None:

@@ -127,6 +127,20 @@ def test_values_beside_other_numbers_and_words_are_found(spark):
     assert restored == dict(enumerate(texts))
 
 
+def test_phone_numbers_of_all_countries():
+    # made-up phone, card and other numbers
+    numbers = ["+49 30 1234567", "+33 1 23 45 67 89", "+34 912 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+4930/1234567", "+49 30/1234567", "+351 21 123 4567", "+1 (555) 123-4567", "+15551234567", "+47 22 12 34 56"]
+    for number in numbers:
+        for after in ("", ".", " or", " 4111 1111 1111 1111", " 10.20.30.40", " 12/31/2021"):
+            text, spans = pseudonyms.pseudonymize_text(f"call {number}{after}", b"key")
+            assert [x["kind"] for x in spans][:1] == ["phone"] and len(spans) == 1 + (len(after) > 3), (number, after, text)
+            assert (spans[0]["start"], spans[0]["stop"]) == (5, 5 + len(number)) and number not in text and text[5:7] == number[:2]
+            assert pseudonyms.restore_text(text, spans, b"key")[0] == f"call {number}{after}"
+    same = [pseudonyms.pseudonymize_text(x, b"key")[0] for x in ("+44 20 7946 0958", "+44 (0)20 7946 0958", "+442079460958")]
+    assert len({x.replace("(0)", "").replace(" ", "") for x in same}) == 1
+    assert pseudonyms.pseudonymize_text("+1234567 and +12 345", b"key")[1] == []
+
+
 def test_feistel_network_is_a_permutation():
     for size in (2, 10, 997):
         out = [pseudonyms.permute(i, size, b"k", "x") for i in range(size)]

@@ -6,6 +6,8 @@ clause, so the service filters at the source; the rest are handed back to
 Spark. The id range of the table is split into partitions, and each
 partition is fetched on an executor page by page with keyset pagination
 (``id > last ORDER BY id LIMIT n``), which stays fast however deep the page.
+Ids may repeat: the rows of a page's last id are asked for on their own, as the
+page may have ended between them.
 
 The wire format is JSON ``{"rows": [{column: value, ...}, ...]}`` with the
 point column as a GeoJSON geometry object (or its text). The transport that
@@ -177,18 +179,25 @@ class CitySqlReader(DataSourceReader):
         transport = _load_transport(self.transport_spec)
         idc = _quote(self.id_col)
         fields = self.schema.fields
+        every_column = ", ".join(str(i + 1) for i in range(len(fields)))
+
+        def page(*clauses: str, order: str, offset: int = 0) -> list[dict]:
+            sql = (f"SELECT {self._select_list()} FROM {_quote(self.table)} WHERE {' AND '.join([*self._where(), *clauses])} "
+                   f"ORDER BY {order} LIMIT {self.page_size}" + (f" OFFSET {offset}" if offset else ""))
+            return transport(self.url, sql)["rows"]
+
+        def parsed(r: dict) -> tuple:
+            return tuple(_parse_value(r.get(f.name), f.dataType) for f in fields)
+
         last = partition.lo - 1
-        while True:
-            clauses = [*self._where(), f"{idc} > {last}", f"{idc} <= {partition.hi}"]
-            sql = (f"SELECT {self._select_list()} FROM {_quote(self.table)} WHERE {' AND '.join(clauses)} "
-                   f"ORDER BY {idc} LIMIT {self.page_size}")
-            rows = transport(self.url, sql)["rows"]
-            for r in rows:
-                yield tuple(_parse_value(r.get(f.name), f.dataType) for f in fields)
-            # a service may answer with fewer rows than asked for, so only an empty page ends the range
-            if not rows:
-                return
+        # a service may answer with fewer rows than asked for, so only an empty page ends the range
+        while rows := page(f"{idc} > {last}", f"{idc} <= {partition.hi}", order=idc):
             last = int(rows[-1][self.id_col])
+            yield from (parsed(r) for r in rows if int(r[self.id_col]) != last)
+            offset = 0
+            while rows := page(f"{idc} = {last}", order=every_column, offset=offset):
+                yield from map(parsed, rows)
+                offset += len(rows)
 
 
 class CitySqlDataSource(DataSource):

@@ -6,11 +6,14 @@ import datetime as dt
 import os
 
 import duckdb
+import pytest
+from pyspark.sql import types as T
 
 from parcelwatch.config import DEFAULT
 from parcelwatch.plans.remote_report import remote_property_report
 from parcelwatch.plans.report import property_report_query
 from parcelwatch.session import ship_package
+from parcelwatch.sources.remote import CitySqlReader
 from parcelwatch.sources.tables import CITY_TABLES, table_path
 from tests.compare import spark_rows
 
@@ -37,3 +40,23 @@ def test_remote_report_equals_the_report_of_its_tables(spark, sf0001, tmp_path):
     assert set(remote.columns) == set(local.columns)
     rows = spark_rows(local)
     assert spark_rows(remote.select(*local.columns)) == rows and len(rows) > 0
+
+
+REPEATED_IDS = [(1, "a"), (2, "b"), (2, "c"), (2, "c"), (2, "d"), (3, "e"), (5, "f"), (5, "g")]
+
+
+def repeated_ids_service(url: str, sql: str) -> dict:
+    """A stand-in for the service with one small table, that sends three rows at most."""
+    with duckdb.connect() as con:
+        con.execute("CREATE TABLE notes (cartodb_id BIGINT, note VARCHAR)")
+        con.executemany("INSERT INTO notes VALUES (?, ?)", REPEATED_IDS)
+        found = con.execute(sql)
+        names = [c[0] for c in found.description]
+        return {"rows": [dict(zip(names, row)) for row in found.fetchmany(3)]}
+
+
+@pytest.mark.parametrize("page_size", [1, 2, 100])
+def test_pages_that_end_between_rows_of_one_id_lose_none(page_size):
+    options = {"table": "notes", "transport": "tests.test_remote_report:repeated_ids_service", "page_size": str(page_size), "partitions": "2"}
+    reader = CitySqlReader(options, T.StructType().add("cartodb_id", T.LongType()).add("note", T.StringType()))
+    assert sorted(row for part in reader.partitions() for row in reader.read(part)) == REPEATED_IDS

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.columns import col, count_where
+from parcelwatch.session import materialize
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,14 +101,15 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     Values are first counted per (group, value), a partial aggregation. The
     counted values are then range-partitioned on (group, value), so a group
     holding a large share of all rows is spread over many tasks in sorted
-    slices; each slice computes its local running count, and a small table
+    slices, which are stored, as a second computation could cut them elsewhere;
+    each slice computes its local running count, and a small table
     of slice sizes per group (at most groups + partitions rows) gives every
     slice its offset. No task ever holds a whole group. Null values are
     ignored; groups with none are absent; null keys form their own group.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(n, *keys, value).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(counts.repartitionByRange(n, *keys, value).withColumn("_part", F.spark_partition_id()))
     in_slice = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
                                                                               Window.currentRow)
     numbered = ranged.withColumn("_local", F.sum("_n").over(in_slice))

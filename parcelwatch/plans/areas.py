@@ -155,19 +155,23 @@ def tract_demographics(rollup: DataFrame, census: DataFrame) -> DataFrame:
     )
 
 
-def area_response_times(placed: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per tract: count, mean and median of the accounts' whole-day mean response times."""
-    rows = placed.join(accounts, "opa_account_num")
+def mean_response_times(placed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per tract: count and mean of the accounts' whole-day mean response times."""
     inv, res = F.col("mean_time_to_investigation"), F.col("time_to_resolution")
-    agg = rows.groupBy("geoid").agg(
+    return placed.join(accounts, "opa_account_num").groupBy("geoid").agg(
         F.count(inv).alias("investigation_accounts"),
         F.avg(inv).alias("mean_investigation_days"),
         F.count(res).alias("resolution_accounts"),
         F.avg(res).alias("mean_resolution_days"),
     )
+
+
+def area_response_times(placed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``mean_response_times`` with the medians beside the means."""
+    rows = placed.join(accounts, "opa_account_num")
     inv_median = exact_median(rows, ["geoid"], "mean_time_to_investigation", "median_investigation_days")
     res_median = exact_median(rows, ["geoid"], "time_to_resolution", "median_resolution_days")
-    return agg.join(inv_median, "geoid", "left").join(res_median, "geoid", "left").select(
+    return mean_response_times(placed, accounts).join(inv_median, "geoid", "left").join(res_median, "geoid", "left").select(
         "geoid", "investigation_accounts", "mean_investigation_days", "median_investigation_days",
         "resolution_accounts", "mean_resolution_days", "median_resolution_days")
 
@@ -296,7 +300,7 @@ class AreaInputs:
         return tract_demographics(self.rollup(), self.tables.tract_census)
 
     def response(self) -> DataFrame:
-        return area_response_times(self.placed, self.accounts)
+        return mean_response_times(self.placed, self.accounts)
 
 
 # Runnable jobs over a folder of city and census tables.
@@ -329,7 +333,8 @@ def tract_enforcement_trend_query(spark: SparkSession, tables_dir: str, cfg: Rep
 
 
 def area_response_times_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return AreaInputs(spark, tables_dir, cfg).response()
+    a = AreaInputs(spark, tables_dir, cfg)
+    return area_response_times(a.placed, a.accounts)
 
 
 def correlation_matrix_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from parcelwatch.functions.columns import parse_text_timestamp, whole_days
 from parcelwatch.functions.geo import point_in_rings, point_wkt, to_web_mercator
-from parcelwatch.operators.aggregates import latest_per_key, ordered_concat
+from parcelwatch.operators.aggregates import exact_median, latest_per_key, ordered_concat
 from parcelwatch.operators.components import bipartite_components
 from parcelwatch.operators.ranking import global_rank
 from parcelwatch.operators.spatial import assign_area
@@ -82,6 +82,17 @@ def test_latest_per_key_matches_sort(spark):
     assert got == want
 
 
+def test_medians_do_not_depend_on_reused_exchanges(spark):
+    rows = spark.range(400_000).select((F.col("id") % 3).alias("k"), F.floor(F.rand(5) * 100_000).alias("v"))
+    want = {r["k"]: r["m"] for r in rows.groupBy("k").agg(F.median("v").alias("m")).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r["k"]: r["m"] for r in exact_median(rows, ["k"], "v", "m").collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == want
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 8])
 def test_global_rank_matches_sorted_order(spark, partitions):
     rnd = random.Random(partitions)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,15 +43,18 @@ def test_csv_keeps_every_text_value(spark, sf001):
 
 
 def capped_service(url: str, sql: str) -> dict:
-    """A made-up service of 1,000 rows that never answers with more than 30."""
-    after, last = (int(re.search(p, sql)[1]) for p in (r"> (-?\d+)", r"<= (\d+)"))
-    return {"rows": [{"cartodb_id": i} for i in range(max(after + 1, 1), min(last, 1000) + 1)][:30]}
+    """A made-up service of ids 1 to 1,000, each 30th of them 70 times, that never answers with more than 30 rows."""
+    bound = {sign: int(n) for sign, n in re.findall(r"(<=|>|=) (-?\d+)", sql)}
+    first, last = (bound["="], bound["="]) if "=" in bound else (bound[">"] + 1, bound["<="])
+    skipped = int((re.search(r"OFFSET (\d+)", sql) or [0, 0])[1])
+    ids = (i for i in range(max(first, 1), min(last, 1000) + 1) for _ in range(1 if i % 30 else 70))
+    return {"rows": [{"cartodb_id": i} for i in islice(ids, skipped, skipped + 30)]}
 
 
 def test_short_pages_do_not_end_a_remote_table():
     table = "complaints"
     reader = CitySqlReader({"url": "x", "table": table, "page_size": "500", "transport": f"{__name__}:capped_service"}, SCHEMAS[table])
-    assert [row[0] for row in reader.read(IdRange(1, 1000))] == list(range(1, 1001))
+    assert Counter(row[0] for row in reader.read(IdRange(1, 1000))) == {i: 1 if i % 30 else 70 for i in range(1, 1001)}
 
 
 def test_ranks_stay_unique_with_more_columns(spark):

@@ -33,6 +33,13 @@ def to_web_mercator(p: Column | str) -> Column:
     return F.when(p.isNotNull() & inside, F.struct(x.alias("x"), y.alias("y")))
 
 
+def great_circle_m(x1: Column | str, y1: Column | str, x2: Column | str, y2: Column | str) -> Column:
+    """Metres between two points in degrees along the sphere, by the haversine formula."""
+    x1, y1, x2, y2 = (F.radians(col(c)) for c in (x1, y1, x2, y2))
+    half = F.pow(F.sin((y2 - y1) / 2), 2) + F.cos(y1) * F.cos(y2) * F.pow(F.sin((x2 - x1) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
 def point_wkt(p: Column | str) -> Column:
     """'POINT (x y)' text for a point; null stays null."""
     p = col(p)

@@ -1,4 +1,4 @@
-"""Point-in-polygon assignment as a grid equi-join.
+"""Point-in-polygon assignment and distance joins as grid equi-joins.
 
 Each area's bounding box is cut into square grid cells, and every cell keeps
 the list of candidate areas overlapping it, sorted by area id. A point lies in
@@ -11,10 +11,12 @@ the point rows are never regrouped.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatch.functions.geo import point_in_rings, ring_bounds
+from parcelwatch.functions.geo import EARTH_RADIUS_M, great_circle_m, point_in_rings, ring_bounds
 from parcelwatch.operators.joins import bounded_broadcast
 
 DEFAULT_CELL_DEGREES = 0.005
@@ -58,3 +60,27 @@ def assign_area(points: DataFrame, areas: DataFrame, x_col: str = "x", y_col: st
     hits = F.filter(F.col("_candidates"), lambda c: point_in_rings(px, py, c.getField("rings")))
     area = F.try_element_at(hits, F.lit(1)).getField("id")
     return joined.withColumn(out_col, area).select(*[c for c in points.columns if c != out_col], out_col)
+
+
+def pairs_within(places: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """Each row of ``places`` (``x``, ``y``) with each row of ``points`` (``px``, ``py``) within ``radius_m`` metres.
+
+    Distances are great-circle distances. A point lies in one grid cell, and a place is listed in
+    every cell that its surroundings touch, so a pair meets in one cell only and no other
+    pairs are formed than those of a cell. Longitudes may cross the 180th meridian. Rows without a coordinate pair up with
+    nothing.
+    """
+    reach = math.degrees(radius_m / EARTH_RADIUS_M) * (1 + 1e-9) + 1e-9
+    columns = max(1, math.floor(360 / max(reach, 1e-4)))
+    size = 360 / columns
+    # east and west, surroundings reach as far as a circle's widest meridians; all around where they hold a pole
+    ratio = F.lit(math.sin(math.radians(min(reach, 90.0)))) / F.cos(F.radians("y"))
+    across = F.when((F.abs("y") + reach < 90) & (ratio < 1), F.degrees(F.asin(ratio)) + 1e-9).otherwise(180.0)
+    first, last = F.floor((F.col("x") - across) / size), F.floor((F.col("x") + across) / size)
+    cells = places.where("x IS NOT NULL AND y IS NOT NULL").select(
+        "*", F.explode(F.sequence(F.floor((F.col("y") - reach) / size), F.floor((F.col("y") + reach) / size))).alias("_row"),
+        F.sequence(first, F.least(last, first + columns - 1)).alias("_columns"),
+    ).select("*", F.explode("_columns").alias("_column")).withColumn("_column", F.pmod("_column", F.lit(columns))).drop("_columns")
+    located = points.where("px IS NOT NULL AND py IS NOT NULL").select(
+        "*", F.floor(F.col("py") / size).alias("_row"), F.pmod(F.floor(F.col("px") / size), F.lit(columns)).alias("_column"))
+    return cells.join(located, ["_row", "_column"]).where(great_circle_m("x", "y", "px", "py") <= radius_m).drop("_row", "_column")

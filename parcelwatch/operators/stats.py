@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,22 @@ def least_squares(df: DataFrame, target: str, features: Sequence[str], min_rows:
     return spark.createDataFrame([(t, float(b), n) for t, b in zip(terms, beta)], schema)
 
 
+def survival_curve(waits: DataFrame, group: str, wait: str, ended: str) -> DataFrame:
+    """Kaplan-Meier curves: per group and time at which a wait ended, the share that waits longer.
+
+    ``ended`` is false for waits that were still going on when last seen; these
+    count as waiting up to then. Returns ``group``, ``wait``, ``at_risk`` (waits of at least
+    that length), ``ended`` (those that ended then) and ``waiting_share``. Waits are counted
+    first, so the running steps see one row per group and length.
+    """
+    counts = waits.groupBy(group, wait).agg(F.count(F.lit(1)).alias("_n"), F.count_if(ended).alias("_ended"))
+    onward = Window.partitionBy(group).orderBy(F.col(wait).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = counts.withColumn("at_risk", F.sum("_n").over(onward)).where("_ended > 0")
+    so_far = Window.partitionBy(group).orderBy(wait).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = F.product(1 - F.col("_ended") / F.col("at_risk")).over(so_far)
+    return steps.select(group, wait, "at_risk", F.col("_ended").alias(ended), share.alias("waiting_share"))
+
+
 # Two-sided 95% standard normal quantile.
 Z_95 = 1.959963984540054
 

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT, ReportConfig
 from parcelwatch.functions.columns import (
-    MICROS_PER_DAY, count_where, elapsed_micros, per_thousand, percent, ts_literal,
+    MICROS_PER_DAY, count_where, elapsed_micros, per_thousand, percent, ts_literal, whole_days,
 )
 from parcelwatch.operators.aggregates import exact_median
-from parcelwatch.operators.spatial import assign_area
-from parcelwatch.operators.stats import least_squares, pairwise_correlations, rate_with_interval
+from parcelwatch.operators.spatial import assign_area, pairs_within
+from parcelwatch.operators.stats import least_squares, pairwise_correlations, rate_with_interval, survival_curve
 from parcelwatch.plans import complaints as cmp
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.enforcement import account_enforcement_history
@@ -229,12 +229,16 @@ def tract_license_density(license_rows: DataFrame, tracts: DataFrame, census: Da
         "geoid", "active_licenses", "accounts", per_thousand("active_licenses", "total_population").alias("per_1000"))
 
 
-def service_requests_by_tract(current: DataFrame, tracts: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Current listed recent requests per (tract, service), and how many are open."""
-    kept = current.where(F.col("service_name").isin(*cfg.service_names)
+def listed_recent(current: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Requests of the listed services within the look-back that have a location."""
+    return current.where(F.col("service_name").isin(*cfg.service_names)
                          & (F.col("requested_datetime") >= ts_literal(cfg.lookback_start))
                          & F.col("geometry").isNotNull())
-    placed = place_points(kept.select("service_name", "status", "geometry"), tracts)
+
+
+def service_requests_by_tract(current: DataFrame, tracts: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Current listed recent requests per (tract, service), and how many are open."""
+    placed = place_points(listed_recent(current, cfg).select("service_name", "status", "geometry"), tracts)
     return placed.where(F.col("geoid").isNotNull()).groupBy("geoid", "service_name").agg(
         F.count(F.lit(1)).alias("requests"), count_where(F.col("status") == "Open").alias("open_requests"))
 
@@ -279,6 +283,50 @@ def approx_delay_percentiles_by_tract(cohort_rows: DataFrame, tracts: DataFrame,
     return agg.select("geoid", "n", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"))
 
 
+def income_quarters(tracts: DataFrame, census: DataFrame) -> DataFrame:
+    """(geoid, quarter): tracts in four groups of similar number by median household income, 1 the poorest."""
+    known = tracts.select("geoid").join(census.where(F.col("median_household_income") >= 0), "geoid")
+    # a city has few tracts, so one task can rank them
+    rank = F.row_number().over(Window.orderBy("median_household_income", "geoid"))
+    total = F.count(F.lit(1)).over(Window.partitionBy())
+    return known.select("geoid", F.ceil(4 * rank / total).cast("int").alias("quarter"))
+
+
+def investigation_wait_by_income(cohort_rows: DataFrame, tracts: DataFrame, census: DataFrame,
+                                 cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Share of complaints still not investigated after each day, per quarter of tracts by income.
+
+    Complaints without an investigation by the run date count as waiting up to
+    it, so they are not left out as in mean times. Complaints investigated before their date are.
+    """
+    filed, seen = F.col("complaintdate"), F.col("initialinvestigation_date")
+    as_of = ts_literal(cfg.as_of_midnight)
+    done = F.coalesce(seen <= as_of, F.lit(False))
+    rows = cohort_rows.where((filed <= as_of) & (seen.isNull() | (seen >= filed)) & F.col("geometry").isNotNull())
+    waits = rows.select("geometry", done.alias("investigated"),
+                        whole_days(elapsed_micros(filed, F.when(done, seen).otherwise(as_of))).alias("day"))
+    placed = place_points(waits, tracts).join(income_quarters(tracts, census), "geoid")
+    return survival_curve(placed, "quarter", "day", "investigated")
+
+
+def service_requests_near_properties(universe: DataFrame, current: DataFrame, cfg: ReportConfig = DEFAULT,
+                                     radius_m: float = 100.0) -> DataFrame:
+    """Per account and service, the current listed recent requests within ``radius_m`` of any of its locations.
+
+    Requests are counted per point first, so a point with very many of them is
+    one row in the join; a point near several locations of an account counts once.
+    """
+    x, y = F.col("geometry").getField("x"), F.col("geometry").getField("y")
+    per_service = listed_recent(current, cfg).groupBy(x.alias("px"), y.alias("py"), "service_name").agg(
+        F.count(F.lit(1)).alias("n"), count_where(F.col("status") == "Open").alias("open"))
+    # one entry per listed service at most
+    points = per_service.groupBy("px", "py").agg(F.collect_list(F.struct("service_name", "n", "open")).alias("services"))
+    places = universe.select("opa_account_num", x.alias("x"), y.alias("y")).distinct()
+    near = pairs_within(places, points, radius_m).dropDuplicates(["opa_account_num", "px", "py"])
+    return near.select("opa_account_num", F.inline("services")).groupBy("opa_account_num", "service_name").agg(
+        F.sum("n").alias("requests"), F.sum("open").alias("open_requests"))
+
+
 class AreaInputs:
     """The report, written once as a table, plus its per-account and per-tract views."""
 
@@ -384,3 +432,15 @@ def approx_delay_percentiles_by_tract_query(spark: SparkSession, tables_dir: str
                                             cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = CityTables(spark, tables_dir)
     return approx_delay_percentiles_by_tract(cmp.ComplaintInputs(t, cfg).cohort_complaints, t.census_tracts)
+
+
+def investigation_wait_by_income_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = CityTables(spark, tables_dir)
+    return investigation_wait_by_income(cmp.ComplaintInputs(t, cfg).cohort_complaints, t.census_tracts, t.tract_census, cfg)
+
+
+def service_requests_near_properties_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT,
+                                           radius_m: float = 100.0) -> DataFrame:
+    t = CityTables(spark, tables_dir)
+    return service_requests_near_properties(ReportInputs(t, cfg).universe, service_requests_current(t.public_cases_fc),
+                                            cfg, radius_m)

@@ -8,12 +8,15 @@ or a restart after a failure leaves the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT, ReportConfig
 from parcelwatch.functions.columns import count_where, parse_text_timestamp, text_is_bad_timestamp
 from parcelwatch.operators.aggregates import latest_per_key
+from parcelwatch.operators.joins import left_join_nullable_key
 from parcelwatch.operators.upsert import DEFAULT_BUCKETS, upsert_latest
 from parcelwatch.plans.enforcement import violations_current
 from parcelwatch.plans.outputs import run_key
@@ -151,3 +154,40 @@ def duplicate_request_audit_query(spark: SparkSession, tables_dir: str) -> DataF
 def data_quality_counts_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     path = output_path(spark, "data_quality_log", run_key(tables_dir))
     return write_run_log(data_quality_counts(CityTables(spark, tables_dir)), path, cfg)
+
+
+ACCOUNT_TABLES = ("business_licenses", "complaints", "case_investigations", "violations")
+
+
+def plain_address(address: Column | str) -> Column:
+    """An address in upper case with single blanks between words; null if nothing is left."""
+    return F.nullif(F.upper(F.trim(F.regexp_replace(address, r"\s+", " "))), F.lit(""))
+
+
+def missing_account_recovery(tables: CityTables) -> DataFrame:
+    """The account, by address, of each record that came without one and of each service request.
+
+    An address that several accounts carry is reported with their number and no account, so nothing is
+    guessed. Only accounts of nine digits count. Repeated deliveries of a complaint are one row.
+    """
+    known = reduce(DataFrame.unionByName, (
+        tables[name].where(F.col("opa_account_num").rlike("^[0-9]{9}$")).select(plain_address("address").alias("place"), "opa_account_num")
+        for name in ACCOUNT_TABLES))
+    # repeats go first, so an address with very many records is a few rows when it is looked at
+    by_place = known.where(F.col("place").isNotNull()).distinct().groupBy("place").agg(
+        F.count(F.lit(1)).alias("accounts"), F.min("opa_account_num").alias("account"))
+    lacking = F.col("opa_account_num").isNull() | ~F.col("opa_account_num").rlike(r"\S")
+
+    def to_complete(name: str) -> DataFrame:
+        rows = tables[name] if name == "public_cases_fc" else tables[name].where(lacking)
+        rows = rows.dropDuplicates(["cartodb_id"]) if name == "complaints" else rows
+        return rows.select(F.lit(name).alias("table_name"), "cartodb_id", plain_address("address").alias("address_key"))
+
+    rows = reduce(DataFrame.unionByName, map(to_complete, ("public_cases_fc", *ACCOUNT_TABLES)))
+    found = left_join_nullable_key(rows, by_place, "address_key", "place", ["accounts", "account"])
+    return found.select("table_name", "cartodb_id", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
+                        F.when(F.col("accounts") == 1, F.col("account")).alias("opa_account_num"))
+
+
+def missing_account_recovery_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missing_account_recovery(CityTables(spark, tables_dir))

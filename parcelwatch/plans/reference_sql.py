@@ -703,3 +703,69 @@ SELECT t.geoid, CAST(coalesce(agg.complaints, 0) AS BIGINT) AS complaints,
        CASE WHEN c.total_population > 0 THEN 1000.0 * coalesce(agg.complaints, 0) / c.total_population END
          AS per_1000
 FROM census_tracts t LEFT JOIN agg ON agg.geoid = t.geoid LEFT JOIN tract_census c ON c.geoid = t.geoid"""
+
+
+COMPLAINT_ENFORCEMENT_OUTCOMES_SQL = f"""{BASE},
+inv AS (SELECT c.cartodb_id AS id, min(ROW(i.investigationcompleted, i.cartodb_id)) AS e FROM cc c JOIN case_investigations i
+        ON i.opa_account_num = c.opa_account_num AND i.investigationcompleted >= c.complaintdate GROUP BY 1),
+vio AS (SELECT c.cartodb_id AS id, min(ROW(v.casecreateddate, v.cartodb_id)) AS e FROM cc c JOIN violations v
+        ON v.opa_account_num = c.opa_account_num AND v.casecreateddate >= c.complaintdate GROUP BY 1)
+SELECT c.cartodb_id AS complaint_id, c.opa_account_num, c.complaintdate, inv.e[2] AS investigation_id,
+       inv.e[1] AS investigationcompleted, vio.e[2] AS violation_id, vio.e[1] AS casecreateddate
+FROM cc c LEFT JOIN inv ON inv.id = c.cartodb_id LEFT JOIN vio ON vio.id = c.cartodb_id"""
+
+COMPLAINTS_OUTSIDE_LICENSE_SQL = f"""{BASE},
+held AS (SELECT opa_account_num, initialissuedate AS s, expirationdate AS e FROM business_licenses
+         WHERE licensetype IN ({_list(LICENSE_TYPES)})),
+past AS (SELECT c.cartodb_id, max(h.e) AS last_expiration FROM cc c JOIN held h
+         ON h.opa_account_num = c.opa_account_num AND h.e < c.complaintdate GROUP BY 1)
+SELECT c.cartodb_id, c.opa_account_num, c.complaintcodename, c.complaintdate, p.last_expiration,
+       (epoch_us(c.complaintdate) - epoch_us(p.last_expiration)) // {_DAY_US} AS days_since_expiration
+FROM cc c LEFT JOIN past p ON p.cartodb_id = c.cartodb_id
+WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.opa_account_num = c.opa_account_num AND h.s <= c.complaintdate
+                  AND (h.e IS NULL OR h.e >= c.complaintdate))"""
+
+SERVICE_REQUESTS_NEAR_PROPERTIES_SQL = f"""{_ALL_CTES},cur AS ({SERVICE_REQUESTS_CURRENT_SQL}),
+req AS (SELECT service_request_id, service_name, status, radians(geometry.x) AS x, radians(geometry.y) AS y FROM cur
+        WHERE service_name IN ({_list(SERVICE_NAMES)}) AND requested_datetime >= {_LOOKBACK}
+          AND geometry.x IS NOT NULL AND geometry.y IS NOT NULL),
+loc AS (SELECT DISTINCT opa_account_num, radians(geometry.x) AS x, radians(geometry.y) AS y FROM pu),
+near AS (SELECT DISTINCT l.opa_account_num, r.service_request_id, r.service_name, r.status FROM loc l JOIN req r
+         ON r.y BETWEEN l.y - 0.0001 AND l.y + 0.0001
+         WHERE 2 * {_MERC} * asin(sqrt(sin((r.y - l.y) / 2) ** 2 + cos(r.y) * cos(l.y) * sin((r.x - l.x) / 2) ** 2)) <= 100)
+SELECT opa_account_num, service_name, count(*) AS requests, count(*) FILTER (WHERE status = 'Open') AS open_requests
+FROM near GROUP BY 1, 2"""
+
+INVESTIGATION_WAIT_BY_INCOME_SQL = f"""{BASE},{EDGES_CTE},
+cpts AS (SELECT cartodb_id, geometry.x AS x, geometry.y AS y FROM cc WHERE geometry IS NOT NULL),
+{_place("cpts", "p.cartodb_id", "cplaced")[1:]},
+quarters AS (
+  SELECT geoid, CAST(ceil(4 * row_number() OVER (ORDER BY median_household_income, geoid) / count(*) OVER ()) AS INT) AS quarter
+  FROM census_tracts JOIN tract_census USING (geoid) WHERE median_household_income >= 0),
+waits AS (
+  SELECT q.quarter, coalesce(c.initialinvestigation_date <= {_AS_OF}, false) AS done,
+         (epoch_us(CASE WHEN c.initialinvestigation_date <= {_AS_OF} THEN c.initialinvestigation_date ELSE {_AS_OF} END)
+          - epoch_us(c.complaintdate)) // {_DAY_US} AS day
+  FROM cc c JOIN cplaced p ON p.cartodb_id = c.cartodb_id JOIN quarters q ON q.geoid = p.geoid
+  WHERE c.complaintdate <= {_AS_OF}
+    AND (c.initialinvestigation_date IS NULL OR c.initialinvestigation_date >= c.complaintdate)),
+steps AS (
+  SELECT d.quarter, d.day, count(*) AS at_risk, count(*) FILTER (WHERE w.done AND w.day = d.day) AS investigated
+  FROM (SELECT DISTINCT quarter, day FROM waits WHERE done) d JOIN waits w ON w.quarter = d.quarter AND w.day >= d.day
+  GROUP BY 1, 2)
+SELECT quarter, day, at_risk, investigated,
+       (SELECT product(1 - e.investigated / e.at_risk) FROM steps e WHERE e.quarter = s.quarter AND e.day <= s.day) AS waiting_share
+FROM steps s"""
+
+_ADDRESS = "nullif(upper(trim(regexp_replace(address, '\\s+', ' ', 'g'))), '')"
+_ACCOUNT_TABLES = ("business_licenses", "complaints", "case_investigations", "violations")
+
+MISSING_ACCOUNT_RECOVERY_SQL = f"""WITH known AS ({" UNION ".join(
+    f"SELECT {_ADDRESS} AS place, opa_account_num AS a FROM {t} WHERE regexp_full_match(opa_account_num, '[0-9]{{9}}')"
+    for t in _ACCOUNT_TABLES)}),
+todo AS (SELECT 'public_cases_fc' AS table_name, cartodb_id, {_ADDRESS} AS place FROM public_cases_fc UNION ALL {" UNION ALL ".join(
+    f"SELECT DISTINCT '{t}', cartodb_id, {_ADDRESS} FROM {t} WHERE coalesce(trim(opa_account_num), '') = ''"
+    for t in _ACCOUNT_TABLES)})
+SELECT t.table_name, t.cartodb_id, count(DISTINCT k.a) AS accounts,
+       CASE WHEN count(DISTINCT k.a) = 1 THEN min(k.a) END AS opa_account_num
+FROM todo t LEFT JOIN known k ON k.place = t.place GROUP BY 1, 2"""

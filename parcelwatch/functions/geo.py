@@ -80,6 +80,16 @@ def point_in_rings(px: Column | str, py: Column | str, rings: Column | str) -> C
     return (total % 2) == 1
 
 
+def ring_sides(rings: Column | str) -> Column:
+    """The sides of all rings as pairs of points, the smaller point first; sides without length are left out."""
+    def sides(ring: Column) -> Column:
+        ends = F.transform(F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0))), lambda b, i: F.struct(
+            F.least(b, F.element_at(ring, i + 1)).alias("a"), F.greatest(b, F.element_at(ring, i + 1)).alias("b")))
+        return F.filter(ends, lambda s: s.getField("a") != s.getField("b"))
+
+    return F.flatten(F.transform(col(rings), sides))
+
+
 def ring_bounds(rings: Column | str) -> tuple[Column, Column, Column, Column]:
     """(min x, min y, max x, max y) over all vertices of all rings."""
     pts = F.flatten(col(rings))

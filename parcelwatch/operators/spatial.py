@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatch.functions.geo import EARTH_RADIUS_M, great_circle_m, point_in_rings, ring_bounds
+from parcelwatch.functions.geo import EARTH_RADIUS_M, great_circle_m, point_in_rings, ring_bounds, ring_sides
 from parcelwatch.operators.joins import bounded_broadcast
 
 DEFAULT_CELL_DEGREES = 0.005
@@ -84,3 +84,10 @@ def pairs_within(places: DataFrame, points: DataFrame, radius_m: float) -> DataF
     located = points.where("px IS NOT NULL AND py IS NOT NULL").select(
         "*", F.floor(F.col("py") / size).alias("_row"), F.pmod(F.floor(F.col("px") / size), F.lit(columns)).alias("_column"))
     return cells.join(located, ["_row", "_column"]).where(great_circle_m("x", "y", "px", "py") <= radius_m).drop("_row", "_column")
+
+
+def shared_side_neighbours(areas: DataFrame, id_col: str = "geoid", rings_col: str = "rings") -> DataFrame:
+    """(``id_col``, ``neighbour``) for every two areas whose rings share a side, in both directions."""
+    sides = areas.select(id_col, F.explode(F.array_distinct(ring_sides(rings_col))).alias("_side"))
+    others = sides.select(F.col(id_col).alias("neighbour"), "_side")
+    return sides.join(others, "_side").where(F.col(id_col) != F.col("neighbour")).select(id_col, "neighbour").distinct()

@@ -74,6 +74,26 @@ def least_squares(df: DataFrame, target: str, features: Sequence[str], min_rows:
     return spark.createDataFrame([(t, float(b), n) for t, b in zip(terms, beta)], schema)
 
 
+def getis_ord(values: DataFrame, neighbours: DataFrame, area: str, variable: str, value: str) -> DataFrame:
+    """Getis-Ord Gi* of every area and variable: how far the values around it lie from the overall mean.
+
+    ``values`` has a row per area and variable, ``neighbours`` (``area``, ``neighbour``) both directions of each
+    pair. Areas where a variable is null take no part in it. Adds ``neighbours`` and ``z``, which
+    is null where all values are equal or an area neighbours all others.
+    """
+    known = values.where(F.col(value).isNotNull()).select(area, variable, F.col(value).cast("double").alias(value))
+    overall = known.groupBy(variable).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd"),
+        (F.min(value) == F.max(value)).alias("_flat"))
+    beside = neighbours.join(known.select(F.col(area).alias("neighbour"), variable, F.col(value).alias("_beside")), "neighbour")
+    around = beside.groupBy(area, variable).agg(F.count(F.lit(1)).alias("_w"), F.sum("_beside").alias("_sum"))
+    rows = known.join(around, [area, variable], "left").join(overall, variable)
+    n, w = F.col("_n"), F.coalesce("_w", F.lit(0)) + 1
+    spread = F.col("_sd") * F.sqrt((n * w - w * w) / (n - 1))
+    z = (F.col(value) + F.coalesce("_sum", F.lit(0.0)) - w * F.col("_mean")) / spread
+    return rows.select(area, variable, value, (w - 1).alias("neighbours"), F.when(~F.col("_flat") & (w < n), z).alias("z"))
+
+
 def survival_curve(waits: DataFrame, group: str, wait: str, ended: str) -> DataFrame:
     """Kaplan-Meier curves: per group and time at which a wait ended, the share that waits longer.
 

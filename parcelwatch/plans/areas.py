@@ -17,8 +17,10 @@ from parcelwatch.functions.columns import (
     MICROS_PER_DAY, count_where, elapsed_micros, per_thousand, percent, ts_literal, whole_days,
 )
 from parcelwatch.operators.aggregates import exact_median
-from parcelwatch.operators.spatial import assign_area, pairs_within
-from parcelwatch.operators.stats import least_squares, pairwise_correlations, rate_with_interval, survival_curve
+from parcelwatch.operators.spatial import assign_area, pairs_within, shared_side_neighbours
+from parcelwatch.operators.stats import (
+    getis_ord, least_squares, pairwise_correlations, rate_with_interval, survival_curve,
+)
 from parcelwatch.plans import complaints as cmp
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.enforcement import account_enforcement_history
@@ -283,6 +285,15 @@ def approx_delay_percentiles_by_tract(cohort_rows: DataFrame, tracts: DataFrame,
     return agg.select("geoid", "n", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"))
 
 
+HOT_SPOT_VARIABLES = ("properties", "complaints", "investigations", "violations", "mean_investigation_days")
+
+
+def tract_hot_spots(tracts: DataFrame, rollup: DataFrame, response: DataFrame) -> DataFrame:
+    """Per tract and variable, whether the tract and its neighbours stand out from the city (Getis-Ord Gi*)."""
+    values = _long(rollup.join(response, "geoid", "left"), ["geoid"], HOT_SPOT_VARIABLES)
+    return getis_ord(values, shared_side_neighbours(tracts), "geoid", "variable", "value")
+
+
 def income_quarters(tracts: DataFrame, census: DataFrame) -> DataFrame:
     """(geoid, quarter): tracts in four groups of similar number by median household income, 1 the poorest."""
     known = tracts.select("geoid").join(census.where(F.col("median_household_income") >= 0), "geoid")
@@ -434,6 +445,11 @@ def approx_delay_percentiles_by_tract_query(spark: SparkSession, tables_dir: str
     return approx_delay_percentiles_by_tract(cmp.ComplaintInputs(t, cfg).cohort_complaints, t.census_tracts)
 
 
+def tract_hot_spots_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    a = AreaInputs(spark, tables_dir, cfg)
+    return tract_hot_spots(a.tables.census_tracts, a.rollup(), a.response())
+
+
 def investigation_wait_by_income_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = CityTables(spark, tables_dir)
     return investigation_wait_by_income(cmp.ComplaintInputs(t, cfg).cohort_complaints, t.census_tracts, t.tract_census, cfg)

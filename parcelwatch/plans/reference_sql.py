@@ -769,3 +769,23 @@ todo AS (SELECT 'public_cases_fc' AS table_name, cartodb_id, {_ADDRESS} AS place
 SELECT t.table_name, t.cartodb_id, count(DISTINCT k.a) AS accounts,
        CASE WHEN count(DISTINCT k.a) = 1 THEN min(k.a) END AS opa_account_num
 FROM todo t LEFT JOIN known k ON k.place = t.place GROUP BY 1, 2"""
+
+_HOT_SPOT_COLUMNS = ("properties", "complaints", "investigations", "violations")
+
+TRACT_HOT_SPOTS_SQL = f"""{AREA_CTES},{ROLLUP_CTE},{RESPONSE_CTE},
+vals AS ({" UNION ALL ".join(f"SELECT geoid, '{c}' AS variable, CAST({c} AS DOUBLE) AS value FROM rollup" for c in _HOT_SPOT_COLUMNS)}
+  UNION ALL SELECT geoid, 'mean_investigation_days', mean_investigation_days FROM resp
+  WHERE mean_investigation_days IS NOT NULL),
+corners AS (SELECT geoid, ring, unnest(ring) AS p, generate_subscripts(ring, 1) AS i
+            FROM (SELECT geoid, unnest(rings) AS ring FROM census_tracts)),
+sides AS (SELECT geoid, least(p, ring[i + 1]) AS a, greatest(p, ring[i + 1]) AS b FROM corners
+          WHERE i < len(ring) AND p != ring[i + 1]),
+beside AS (SELECT DISTINCT s.geoid, t.geoid AS other FROM sides s JOIN sides t ON s.a = t.a AND s.b = t.b AND s.geoid != t.geoid),
+pairs AS (SELECT v.variable, v.geoid, o.value FROM vals v JOIN beside b ON b.geoid = v.geoid
+          JOIN vals o ON o.geoid = b.other AND o.variable = v.variable),
+sums AS (SELECT v.geoid, v.variable, v.value, count(p.value) AS k, v.value + coalesce(sum(p.value), 0) AS t
+         FROM vals v LEFT JOIN pairs p ON p.geoid = v.geoid AND p.variable = v.variable GROUP BY v.geoid, v.variable, v.value),
+city AS (SELECT variable, count(*) AS n, avg(value) AS m, stddev_pop(value) AS s FROM vals GROUP BY 1)
+SELECT geoid, variable, value, k AS neighbours,
+       CASE WHEN s > 0 AND k + 1 < n THEN (t - (k + 1) * m) / (s * sqrt((n * (k + 1) - (k + 1) * (k + 1)) / (n - 1))) END AS z
+FROM sums JOIN city USING (variable)"""

@@ -22,6 +22,7 @@ CASES = [
     ("service_requests_near_properties", areas.service_requests_near_properties_query,
      sql.SERVICE_REQUESTS_NEAR_PROPERTIES_SQL),
     ("investigation_wait_by_income", areas.investigation_wait_by_income_query, sql.INVESTIGATION_WAIT_BY_INCOME_SQL),
+    ("tract_hot_spots", areas.tract_hot_spots_query, sql.TRACT_HOT_SPOTS_SQL),
     ("missing_account_recovery", landing.missing_account_recovery_query, sql.MISSING_ACCOUNT_RECOVERY_SQL),
 ]
 

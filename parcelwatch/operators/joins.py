@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,12 +25,12 @@ def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, rig
     return matched.unionByName(unmatched)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, row_bytes: Column, max_bytes: int) -> DataFrame:
+    """Marks ``df`` for broadcast only after checking that its rows hold at most ``max_bytes`` in all.
 
-    Beyond the bound the frame is returned unmarked and the planner falls back
-    to a shuffled join. Use for dimension tables whose size is fixed in
+    ``row_bytes`` is the size of a row. Beyond the bound the frame is returned unmarked and the
+    planner falls back to a shuffled join. Use for dimension tables whose size is fixed in
     principle (census tracts) but still worth verifying.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    total = df.agg(F.sum(row_bytes.cast("double"))).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df

@@ -20,7 +20,7 @@ from parcelwatch.functions.geo import EARTH_RADIUS_M, great_circle_m, point_in_r
 from parcelwatch.operators.joins import bounded_broadcast
 
 DEFAULT_CELL_DEGREES = 0.005
-MAX_BROADCAST_CELLS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def area_cells(areas: DataFrame, id_col: str = "geoid", rings_col: str = "rings",
@@ -49,11 +49,12 @@ def assign_area(points: DataFrame, areas: DataFrame, x_col: str = "x", y_col: st
     """Adds ``out_col``: the smallest id of the areas containing each point, null if none.
 
     Keeps every row of ``points`` once, in any order. The cell table is
-    broadcast only after its row count is checked; beyond the bound the join
+    broadcast only after its size is checked; beyond the bound the join
     is shuffled (and adaptive execution splits a crowded cell).
     """
     size = F.lit(cell)
-    cells = bounded_broadcast(area_cells(areas, id_col, rings_col, cell), MAX_BROADCAST_CELLS)
+    corners = F.aggregate("_candidates", F.lit(0), lambda n, c: n + F.size(F.flatten(c.getField("rings"))))
+    cells = bounded_broadcast(area_cells(areas, id_col, rings_col, cell), 64 + 32 * corners, MAX_BROADCAST_BYTES)
     px, py = F.col(x_col), F.col(y_col)
     located = points.withColumn("_cx", F.floor(px / size)).withColumn("_cy", F.floor(py / size))
     joined = located.join(cells, ["_cx", "_cy"], "left")

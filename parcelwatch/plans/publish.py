@@ -8,7 +8,7 @@ underscore names.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from parcelwatch.plans.outputs import run_key
 from parcelwatch.plans.report import materialized_report
 from parcelwatch.session import output_path
 from parcelwatch.sinks.files import read_csv_text, write_csv, write_geojson
-from parcelwatch.sinks.pointer import switch_to
+from parcelwatch.sinks.pointer import next_place, switch_to
 from parcelwatch.sources.geojson import read_geojson
 
 WEB_MERCATOR = 3857
@@ -108,16 +108,24 @@ def snapshot_history(snapshots: DataFrame, measures=CHANGE_MEASURES) -> DataFram
                        (F.col("value") - F.col("previous_value")).alias("change"))
 
 
+def _replace(publish: Callable[..., DataFrame], report: DataFrame, folder: str, cfg: ReportConfig) -> DataFrame:
+    """Publishes the report as the current files of ``folder`` and returns them read back."""
+    place = next_place(report.sparkSession, folder)
+    files = publish(report, place, cfg)
+    switch_to(report.sparkSession, folder, place)
+    return files
+
+
 # Runnable jobs over a folder of city tables.
 
 def property_report_csv_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    path = output_path(spark, "property_report_csv", run_key(tables_dir, cfg), uuid.uuid4().hex)
-    return publish_csv(materialized_report(spark, tables_dir, cfg), path, cfg)
+    folder = output_path(spark, "property_report_csv", run_key(tables_dir, cfg))
+    return _replace(publish_csv, materialized_report(spark, tables_dir, cfg), folder, cfg)
 
 
 def property_report_geojson_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    path = output_path(spark, "property_report_geojson", run_key(tables_dir, cfg), uuid.uuid4().hex)
-    return publish_geojson(materialized_report(spark, tables_dir, cfg), path, cfg)
+    folder = output_path(spark, "property_report_geojson", run_key(tables_dir, cfg))
+    return _replace(publish_geojson, materialized_report(spark, tables_dir, cfg), folder, cfg)
 
 
 def snapshot_table_path(spark: SparkSession, tables_dir: str) -> str:
@@ -153,12 +161,12 @@ def report_snapshot_history_query(spark: SparkSession, tables_dir: str, cfg: Rep
 def weekly_refresh(spark: SparkSession, tables_dir: str, out_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The scheduled run: the report computed once, then CSV, GeoJSON and the dated snapshot.
 
-    Each run writes its files into a folder of its own. Once all are complete,
-    the pointer in ``out_dir`` names that folder (``sinks.pointer.current`` reads it),
+    The files go where those of the last run but one are. Once all are complete,
+    the pointer in ``out_dir`` names their folder (``sinks.pointer.current`` reads it),
     so a run that fails leaves the published files as they were. A rerun for the same date
     replaces that date's snapshot partition.
     """
-    run = f"{out_dir}/runs/{cfg.as_of.isoformat()}-{uuid.uuid4().hex}"
+    run = next_place(spark, out_dir)
     report = materialized_report(spark, tables_dir, cfg)
     publish_csv(report, f"{run}/csv", cfg)
     publish_geojson(report, f"{run}/geojson", cfg)

@@ -1,9 +1,10 @@
-"""A file that names the current one of several published folders."""
+"""A file that names the current one of two published folders, which runs replace by turns."""
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 NAME = "CURRENT"
@@ -31,3 +32,15 @@ def switch_to(spark: SparkSession, folder: str, target: str) -> None:
 def current(spark: SparkSession, folder: str) -> str:
     """The folder that ``switch_to`` named last."""
     return spark.read.text(f"{folder}/{NAME}", wholetext=True).first()[0]
+
+
+def next_place(spark: SparkSession, folder: str) -> str:
+    """The one of the two subfolders ``a`` and ``b`` of ``folder`` that isn't current.
+
+    A run that overwrites it and then switches to it leaves the run before in place until the one after, so
+    readers can finish, a failed run does no harm, and no more than two sets of files are ever kept.
+    """
+    try:
+        return f"{folder}/{'b' if current(spark, folder).endswith('/a') else 'a'}"
+    except AnalysisException:
+        return f"{folder}/a"

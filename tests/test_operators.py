@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from parcelwatch.functions.columns import parse_text_timestamp, whole_days
 from parcelwatch.functions.geo import point_in_rings, point_wkt, to_web_mercator
+from parcelwatch.operators import spatial
 from parcelwatch.operators.aggregates import exact_median, latest_per_key, ordered_concat
 from parcelwatch.operators.components import bipartite_components
 from parcelwatch.operators.ranking import global_rank
@@ -82,6 +83,21 @@ def test_latest_per_key_matches_sort(spark):
     assert got == want
 
 
+def test_large_shapes_are_not_broadcast(spark, monkeypatch):
+    areas = spark.createDataFrame([("a", SQUARE), ("b", HOLED)], T.StructType([T.StructField("geoid", T.StringType()), T.StructField("rings", RINGS)]))
+    points = spark.createDataFrame([(0.5, 0.5), (9.0, 9.0)], "x double, y double")
+
+    def plan_and_rows():
+        placed = assign_area(points, areas, cell=1.0)
+        return placed._jdf.queryExecution().optimizedPlan().toString(), sorted(map(tuple, placed.collect()))
+
+    small, rows = plan_and_rows()
+    monkeypatch.setattr(spatial, "MAX_BROADCAST_BYTES", 1000)
+    large, same = plan_and_rows()
+    assert "strategy=broadcast" in small and "strategy=broadcast" not in large
+    assert rows == same == [(0.5, 0.5, "a"), (9.0, 9.0, None)]
+
+
 def test_medians_do_not_depend_on_reused_exchanges(spark):
     rows = spark.range(400_000).select((F.col("id") % 3).alias("k"), F.floor(F.rand(5) * 100_000).alias("v"))
     want = {r["k"]: r["m"] for r in rows.groupBy("k").agg(F.median("v").alias("m")).collect()}

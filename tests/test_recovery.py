@@ -34,6 +34,14 @@ def test_failed_refresh_leaves_published_files(spark, sf0001, tmp_path, monkeypa
     assert current(spark, str(tmp_path)) != folder
 
 
+def test_repeated_runs_keep_one_set_of_files_besides_the_current(spark, sf0001, tmp_path):
+    rows = publish.weekly_refresh(spark, sf0001, str(tmp_path)).count()
+    for _ in range(3):
+        publish.weekly_refresh(spark, sf0001, str(tmp_path))
+        assert read_csv_text(spark, f"{current(spark, str(tmp_path))}/csv", ["a"]).count() == rows
+    assert {p.name for p in tmp_path.iterdir() if p.is_dir()} == {"a", "b", "snapshots"}
+
+
 def test_csv_keeps_every_text_value(spark, sf001):
     rows = report.property_report_query(spark, sf001)
     back = publish.property_report_csv_query(spark, sf001)

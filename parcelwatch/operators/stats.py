@@ -7,6 +7,7 @@ only the fixed-size result is handled on the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -38,6 +39,35 @@ def pairwise_correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     return sums.select(F.inline(F.array(*rows)))
 
 
+# Cumulative Poisson probabilities of mean 1: how often a row is drawn when as many are drawn as there are.
+POISSON_1 = tuple(sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(10))
+
+
+def correlation_limits(df: DataFrame, key: str, variables: Sequence[str], draws: int = 1000, tail: float = 0.025) -> DataFrame:
+    """``pairwise_correlations`` with bootstrap limits ``low`` and ``high``, null where r is.
+
+    Each of ``draws`` samples takes every row as often as a Poisson number says that is
+    fixed by ``key`` and the sample's number, so all samples come from one pass and are the same in
+    every run. The limits cut off a share ``tail`` of the samples' correlations on either side; samples without a
+    defined one are ignored.
+    """
+    pairs = list(combinations(variables, 2))
+    share = (F.pmod(F.xxhash64(F.col(key), F.col("_draw")), F.lit(2**40)) + 0.5) / 2.0**40
+    times = F.size(F.filter(F.array(*map(F.lit, POISSON_1)), lambda limit: limit <= share))
+    drawn = df.select(key, *variables).withColumn("_draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).repartition(key, "_draw")
+    drawn = drawn.withColumn("_times", times).where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("_a"), F.col(b).cast("double").alias("_b"))
+                      for a, b in pairs])
+    samples = drawn.select("_draw", F.inline(cells)).where("_a IS NOT NULL AND _b IS NOT NULL").groupBy("_draw", "col_a", "col_b").agg(
+        F.regr_sxy("_a", "_b").alias("_sxy"), (F.regr_sxx("_a", "_b") * F.regr_syy("_a", "_b")).alias("_spread"))
+    # rounded, as sums depend on the rows' order in their last digits
+    samples = samples.where("_spread > 0").withColumn("_r", F.round(F.col("_sxy") / F.sqrt("_spread"), 12))
+    limits = samples.groupBy("col_a", "col_b").agg(F.percentile("_r", F.array(F.lit(tail), F.lit(1 - tail))).alias("_limits"))
+    found = pairwise_correlations(df, variables).join(limits, ["col_a", "col_b"], "left")
+    low, high = (F.when(F.col("r").isNotNull(), F.col("_limits")[i]) for i in (0, 1))
+    return found.select("col_a", "col_b", "r", "n", low.alias("low"), high.alias("high"))
+
+
 def least_squares(df: DataFrame, target: str, features: Sequence[str], min_rows: int) -> DataFrame:
     """Ordinary least squares of ``target`` on an intercept and ``features``.
 

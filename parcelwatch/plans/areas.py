@@ -17,9 +17,10 @@ from parcelwatch.functions.columns import (
     MICROS_PER_DAY, count_where, elapsed_micros, per_thousand, percent, ts_literal, whole_days,
 )
 from parcelwatch.operators.aggregates import exact_median
+from parcelwatch.operators.clusters import density_clusters
 from parcelwatch.operators.spatial import assign_area, pairs_within, shared_side_neighbours
 from parcelwatch.operators.stats import (
-    getis_ord, least_squares, pairwise_correlations, rate_with_interval, survival_curve,
+    correlation_limits, getis_ord, least_squares, pairwise_correlations, rate_with_interval, survival_curve,
 )
 from parcelwatch.plans import complaints as cmp
 from parcelwatch.plans import licenses as lic
@@ -186,6 +187,18 @@ def correlation_matrix(demographics: DataFrame, response: DataFrame) -> DataFram
     return pairwise_correlations(tract_table(demographics, response), CORRELATION_VARIABLES)
 
 
+def correlation_confidence(demographics: DataFrame, response: DataFrame) -> DataFrame:
+    """The correlation matrix with 95% bootstrap limits, to tell differences between tracts from chance."""
+    return correlation_limits(tract_table(demographics, response), "geoid", CORRELATION_VARIABLES)
+
+
+def site_clusters(universe: DataFrame, radius_m: float = 500.0, min_sites: int = 3) -> DataFrame:
+    """Report properties that crowd together, each account at its smallest (x, y) location."""
+    x, y = F.col("geometry").getField("x"), F.col("geometry").getField("y")
+    sites = universe.where(x.isNotNull() & y.isNotNull()).groupBy("opa_account_num").agg(F.min(F.struct(x.alias("x"), y.alias("y"))).alias("at"))
+    return density_clusters(sites.select("opa_account_num", "at.x", "at.y"), "opa_account_num", radius_m, min_sites)
+
+
 def tract_response_regression(demographics: DataFrame, response: DataFrame, min_tracts: int = 5) -> DataFrame:
     """OLS of tract mean investigation days on black and hispanic shares and income in thousands."""
     rows = tract_table(demographics, response).withColumn(
@@ -445,6 +458,17 @@ def approx_delay_percentiles_by_tract_query(spark: SparkSession, tables_dir: str
     return approx_delay_percentiles_by_tract(cmp.ComplaintInputs(t, cfg).cohort_complaints, t.census_tracts)
 
 
+def correlation_confidence_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    a = AreaInputs(spark, tables_dir, cfg)
+    # stored, as the matrix and the samples both read it
+    return correlation_confidence(materialize(a.demographics()), materialize(a.response()))
+
+
+def site_clusters_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT, radius_m: float = 500.0,
+                        min_sites: int = 3) -> DataFrame:
+    return site_clusters(ReportInputs(CityTables(spark, tables_dir), cfg).universe, radius_m, min_sites)
+
+
 def tract_hot_spots_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     a = AreaInputs(spark, tables_dir, cfg)
     return tract_hot_spots(a.tables.census_tracts, a.rollup(), a.response())

@@ -789,3 +789,9 @@ city AS (SELECT variable, count(*) AS n, avg(value) AS m, stddev_pop(value) AS s
 SELECT geoid, variable, value, k AS neighbours,
        CASE WHEN s > 0 AND k + 1 < n THEN (t - (k + 1) * m) / (s * sqrt((n * (k + 1) - (k + 1) * (k + 1)) / (n - 1))) END AS z
 FROM sums JOIN city USING (variable)"""
+
+PROPERTY_REPORT_FOUND_PRIORITIES_SQL = f"""{REPORT_CTES},
+v AS (SELECT * FROM violations WHERE casecreateddate >= {_SINCE} AND opa_account_num IN (SELECT opa_account_num FROM report)),
+t AS (SELECT opa_account_num, count(*) AS total_violations FROM v GROUP BY 1)
+SELECT opa_account_num, caseprioritydesc, count(*) AS violations, any_value(total_violations) AS total_violations
+FROM v JOIN t USING (opa_account_num) WHERE caseprioritydesc IS NOT NULL GROUP BY 1, 2"""

@@ -9,15 +9,21 @@ report to one row per account for anything that sums account measures.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.config import DEFAULT, ReportConfig
+from parcelwatch.config import DEFAULT, ReportConfig, column_label
 from parcelwatch.operators.aggregates import fill_zero
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.complaints import SUMMARY_COLUMNS, ComplaintInputs, complaint_summary, unlicensed_properties
-from parcelwatch.plans.enforcement import investigation_summary, priority_names, violation_summary
-from parcelwatch.session import materialize
+from parcelwatch.plans.enforcement import (
+    investigation_summary, priority_names, violation_summary, violations_since,
+)
+from parcelwatch.plans.outputs import run_key
+from parcelwatch.session import materialize, output_path
+from parcelwatch.sinks.pointer import next_place, switch_to
 from parcelwatch.sources.tables import CityTables
 
 MEAN_COLUMNS = ("mean_time_to_investigation", "time_to_resolution")
@@ -99,8 +105,55 @@ def materialized_report(spark: SparkSession, tables_dir: str, cfg: ReportConfig
     return materialize(build_report(spark, tables_dir, cfg))
 
 
+def found_priority_counts(violations: DataFrame, report: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per report account and priority label that its violations have: their number, beside the account's total."""
+    counts = violations_since(violations, cfg).groupBy("opa_account_num", "caseprioritydesc").agg(F.count(F.lit(1)).alias("violations"))
+    totals = counts.groupBy("opa_account_num").agg(F.sum("violations").alias("total_violations"))
+    members = report.select("opa_account_num").distinct()
+    return counts.where(F.col("caseprioritydesc").isNotNull()).join(totals, "opa_account_num").join(members, "opa_account_num", "left_semi").select(
+        "opa_account_num", "caseprioritydesc", "violations", "total_violations")
+
+
+def found_priority_columns(labels: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """{label: column name}; labels that differ in case or blanks only get a number to tell their columns apart."""
+    used, names = {c.lower() for c in taken}, {}
+    for label in sorted(labels):
+        name = stem = column_label(label)
+        number = 1
+        while name.lower() in used:
+            number += 1
+            name = f"{stem}_{number}"
+        used.add(name.lower())
+        names[label] = name
+    return names
+
+
+def report_with_found_priorities(report: DataFrame, counts: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The report with one violation column for each label in ``counts`` in place of the listed ones.
+
+    The labels, one for each column, are all that the driver sees.
+    """
+    kept = [c for c in report.columns if c not in (*priority_names(cfg), "total_violations")]
+    names = found_priority_columns([r[0] for r in counts.select("caseprioritydesc").distinct().collect()], [*kept, "total_violations"])
+    by_label = counts.groupBy("opa_account_num").agg(F.map_from_entries(F.collect_list(F.struct("caseprioritydesc", "violations"))).alias("_found"))
+    zero = F.lit(0).cast("bigint")
+    return report.join(by_label, "opa_account_num", "left").select(
+        *kept, *[F.coalesce(F.try_element_at("_found", F.lit(label)), zero).alias(name) for label, name in names.items()], "total_violations")
+
+
 # Runnable jobs over a folder of city tables.
 
+def property_report_found_priorities_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Stores the report with a column for each priority found, and returns these columns' counts in long form."""
+    report = materialized_report(spark, tables_dir, cfg)
+    counts = materialize(found_priority_counts(CityTables(spark, tables_dir).violations, report, cfg))
+    folder = output_path(spark, "property_report_found_priorities", run_key(tables_dir, cfg))
+    place = next_place(spark, folder)
+    report_with_found_priorities(report, counts, cfg).write.mode("overwrite").parquet(place)
+    switch_to(spark, folder, place)
+    return counts
+
+
 def property_universe_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return ReportInputs(CityTables(spark, tables_dir), cfg).universe
 

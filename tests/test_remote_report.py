@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import types as T
 
 from parcelwatch.config import DEFAULT
-from parcelwatch.plans.remote_report import remote_property_report
+from parcelwatch.plans.remote_report import remote_property_report, remote_report_run
 from parcelwatch.plans.report import property_report_query
 from parcelwatch.session import ship_package
+from parcelwatch.sinks.pointer import current
 from parcelwatch.sources.remote import CitySqlReader
 from parcelwatch.sources.tables import CITY_TABLES, table_path
 from tests.compare import spark_rows
@@ -42,6 +43,36 @@ def test_remote_report_equals_the_report_of_its_tables(spark, sf0001, tmp_path):
     assert spark_rows(remote.select(*local.columns)) == rows and len(rows) > 0
 
 
+CONDITIONS = {"business_licenses": ("licensetype", "mostrecentissuedate"), "public_cases_fc": ("service_name", "requested_datetime"),
+              "complaints": ("complaintcodename", "complaintdate"), "case_investigations": ("investigationcompleted",),
+              "violations": ("casecreateddate",)}
+
+
+def strict_service(url: str, sql: str) -> dict:
+    """``table_service`` in short pages, if the request states the table's conditions and the folder holds no file ``down``."""
+    table = next(t for t in CITY_TABLES if f'FROM "{t}"' in sql)
+    if os.path.exists(os.path.join(url, "down")) or any(f'"{c}"' not in sql.partition("WHERE")[2] for c in CONDITIONS[table]):
+        raise ConnectionError(sql)
+    answer = table_service(url, sql)
+    return {"rows": answer["rows"][:700]}
+
+
+def test_a_failed_run_leaves_the_one_before(spark, sf0001, tmp_path):
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+    service = tmp_path / "service"
+    service.mkdir()
+    for t in CITY_TABLES:
+        os.symlink(table_path(sf0001, t), service / f"{t}.parquet")
+    options = {"transport": "tests.test_remote_report:strict_service", "geometry_sql": POINT_SQL, "partitions": 2}
+    folder, want = str(tmp_path / "out"), spark_rows(property_report_query(spark, sf0001))
+    assert spark_rows(remote_report_run(spark, str(service), folder, **options)) == want
+    place = current(spark, folder)
+    (service / "down").touch()
+    with pytest.raises(Exception, match="ConnectionError"):
+        remote_report_run(spark, str(service), folder, **options)
+    assert current(spark, folder) == place and spark_rows(spark.read.parquet(f"{place}/report")) == want
+
+
 REPEATED_IDS = [(1, "a"), (2, "b"), (2, "c"), (2, "c"), (2, "d"), (3, "e"), (5, "f"), (5, "g")]
 
 

@@ -30,8 +30,10 @@ from parcelwatch.llm.storage import stored
 CAPACITY = 1024
 #: The id after each document.
 END = 0
-#: Characters in the words whose ids a worker remembers at a time; with the ids some 100 MB.
-REMEMBERED = 5_000_000
+#: Characters in the words whose ids a worker remembers at a time; with the ids some 150 MB.
+REMEMBERED = 8_000_000
+#: Texts that are encoded together.
+TEXTS = 1_024
 # what \s means to Python but not to tokenizers, \x1c to \x1f, belongs to words
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: A word with the space before it, or white space that belongs to no word.
@@ -56,6 +58,7 @@ class Encoder:
         self.special = [x["content"] for x in settings["added_tokens"]]
         self.line_end = self._ids("\n")[0] if self.by_word else None
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.size = 0
 
     def _ids(self, text: str) -> np.ndarray:
@@ -71,21 +74,23 @@ class Encoder:
         data = ids.tobytes()
         self.known.update((x, data[start:end]) for x, start, end in zip(words, [0, *(x + 4 for x in ends)], ends, strict=False))
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        for text in texts:
-            if not self.by_word or any(x in text for x in self.special):
-                yield self._ids(text).tobytes()
-                continue
-            pieces = _PIECE.findall(text)
-            fresh = set(pieces).difference(self.known)
-            self.size += sum(map(len, fresh))
-            if self.size > REMEMBERED:
-                self.known.clear()
-                fresh = set(pieces)
-                self.size = sum(map(len, fresh))
-            if fresh:
-                self._learn(fresh)
-            yield b"".join(map(self.known.__getitem__, pieces))
+    def _look_up(self, pieces: set[str]) -> None:
+        """Have ``known`` hold all ``pieces``. When it is full it becomes ``earlier``, from which words in use come back."""
+        if self.size > REMEMBERED / 2:
+            self.known, self.earlier, self.size = {}, self.known, 0
+        fresh = pieces.difference(self.known)
+        self.size += sum(map(len, fresh))
+        met = fresh.intersection(self.earlier)
+        self.known.update((x, self.earlier[x]) for x in met)
+        if fresh := fresh - met:
+            self._learn(fresh)
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        texts = list(texts)
+        whole = [not self.by_word or any(x in text for x in self.special) for text in texts]
+        split = [[] if w else _PIECE.findall(text) for text, w in zip(texts, whole)]
+        self._look_up(set().union(*split))
+        return [self._ids(text).tobytes() if w else b"".join(map(self.known.__getitem__, pieces)) for text, w, pieces in zip(texts, whole, split)]
 
 
 @lru_cache(maxsize=1)
@@ -102,8 +107,8 @@ def _tokenize(definition, capacity: int):
         classes = capacity.bit_length()
         task, cut = TaskContext.get().partitionId(), np.zeros(classes, np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, TEXTS):
+                rows = batch.slice(start, TEXTS)
                 ids = [x + END.to_bytes(4, "little") for x in encoder.encode(x or "" for x in rows["text"].to_pylist())]
                 tokens = np.array([len(x) // 4 for x in ids])
                 pieces = tokens[:, None] >> np.arange(classes)

@@ -39,7 +39,8 @@ _NEXT = "|".join([
 ])
 
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # the part before the @ has 64 characters at most, which also keeps long unbroken texts quick to search
+    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "credential": r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?)[^\s\"'<>]{6,}",
     "access_key": r"\bA(?:KIA|SIA)[0-9A-Z]{16}\b",
     "secret": r"\b[0-9a-f]{32,64}\b",
@@ -300,7 +301,8 @@ def pseudonymize(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``pseudonyms`` (kind, start and stop of each).
 
     Whole texts are searched; null texts stay null, and what fails its validation
-    stays. ``back`` restores the original values with the same key, at the places that
+    stays. Not looked for are IPv6 addresses, IBANs in lower case and phone numbers without a plus sign that
+    aren't written in groups of three, three and four digits. ``back`` restores the original values with the same key, at the places that
     ``pseudonyms`` names. Without that column they are searched for, and numbers side by
     side can be taken for another one. Each row stands for itself, so repeated rows get
     equal results. Other columns pass through.

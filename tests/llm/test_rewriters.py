@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 from random import Random
 
@@ -91,6 +92,26 @@ def test_long_conversations_are_cut_between_turns(spark):
     assert len(parts) > 1 and sum(len(chat.read_turns(x["text"])) for x in parts) == 5000
 
 
+def test_long_unbroken_texts_are_searched_in_linear_time():
+    start = time.process_time()
+    for letters in ("0123456789abcdef", "x", "7", "a.b-"):
+        text = letters * (1_000_000 // len(letters))
+        # a made-up address
+        hidden, spans = pseudonyms.pseudonymize_text(f"{text} jo.doe@example.org", b"key")
+        assert hidden.startswith(text) and [x["kind"] for x in spans] == ["email"]
+    assert time.process_time() - start < 20
+
+
+def test_words_in_use_outlive_a_full_memory(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 400)
+    definition = open(tokenizer_file(), encoding="utf-8").read()
+    small, fresh = packing.Encoder(definition), packing.Encoder(definition)
+    for i in range(40):
+        texts = [f"often used words {i} and {'new' * (i % 7)}{i}\n\n", "", f"more {i * i}"]
+        assert small.encode(texts) == [fresh._ids(x).tobytes() for x in texts]
+        assert " words" in small.known and len(small.known) + len(small.earlier) < 200
+
+
 def test_pseudonyms_keep_format_and_can_be_restored(spark):
     # made-up personal data and credentials
     texts = [

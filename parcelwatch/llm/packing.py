@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,21 +30,24 @@ from parcelwatch.llm.storage import stored
 CAPACITY = 1024
 #: The id after each document.
 END = 0
-#: Characters in the words whose ids a worker remembers at a time; with the ids some 150 MB.
-REMEMBERED = 8_000_000
-#: Texts that are encoded together.
-TEXTS = 1_024
-# what \s means to Python but not to tokenizers, \x1c to \x1f, belongs to words
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: A word with the space before it, or white space that belongs to no word.
-_PIECE = re.compile(rf" ?{_OTHER}+|{_SPACE}+(?!{_OTHER})|{_SPACE}+")
+#: How byte-level tokenizers cut a text before they look at its bytes.
+_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Runs without a cut, for which merging pairs one after the other would take time with the square of their length.
+_LONG_RUN = re.compile(r"\S{400}|\s{400}")
+
+
+def _byte_values() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, 256 and up for others."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [x for x in range(256) if x not in printable]
+    return {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(others)}
 
 
 class Encoder:
-    """Token ids as little-endian unsigned 32-bit numbers, by the ``tokenizers`` library.
+    """Token ids as little-endian unsigned 32-bit numbers, as the ``tokenizers`` library gives them.
 
-    A byte-level tokenizer never joins characters across the end of a word, so each
-    word with the space before it is encoded once and then remembered.
+    Where a byte-level tokenizer's ids follow the order of its merges, ``tiktoken`` finds the same ids in a
+    fraction of the time. It is left out for texts with special tokens or very long words.
     """
 
     def __init__(self, definition: str):
@@ -53,44 +56,31 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         settings = json.loads(definition)
-        split = settings["pre_tokenizer"] or {}
-        self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not settings["normalizer"]
         self.special = [x["content"] for x in settings["added_tokens"]]
-        self.line_end = self._ids("\n")[0] if self.by_word else None
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
-        self.size = 0
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of ``pieces``. The words among them are encoded as one text with a line each."""
-        spaces = set(filter(str.isspace, pieces))
-        self.known.update((x, self._ids(x).tobytes()) for x in spaces)
-        words = list(pieces - spaces)
-        ids = self._ids("".join(x + "\n" for x in words))
-        ends = (4 * np.flatnonzero(ids == self.line_end)).tolist()
-        data = ids.tobytes()
-        self.known.update((x, data[start:end]) for x, start, end in zip(words, [0, *(x + 4 for x in ends)], ends, strict=False))
-
-    def _look_up(self, pieces: set[str]) -> None:
-        """Have ``known`` hold all ``pieces``. When it is full it becomes ``earlier``, from which words in use come back."""
-        if self.size > REMEMBERED / 2:
-            self.known, self.earlier, self.size = {}, self.known, 0
-        fresh = pieces.difference(self.known)
-        self.size += sum(map(len, fresh))
-        met = fresh.intersection(self.earlier)
-        self.known.update((x, self.earlier[x]) for x in met)
-        if fresh := fresh - met:
-            self._learn(fresh)
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        texts = list(texts)
-        whole = [not self.by_word or any(x in text for x in self.special) for text in texts]
-        split = [[] if w else _PIECE.findall(text) for text, w in zip(texts, whole)]
-        self._look_up(set().union(*split))
-        return [self._ids(text).tobytes() if w else b"".join(map(self.known.__getitem__, pieces)) for text, w, pieces in zip(texts, whole, split)]
+        self.fast = self._by_rank(settings)
+
+    def _by_rank(self, settings: dict):
+        """The tokenizer as an encoding of ``tiktoken``, or None if that could give other ids."""
+        model, split = settings["model"], settings["pre_tokenizer"] or {}
+        plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not settings["normalizer"]
+        if not plain or model["type"] != "BPE" or model.get("dropout") or model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"):
+            return None
+        merged = [model["vocab"]["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
+        byte = _byte_values()
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items() if token not in self.special}
+        if any(a >= b for a, b in zip(merged, merged[1:])) or len(ranks) != 256 + len(merged) or merged[0] < max(ranks[bytes([x])] for x in range(256)):
+            return None
+        from tiktoken import Encoding
+
+        return Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def slow(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        if self.fast is None or any(x in text for x in self.special) or _LONG_RUN.search(text):
+            return self.slow(text)
+        return self.fast.encode_to_numpy(text).astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -102,14 +92,14 @@ def _tokenize(definition, capacity: int):
     """Adds a document's ids and how many pieces of each class its task has cut before it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # workers outlive their tasks, and so does what they remember
+        # workers outlive their tasks, and so does the tokenizer that they have read
         encoder = _encoder(definition.value)
         classes = capacity.bit_length()
         task, cut = TaskContext.get().partitionId(), np.zeros(classes, np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                rows = batch.slice(start, TEXTS)
-                ids = [x + END.to_bytes(4, "little") for x in encoder.encode(x or "" for x in rows["text"].to_pylist())]
+            for start in range(0, batch.num_rows, 256):
+                rows = batch.slice(start, 256)
+                ids = [encoder.encode(x or "") + END.to_bytes(4, "little") for x in rows["text"].to_pylist()]
                 tokens = np.array([len(x) // 4 for x in ids])
                 pieces = tokens[:, None] >> np.arange(classes)
                 pieces[:, :-1] &= 1

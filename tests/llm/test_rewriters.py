@@ -102,14 +102,16 @@ def test_long_unbroken_texts_are_searched_in_linear_time():
     assert time.process_time() - start < 20
 
 
-def test_words_in_use_outlive_a_full_memory(monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED", 400)
-    definition = open(tokenizer_file(), encoding="utf-8").read()
-    small, fresh = packing.Encoder(definition), packing.Encoder(definition)
-    for i in range(40):
-        texts = [f"often used words {i} and {'new' * (i % 7)}{i}\n\n", "", f"more {i * i}"]
-        assert small.encode(texts) == [fresh._ids(x).tobytes() for x in texts]
-        assert " words" in small.known and len(small.known) + len(small.earlier) < 200
+def test_both_libraries_give_the_same_ids():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = packing.Encoder(file.read())
+    assert encoder.fast
+    r = Random(5)
+    vocabulary = [encoder.tokenizer.decode([i]) for i in range(encoder.tokenizer.get_vocab_size() - 1)]
+    texts = [*vocabulary, "x" * 300_000, " " * 300_000, "<|endoftext|> it's"]
+    texts += ["".join(r.choices(["a", "aa", "é", "'ll", "'S", " ", "  ", "\n", "\t", "\x1c", "\u3000", "\xa0", "7", "12", "-", "日本", "🙂", "\u0301", "\0"], k=60)) for _ in range(3000)]
+    texts += ["".join(r.choices(vocabulary, k=40)) for _ in range(3000)]
+    assert all(encoder.encode(x) == encoder.slow(x) for x in texts)
 
 
 def test_pseudonyms_keep_format_and_can_be_restored(spark):

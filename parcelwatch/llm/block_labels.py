@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -19,12 +21,14 @@ class SequenceLabeller:
         self.weights |= {f"c{d}": np.repeat(np.float32([0, 1, 0, 0]), hidden) for d in "fb"}
         self.weights |= {"o": (draw.normal(size=2 * hidden) / 4).astype(np.float32), "p": np.zeros(1, np.float32)}
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, d: str, keep: list | None = None) -> np.ndarray:
-        """Hidden states at each step; padding leaves the state as it is."""
+    def _read(self, x: np.ndarray, mask: np.ndarray, d: str, keep: list | None = None, state: list | None = None) -> np.ndarray:
+        """Hidden states at each step; padding leaves the state as it is. ``state`` is where the reading starts, and then where it ended."""
         n, steps, _ = x.shape
         k, w = self.hidden, self.weights
         given = x.reshape(n * steps, -1) @ w["x" + d] + w["c" + d]
         given, h, c = given.reshape(n, steps, -1), np.zeros((n, k), np.float32), np.zeros((n, k), np.float32)
+        if state:
+            h, c = state
         out = np.zeros((n, steps, k), np.float32)
         for t in range(steps) if d == "f" else reversed(range(steps)):
             gates = given[:, t] + h @ w["h" + d]
@@ -36,12 +40,25 @@ class SequenceLabeller:
                 keep.append((t, i, f, o, g, c, h, np.tanh(new), m))
             c, h = np.where(m, new, c), np.where(m, o * np.tanh(new), h)
             out[:, t] = h
+        if state is not None:
+            state[:] = h, c
         return out
 
     def predict(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
         both = np.concatenate([self._read(x, mask, "f"), self._read(x, mask, "b")], axis=2)
         return _sigmoid(both @ self.weights["o"] + self.weights["p"])
 
+    def predict_long(self, vectors: Callable[[int, int], np.ndarray], steps: int, width: int) -> np.ndarray:
+        """``predict`` for one sequence too long to hold: ``vectors`` makes those from one step to another, ``width`` at a time."""
+        score = np.full(steps, self.weights["p"][0], np.float32)
+        starts = range(0, steps, width)
+        for d, part, order in (("f", slice(0, self.hidden), starts), ("b", slice(self.hidden, None), reversed(starts))):
+            state: list[np.ndarray] = []
+            for start in order:
+                x = vectors(start, min(start + width, steps))[None]
+                score[start : start + width] += self._read(x, np.ones(x.shape[:2], bool), d, state=state)[0] @ self.weights["o"][part]
+        return _sigmoid(score)
+
     def _gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         n, steps, features = x.shape
         k, w, kept = self.hidden, self.weights, {"f": [], "b": []}

@@ -24,13 +24,16 @@ from parcelwatch.llm.sample_pages import PageMaker
 
 #: Made-up pages that the labeller learns from, and how often it sees them.
 TRAINING_PAGES, EPOCHS = 2500, 6
-PATH_SIZE, WORD_SIZE = 224, 32
+PATH_SIZE, WORD_SIZE = 960, 64
 #: Blocks labelled at a time, padding included.
-STEPS = 2**15
+STEPS = 2**13
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Formulas and drawings, whose text belongs to the line that they stand in.
+INLINE |= frozenset("math semantics mrow mi mn mo ms mtext msup msub msubsup mfrac msqrt mroot mstyle mfenced munder mover munderover svg g path text tspan desc metadata annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript svg math object iframe select textarea".split())
+#: Elements whose text no reader sees, or that belong to forms.
+HIDDEN = frozenset("script style template iframe select textarea annotation annotation-xml desc metadata".split())
 #: Elements that end an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "option": {"option"}}
 _NAME = re.compile(r"[a-z]+")
@@ -59,7 +62,12 @@ class Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.path[position:]
 
+    def known(self, tag: str) -> str:
+        """The title of a drawing describes it and is not shown, unlike what its name says elsewhere."""
+        return "desc" if tag == "title" and any(x == "svg" for x, _ in self.path) else tag
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        tag = self.known(tag)
         if tag not in INLINE:
             self.flush()
         if tag == "br":
@@ -85,6 +93,7 @@ class Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        tag = self.known(tag)
         if tag not in INLINE:
             self.flush()
         for position in range(len(self.path) - 1, -1, -1):
@@ -111,11 +120,12 @@ def blocks(html: str) -> list[tuple[tuple, str, int]]:
     return parser.found
 
 
-@lru_cache(maxsize=50_000)
+@lru_cache(maxsize=10_000)
 def _path_vector(path: tuple) -> np.ndarray:
-    """Hashed elements and names of a path; the two innermost elements count once more as such."""
+    """Hashed elements and names of a path; the two innermost elements and the innermost names count once more as such."""
     vector = np.zeros(PATH_SIZE, np.float32)
     tokens = [x for tag, names in path for x in (tag, *(f".{n}" for n in names))] + [f"{i}>{tag}" for i, (tag, _) in enumerate(reversed(path[-2:]))]
+    tokens += [f"0.{n}" for n in next((names for _, names in reversed(path) if names), ())]
     for token in set(tokens):
         code = crc32(token.encode())
         vector[code % PATH_SIZE] += 1 if code & 2**20 else -1
@@ -172,7 +182,11 @@ def main_texts(pages: list[str], labeller: SequenceLabeller) -> list[str]:
         group = [order.pop()]
         while order and (len(group) + 1) * len(found[group[0]]) <= STEPS and 2 * len(found[order[-1]]) > len(found[group[0]]):
             group.append(order.pop())
-        likely = labeller.predict(*_padded([_vectors(found[i]) for i in group]))
+        if len(found[group[0]]) > STEPS:
+            page = found[group[0]]
+            likely = [labeller.predict_long(lambda a, b: _vectors(page[a:b]), len(page), STEPS)]
+        else:
+            likely = labeller.predict(*_padded([_vectors(found[i]) for i in group]))
         for i, row in zip(group, likely):
             out[i] = "\n\n".join(text for (_, text, _), p in zip(found[i], row) if p > 0.5)
     return out
@@ -181,7 +195,7 @@ def main_texts(pages: list[str], labeller: SequenceLabeller) -> list[str]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the article of ``html`` as ``text``, "" if there is none or html is null.
 
-    Every row is extracted on its own, from its whole html. A column named text is replaced, others pass through.
+    Every row is extracted on its own, from its whole html; pages of very many blocks are labelled in parts. A column named text is replaced, others pass through.
     """
     labeller = pages.sparkSession.sparkContext.broadcast(train_labeller())
     plain = pages.drop("text")

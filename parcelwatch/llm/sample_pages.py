@@ -86,7 +86,7 @@ class PageMaker:
         """``parts`` inside up to ``most`` more elements."""
         r = self.random
         for _ in range(r.randint(0, most)):
-            element = r.choice(("div", "div", "div", "section", "main", "center"))
+            element = r.choice(("div", "div", "div", "div", "section", "section", "main", "center"))
             name = " ".join(r.choice(names) if r.random() < 0.6 else "".join(r.choices(SYLLABLES, k=2)) for _ in range(r.choice((0, 1, 1, 1, 2, 4))))
             parts = [(f'<{element} {r.choice(("class", "id"))}="{name}">' if name else f"<{element}>", None), *parts, (f"</{element}>", None)]
         return parts

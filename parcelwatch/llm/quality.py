@@ -3,14 +3,14 @@
 Every document gets counts of its words, symbols, repeated lines and repeated
 passages. Each rule compares one share made of these counts with a cutoff. The
 cutoffs are not set by hand: labelled good documents are a holdout on which the
-exact binomial test says how strict a rule may be in each language before it
-rejects more good documents than allowed.
+exact binomial test says how strict the rules may be together in each language
+before they reject more good documents than allowed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from math import log
+from math import log, prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,11 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 
-#: Of the good documents of a stratum, the share that each rule may reject.
+#: Of the good documents of a stratum, the share that all rules together may reject.
 FALSE_REJECTION = 0.05
-#: Chance that this bound fails for any rule in any stratum.
+#: Chance that this bound fails in any stratum.
 ERROR = 0.05
-#: Of the labelled documents that a cutoff rejects, the least share that must be bad ones.
+#: Of the labelled documents that a stricter cutoff rejects in addition, the least share that must be bad ones.
 PRECISION = 0.9
 
 #: Cutoffs tried for each share, from lax to strict; a document above the cutoff is rejected.
@@ -110,41 +110,40 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
 
 
 def select_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """For each stratum, the strictest certified cutoff of each rule: (stratum, one column per share).
+    """For each stratum, the cutoffs that reject most bad documents within the bound: (stratum, one column per share).
 
     ``counted`` has ``base_failed`` and the shares of ``CUTOFFS``; ``labels`` has doc_id and quality (1: good).
-    For one rule the cutoffs are tested from lax to strict, each against the
-    hypothesis that it rejects more than ``FALSE_REJECTION`` of the good documents,
-    and the first that cannot be refuted ends the search; tests in a fixed order
-    need no correction among themselves. Rules and strata share ``ERROR`` equally
-    (Bonferroni). Of the certified cutoffs only those count that reject bad
-    documents rather than good ones (``PRECISION``). A rule without any is null and
-    rejects nothing. Documents that already fail the base rules take no part.
+    Every combination of cutoffs, a rule left out among them, is tested against the
+    hypothesis that it rejects more than ``FALSE_REJECTION`` of the good documents.
+    All combinations in all strata share ``ERROR`` equally (Bonferroni), so the
+    bound holds for the one that is picked. Of those that pass, the one is picked whose rejected bad
+    documents best outweigh the good ones (``PRECISION``), the laxest of equals. A rule
+    that is left out is null and rejects nothing. Documents that already fail the base rules take no part.
     """
     quality = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
     holdout = counted.where(~F.col("base_failed")).select("doc_id", stratum, *CUTOFFS).join(quality, "doc_id")
-    rejected = [
-        F.count_if((F.col("_quality") == label) & (F.col(share) > cutoff)).alias(f"{kind}{share}_{i}")
-        for share, cutoffs in CUTOFFS.items()
-        for i, cutoff in enumerate(cutoffs)
-        for kind, label in (("", 1), ("bad_", 0))
-    ]
-    tallies = holdout.groupBy(stratum).agg(F.count_if(F.col("_quality") == 1).alias("_n"), *rejected)
-    tallies = tallies.crossJoin(F.broadcast(tallies.agg(F.count(F.lit(1)).alias("_strata"))))
-
-    def certified(share: str) -> Column:
-        level = F.lit(ERROR / len(CUTOFFS)) / F.col("_strata")
-        passes = [
-            # beyond the mean the test cannot pass, so the sum is cut short there
-            (F.col(f"{share}_{i}") < FALSE_REJECTION * F.col("_n"))
-            & (binomial_cdf(F.least(F.col(f"{share}_{i}"), F.ceil(FALSE_REJECTION * F.col("_n"))), F.col("_n"), FALSE_REJECTION) <= level)
-            & (F.col(f"bad_{share}_{i}") > PRECISION / (1 - PRECISION) * F.col(f"{share}_{i}"))
-            for i in range(len(CUTOFFS[share]))
-        ]
-        # rejections only grow from lax to strict, so every cutoff before a certified one is certified too
-        return reduce(lambda rest, x: F.when(x[0], F.lit(x[1])).otherwise(rest), zip(passes, CUTOFFS[share]), F.lit(None).cast("double"))
-
-    return tallies.select(stratum, *(certified(share).alias(f"max_{share}") for share in CUTOFFS))
+    # how many of a rule's cutoffs a document exceeds; only counts of these few levels go on
+    exceeded = [reduce(lambda a, b: a + b, (F.coalesce(F.col(share) > cutoff, F.lit(False)).cast("int") for cutoff in cutoffs)).alias(f"_{share}") for share, cutoffs in CUTOFFS.items()]
+    levels = holdout.select(stratum, "_quality", *exceeded).groupBy(stratum, *(f"_{share}" for share in CUTOFFS))
+    levels = levels.agg(F.count_if(F.col("_quality") == 1).alias("_good"), F.count_if(F.col("_quality") == 0).alias("_bad"))
+
+    # a combination is a number whose digits are the cutoffs' places, the last place of each standing for no cutoff
+    sizes = [len(cutoffs) + 1 for cutoffs in CUTOFFS.values()]
+    digits = {share: (F.floor(F.col("_choice") / prod(sizes[:i])) % sizes[i]).cast("int") for i, share in enumerate(CUTOFFS)}
+    rejected = reduce(lambda a, b: a | b, (F.col(f"_{share}") > digit for share, digit in digits.items()))
+    choices = levels.withColumn("_choice", F.explode(F.sequence(F.lit(0), F.lit(prod(sizes) - 1)))).groupBy(stratum, "_choice")
+    choices = choices.agg(F.sum("_good").alias("_n"), *(F.sum(F.when(rejected, F.col(x)).otherwise(0)).alias(f"{x}_rejected") for x in ("_good", "_bad")))
+
+    strata = F.broadcast(levels.agg(F.count_distinct(F.coalesce(F.col(stratum).cast("string"), F.lit(""))).alias("_strata")))
+    n, k = F.col("_n"), F.col("_good_rejected")
+    # beyond the mean the test cannot pass, so the sum is cut short there
+    chance = binomial_cdf(F.least(k, F.ceil(FALSE_REJECTION * n)), n, FALSE_REJECTION)
+    passed = (k < FALSE_REJECTION * n) & (chance <= F.lit(ERROR / prod(sizes)) / F.col("_strata"))
+    gain = F.col("_bad_rejected") - PRECISION / (1 - PRECISION) * k
+    order = F.struct(F.when(passed, gain).otherwise(-1.0), reduce(lambda a, b: a + b, digits.values()), "_choice")
+    picked = choices.crossJoin(strata).groupBy(stratum).agg(F.max(F.struct(order.alias("order"), passed.alias("passed"), *(digit.alias(share) for share, digit in digits.items()))).alias("best"))
+    limits = (F.when(F.col("best.passed"), F.get(F.array(*map(F.lit, cutoffs)), F.col(f"best.{share}"))).alias(f"max_{share}") for share, cutoffs in CUTOFFS.items())
+    return picked.select(stratum, *limits)
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

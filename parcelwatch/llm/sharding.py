@@ -21,8 +21,6 @@ from parcelwatch.llm.storage import run_folder
 #: Buckets of a shard (by text, so that equal texts stay together) and blocks of a bucket (by doc_id, so that
 #: a text with very many copies can still be divided).
 BUCKETS, BLOCKS = 16, 256
-#: Writers of a bucket.
-WRITERS = 4
 SHARDS = 8
 
 
@@ -68,6 +66,12 @@ def _size() -> Column:
     return (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
 
 
+def _write(placed: DataFrame, path: str) -> None:
+    """Write a folder for each shard and bucket. Spark splits large buckets among tasks and joins small ones, by their bytes."""
+    balanced = placed.hint("rebalance", F.col("shard"), F.col("bucket"))
+    balanced.write.option("compression", "zstd").partitionBy("shard", "bucket").parquet(path)
+
+
 def write_shards(docs: DataFrame, shard: Column, path: str) -> DataFrame:
     """Write ``docs`` (doc_id and text) as a sharded table and return it; ``shard`` says where each row goes."""
     placed = docs.select("doc_id", "text").withColumns(
@@ -78,8 +82,7 @@ def write_shards(docs: DataFrame, shard: Column, path: str) -> DataFrame:
             "block": F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int"),
         }
     )
-    placed = placed.repartition("shard", "bucket", F.pmod("block", F.lit(WRITERS)))
-    placed.write.option("compression", "zstd").partitionBy("shard", "bucket").parquet(path)
+    _write(placed, path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
@@ -122,8 +125,7 @@ def reshard(old: DataFrame, target: str, shares: Sequence[float]) -> DataFrame:
     plan = spark.createDataFrame([(*k, x) for k, x in moves.items()], "shard int, bucket int, block int, target int")
     affected = F.struct("shard", "bucket").isin([F.struct(F.lit(i), F.lit(j)) for i, j in sorted({x[:2] for x in moves})])
     rewritten = old.where(affected).join(F.broadcast(plan), ["shard", "bucket", "block"], "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
-    rewritten = rewritten.repartition("shard", "bucket", F.pmod("block", F.lit(WRITERS)))
-    rewritten.write.option("compression", "zstd").partitionBy("shard", "bucket").parquet(target)
+    _write(rewritten, target)
     return old.where(~affected).unionByName(spark.read.schema(old.schema).parquet(target))
 
 

@@ -115,10 +115,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = found.select(*key, F.explode(F.arrays_zip("starts", "seeds")).alias("x")).select(*key, F.col("x.starts").alias("start"), F.col("x.seeds").alias("seed"))
     beside = hits.join(seeds, "seed").select(*key, "item", (F.col("start") - F.col("item_start")).alias("first_word")).distinct()
 
-    texts = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "hashes").dropDuplicates(["_doc_id", "_text_hash"])
-    beside = beside.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")))
     item_words = items.select(F.xxhash64("item_id", "hashes").alias("item"), "item_id", F.col("hashes").alias("item_words"))
-    beside = beside.join(item_words, "item")
+    texts = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "hashes").dropDuplicates(["_doc_id", "_text_hash"])
+    # the texts come last: only the stretch beside an item goes on from here, never a copy of the whole text for each hit
+    beside = beside.join(item_words, "item").join(texts, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")))
     skipped = F.greatest(-F.col("first_word"), F.lit(0))
     inside = F.slice("hashes", F.greatest("first_word", F.lit(0)) + 1, F.size("item_words") - skipped)
     equal = F.zip_with(inside, F.slice("item_words", skipped + 1, F.size("item_words")), lambda a, b: a.eqNullSafe(b))

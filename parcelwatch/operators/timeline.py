@@ -53,3 +53,25 @@ def carry_extremes(rows: DataFrame, events: DataFrame, key: str, time: str, valu
     pick = F.least if later else F.greatest
     dated = F.col(key).isNotNull() & F.col(time).isNotNull()
     return joined.select("_row.*", *[F.when(dated, pick(f"_{v}", f"_passed_{v}")).alias(v) for v in values])
+
+
+def running_totals(amounts: DataFrame, key: str, time: str, values: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """For each key and time of ``amounts``, the sums of ``values`` up to that time, rows at exactly that time included.
+
+    One row per key and time. Rows without a key or a time are left out, and null values count as 0.
+    """
+    moments = amounts.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(key, time).agg(
+        *[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in values])
+    n = partitions or int(amounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # stored, as a second computation could cut the slices elsewhere
+    sliced = materialize(moments.repartitionByRange(n, key, time).withColumn("_slice", F.spark_partition_id()))
+    so_far = Window.partitionBy(key, "_slice").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = sliced.withColumns({v: F.sum(v).over(so_far) for v in values})
+
+    # keys that reach over several slices are two a slice at most
+    parts = sliced.groupBy(key, "_slice").agg(*[F.sum(v).alias(v) for v in values])
+    parts = parts.withColumn("_slices", F.count(F.lit(1)).over(Window.partitionBy(key))).where(F.col("_slices") > 1)
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    handed = parts.select(F.col(key).alias("_key"), F.col("_slice").alias("_at"), *[F.sum(v).over(before).alias(f"_{v}") for v in values])
+    joined = within.join(F.broadcast(handed), (F.col(key) == F.col("_key")) & (F.col("_slice") == F.col("_at")), "left")
+    return joined.select(key, time, *[(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values])

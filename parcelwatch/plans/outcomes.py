@@ -1,18 +1,20 @@
-"""What complaints led to, and what complained-about properties were licensed for.
+"""What complaints led to, what complained-about properties were licensed for, and each property's whole record in order.
 
-Both jobs look up, for each complaint, other records of the same account by
-time, with ``operators.timeline`` so that busy accounts need no pairing of rows.
+All jobs relate records of one account by time, with ``operators.timeline`` so
+that busy accounts need neither a pairing of rows nor a task of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT, ReportConfig
-from parcelwatch.functions.columns import elapsed_micros, whole_days
-from parcelwatch.operators.timeline import carry_extremes
+from parcelwatch.functions.columns import elapsed_micros, parse_text_timestamp, whole_days
+from parcelwatch.operators.timeline import carry_extremes, running_totals
 from parcelwatch.plans.complaints import ComplaintInputs
+from parcelwatch.plans.enforcement import violations_current
+from parcelwatch.session import materialize
 from parcelwatch.sources.tables import CityTables
 
 END_OF_TIME = "9999-12-31 00:00:00"
@@ -62,6 +64,43 @@ def complaints_outside_license(cohort_rows: DataFrame, licenses: DataFrame, cfg:
                           whole_days(elapsed_micros("last_expiration", "complaintdate")).alias("days_since_expiration"))
 
 
+def property_timeline(cohort: DataFrame, licenses: DataFrame, complaints: DataFrame, investigations: DataFrame,
+                      violations: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Licenses, complaints, investigations and violations of each cohort account in one dated sequence.
+
+    Events of any age take part; those without a valid date are left out. ``position``
+    numbers an account's events by time, kind and row id. ``open_violations`` is how many
+    violations were open once everything at the event's time had happened.
+    """
+    relevant = licenses.where(F.col("licensetype").isin(*cfg.license_types))
+    codes = F.col("complaintcodename")
+    reported = complaints.where(codes.isNotNull() & ~codes.isin(*cfg.excluded_codes)).select(
+        "cartodb_id", "opa_account_num", "complaintcodename", parse_text_timestamp("complaintdate").alias("complaintdate"))
+
+    def events(rows: DataFrame, name: str, date: str, detail: str, closed: str | None = None) -> DataFrame:
+        return rows.select("opa_account_num", F.col(date).alias("event_time"), F.lit(name).alias("event"),
+                           F.col("cartodb_id").alias("source_id"), F.col(detail).alias("detail"),
+                           (F.col(closed) if closed else F.lit(None).cast("timestamp_ntz")).alias("closed"))
+
+    every = (events(relevant, "license", "initialissuedate", "licensetype")
+             .unionByName(events(reported.dropDuplicates(["cartodb_id"]), "complaint", "complaintdate", "complaintcodename"))
+             .unionByName(events(investigations, "investigation", "investigationcompleted", "investigationtype"))
+             .unionByName(events(violations_current(violations), "violation", "casecreateddate", "caseprioritydesc",
+                                 "violationresolutiondate")))
+    dated = materialize(every.where(F.col("event_time").isNotNull()).join(cohort.select("opa_account_num"), "opa_account_num", "left_semi"))
+
+    opened = dated.select("opa_account_num", "event_time", F.lit(1).alias("events"), (F.col("event") == "violation").cast("int").alias("open_violations"))
+    # a violation resolved before it was opened is never open
+    ended = dated.where("closed IS NOT NULL").select(
+        "opa_account_num", F.greatest("event_time", "closed").alias("event_time"), F.lit(0).alias("events"), F.lit(-1).alias("open_violations"))
+    totals = running_totals(opened.unionByName(ended), "opa_account_num", "event_time", ["events", "open_violations"])
+    moment = Window.partitionBy("opa_account_num", "event_time")
+    later = F.row_number().over(moment.orderBy(F.col("event").desc(), F.col("source_id").desc())) - 1
+    return dated.withColumn("later", later).join(totals, ["opa_account_num", "event_time"]).select(
+        "opa_account_num", (F.col("events") - F.col("later")).cast("bigint").alias("position"), "event_time", "event", "source_id",
+        "detail", F.col("open_violations").cast("bigint").alias("open_violations"))
+
+
 # Runnable jobs over a folder of city tables.
 
 def complaint_enforcement_outcomes_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -72,3 +111,8 @@ def complaint_enforcement_outcomes_query(spark: SparkSession, tables_dir: str, c
 def complaints_outside_license_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = CityTables(spark, tables_dir)
     return complaints_outside_license(ComplaintInputs(t, cfg).cohort_complaints, t.business_licenses, cfg)
+
+
+def property_timeline_query(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = CityTables(spark, tables_dir)
+    return property_timeline(ComplaintInputs(t, cfg).cohort, t.business_licenses, t.complaints, t.case_investigations, t.violations, cfg)

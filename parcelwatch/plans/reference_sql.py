@@ -795,3 +795,17 @@ v AS (SELECT * FROM violations WHERE casecreateddate >= {_SINCE} AND opa_account
 t AS (SELECT opa_account_num, count(*) AS total_violations FROM v GROUP BY 1)
 SELECT opa_account_num, caseprioritydesc, count(*) AS violations, any_value(total_violations) AS total_violations
 FROM v JOIN t USING (opa_account_num) WHERE caseprioritydesc IS NOT NULL GROUP BY 1, 2"""
+
+PROPERTY_TIMELINE_SQL = f"""{BASE},{VIOLATIONS_CURRENT_CTE},
+said AS (SELECT DISTINCT cartodb_id, opa_account_num, complaintcodename, try_strptime(complaintdate, '%Y-%m-%dT%H:%M:%S') AS said_at
+         FROM complaints WHERE complaintcodename NOT IN ({_list(EXCLUDED_CODES)})),
+ev AS (SELECT opa_account_num, initialissuedate AS event_time, 'license' AS event, cartodb_id AS source_id, licensetype AS detail
+       FROM business_licenses WHERE licensetype IN ({_list(LICENSE_TYPES)})
+       UNION ALL SELECT opa_account_num, said_at, 'complaint', cartodb_id, complaintcodename FROM said
+       UNION ALL SELECT opa_account_num, investigationcompleted, 'investigation', cartodb_id, investigationtype FROM case_investigations
+       UNION ALL SELECT opa_account_num, casecreateddate, 'violation', cartodb_id, caseprioritydesc FROM vc)
+SELECT e.opa_account_num, row_number() OVER (PARTITION BY e.opa_account_num ORDER BY event_time, event, source_id) AS position,
+       event_time, event, source_id, detail,
+       (SELECT count(*) FROM vc WHERE vc.opa_account_num = e.opa_account_num AND vc.casecreateddate <= e.event_time
+        AND (vc.violationresolutiondate IS NULL OR vc.violationresolutiondate > e.event_time)) AS open_violations
+FROM ev e SEMI JOIN cohort USING (opa_account_num) WHERE event_time IS NOT NULL"""

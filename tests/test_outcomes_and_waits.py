@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.operators.spatial import pairs_within
 from parcelwatch.operators.stats import survival_curve
-from parcelwatch.operators.timeline import carry_extremes
+from parcelwatch.operators.timeline import carry_extremes, running_totals
 from parcelwatch.plans import areas, landing, outcomes
 from parcelwatch.plans import reference_sql as sql
 from tests.compare import assert_same
@@ -19,6 +19,7 @@ from tests.compare import assert_same
 CASES = [
     ("complaint_enforcement_outcomes", outcomes.complaint_enforcement_outcomes_query, sql.COMPLAINT_ENFORCEMENT_OUTCOMES_SQL),
     ("complaints_outside_license", outcomes.complaints_outside_license_query, sql.COMPLAINTS_OUTSIDE_LICENSE_SQL),
+    ("property_timeline", outcomes.property_timeline_query, sql.PROPERTY_TIMELINE_SQL),
     ("service_requests_near_properties", areas.service_requests_near_properties_query,
      sql.SERVICE_REQUESTS_NEAR_PROPERTIES_SQL),
     ("investigation_wait_by_income", areas.investigation_wait_by_income_query, sql.INVESTIGATION_WAIT_BY_INCOME_SQL),
@@ -52,6 +53,16 @@ def test_carried_values_equal_brute_force_for_a_busy_key(spark, later):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_running_totals_equal_brute_force_for_a_busy_key(spark):
+    r = random.Random(12)
+    rows = [(r.choice(["busy", "busy", "busy", "a", None]), dt.datetime(2024, 1, 1) + dt.timedelta(hours=r.randrange(300)), r.choice([None, 1, -1, 5])) for _ in range(700)]
+    rows.append(("a", None, 100))
+    got = running_totals(spark.createDataFrame(rows, "k string, at timestamp_ntz, n long"), "k", "at", ["n"], partitions=7)
+    moments = {(k, at) for k, at, _ in rows if k and at}
+    want = {(k, at, sum(n or 0 for ek, et, n in rows if ek == k and et and et <= at)) for k, at in moments}
+    assert {tuple(x) for x in got.collect()} == want and got.count() == len(want)
+
+
 def test_distance_pairs_equal_brute_force(spark):
     r = random.Random(5)
     centres = [(-75.1, 40.0), (179.9999, 10.0), (-179.9999, 10.0), (30.0, 85.0)]

@@ -127,7 +127,8 @@ def select_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang")
     levels = holdout.select(stratum, "_quality", *exceeded).groupBy(stratum, *(f"_{share}" for share in CUTOFFS))
     levels = levels.agg(F.count_if(F.col("_quality") == 1).alias("_good"), F.count_if(F.col("_quality") == 0).alias("_bad"))
 
-    # a combination is a number whose digits are the cutoffs' places, the last place of each standing for no cutoff
+    # a combination is a number with a digit for each rule: the place of its cutoff, counted from the strictest, or
+    # the number of cutoffs if the rule is left out; documents that exceed more cutoffs than the digit are rejected
     sizes = [len(cutoffs) + 1 for cutoffs in CUTOFFS.values()]
     digits = {share: (F.floor(F.col("_choice") / prod(sizes[:i])) % sizes[i]).cast("int") for i, share in enumerate(CUTOFFS)}
     rejected = reduce(lambda a, b: a | b, (F.col(f"_{share}") > digit for share, digit in digits.items()))
@@ -142,7 +143,7 @@ def select_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang")
     gain = F.col("_bad_rejected") - PRECISION / (1 - PRECISION) * k
     order = F.struct(F.when(passed, gain).otherwise(-1.0), reduce(lambda a, b: a + b, digits.values()), "_choice")
     picked = choices.crossJoin(strata).groupBy(stratum).agg(F.max(F.struct(order.alias("order"), passed.alias("passed"), *(digit.alias(share) for share, digit in digits.items()))).alias("best"))
-    limits = (F.when(F.col("best.passed"), F.get(F.array(*map(F.lit, cutoffs)), F.col(f"best.{share}"))).alias(f"max_{share}") for share, cutoffs in CUTOFFS.items())
+    limits = (F.when(F.col("best.passed"), F.get(F.array(*map(F.lit, reversed(cutoffs))), F.col(f"best.{share}"))).alias(f"max_{share}") for share, cutoffs in CUTOFFS.items())
     return picked.select(stratum, *limits)
 
 

@@ -105,7 +105,7 @@ def test_all_rules_together_reject_few_good_documents(spark):
         return words(r, 40).replace(" ", " ## ")
 
     def repeats():
-        return words(r, 30) + "".join(f"\nso it is\n{words(r, 1)}" for _ in range(6))
+        return words(r, 30) + "".join(f"\nso it is\nline{r.random()}" for _ in range(6))
 
     texts = [symbols() if i < 60 else repeats() if i < 120 else words(r, 40) for i in range(3000)]
     bad = [symbols() for _ in range(1500)] + [repeats() for _ in range(1200)]

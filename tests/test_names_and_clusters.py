@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcelwatch.operators import similar_text
 from parcelwatch.operators.clusters import density_clusters
 from parcelwatch.operators.similar_text import similar_pairs
 from parcelwatch.operators.stats import correlation_limits
@@ -44,6 +45,15 @@ def test_similar_texts_equal_brute_force(spark):
     assert len(want) > 80 and sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_a_common_word_brings_no_texts_together(spark):
+    r = random.Random(3)
+    texts = ["".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=12)) + "PROPERTIES" for _ in range(300)]
+    texts.append(texts[0].replace("PRO", "PR"))
+    strings = spark.createDataFrame([(t, len(t)) for t in texts], "text string, length long")
+    met = {(row["shorter"], row["longer"]) for row in similar_text._met_whole(strings, 10, 2).collect()}
+    assert met == {(texts[-1], texts[0])}
+
+
 def test_owner_names_match_whatever_the_company_form(spark):
     names = ["A.B.C. AUTO", "ABC AUTO LLC", "ABC AUTO CO., INC.", "LLC", "CO", "NORTHSIDE SCRAP", "NORTHSIDE SCRAPS LTD", "NORTHSIDE SCRP", "COCO", "CO CO CO"]
     got = owners.owner_name_matches(spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "opa_account_num string, owner string"))

@@ -77,12 +77,12 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     be the same in every version of a key.
     """
     spark = updates.sparkSession
-    incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(list(bucket_by or keys), buckets))
+    incoming = updates.withColumn(BUCKET, bucket_of(list(bucket_by or keys), buckets))
     schema = T.StructType([*updates.schema.fields, T.StructField(BUCKET, T.IntegerType())])
     current = existing_table(spark, path, schema)
     writer_cols = [*updates.columns, BUCKET]
     if current is None:
-        incoming.select(*writer_cols).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        latest_per_key(incoming, keys, order).select(*writer_cols).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     else:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if touched:

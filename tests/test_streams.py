@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelwatch.plans.complaints import complaint_311_share_query
 from parcelwatch.sources.tables import read_table
 from parcelwatch.streaming import jobs
-from parcelwatch.streaming.sink import CHANGELOG, ROCKSDB_PROVIDER, STATE_PROVIDER, use_disk_state
+from parcelwatch.streaming.sink import CHANGELOG, ROCKSDB_PROVIDER, STATE_PROVIDER, read_arrivals, run_stream, use_disk_state
 from tests.compare import spark_rows
 
 
@@ -47,6 +47,14 @@ def test_share_stream_equals_the_batch_share_whatever_arrives_first(spark, sf000
     assert spark_rows(again) == expected
 
 
+def test_a_backlog_is_taken_in_few_batches(spark, tmp_path):
+    rows = spark.range(9).select(F.col("id").alias("cartodb_id"), F.lit("1").alias("opa_account_num"))
+    rows.repartitionByRange(9, "cartodb_id").write.parquet(str(tmp_path / "complaints"))
+    seen = []
+    run_stream(read_arrivals(spark, str(tmp_path / "complaints"), "complaints"), lambda batch, i: seen.append(batch.count()), str(tmp_path / "work"))
+    assert sum(seen) == 9 and len(seen) <= 4
+
+
 def test_alerts_survive_a_stop_within_a_batch(spark, sf0001, tmp_path, monkeypatch):
     complaints, licenses = (read_table(spark, sf0001, t) for t in ("complaints", "business_licenses"))
     _deliver(_ranges(complaints, 2), str(tmp_path / "complaints"))

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelwatch.operators import similar_text
+from parcelwatch import session
+from parcelwatch.operators import clusters, similar_text
 from parcelwatch.operators.clusters import density_clusters
 from parcelwatch.operators.similar_text import similar_pairs
 from parcelwatch.operators.stats import correlation_limits
@@ -94,6 +95,20 @@ def test_clusters_equal_a_textbook_version(spark):
     assert len(set(cluster.values())) > 3 and len(cores) < 200
 
 
+def test_a_crowd_of_sites_is_stored_without_its_pairs(spark, monkeypatch):
+    sites = spark.createDataFrame([(f"s{i:03d}", i * 1e-6, 0.0) for i in range(300)], "site string, x double, y double")
+    stored = []
+
+    def materialize(df):
+        stored.append(session.materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(clusters, "materialize", materialize)
+    got = clusters.density_clusters(sites, "site", 500.0, 3)
+    assert got.groupBy("close_sites", "core", "cluster_id").count().collect() == [(300, True, "s000", 300)]
+    assert stored and all(df.count() <= 300 for df in stored)
+
+
 def test_correlation_limits_agree_with_resampling(spark):
     r = np.random.default_rng(6)
     x = r.normal(size=120)

@@ -3,7 +3,8 @@
 ``spark.read.format("city_sql")`` asks the service for one table. Filters
 that Spark pushes down (comparisons, IN, null tests) become the SQL WHERE
 clause, so the service filters at the source; the rest are handed back to
-Spark. The id range of the table is split into partitions, and each
+Spark. The id range of the table is split into partitions of a few pages each, so that
+a request never searches more of the table than that, and each
 partition is fetched on an executor page by page with keyset pagination
 (``id > last ORDER BY id LIMIT n``), which stays fast however deep the page.
 Ids may repeat: the rows of a page's last id are asked for on their own, as the
@@ -36,6 +37,8 @@ from parcelwatch.session import ship_package
 from parcelwatch.sources.tables import SCHEMAS
 
 FORMAT = "city_sql"
+#: Pages of a partition, about, in a table of more rows than the partitions asked for hold at that size.
+PAGES = 5
 
 
 def http_transport(url: str, sql: str, timeout: float = 120.0) -> dict:
@@ -163,13 +166,14 @@ class CitySqlReader(DataSourceReader):
         transport = _load_transport(self.transport_spec)
         where = " AND ".join(self._where()) or "TRUE"
         idc = _quote(self.id_col)
-        rows = transport(self.url, f"SELECT min({idc}) AS lo, max({idc}) AS hi FROM {_quote(self.table)} "
+        rows = transport(self.url, f"SELECT min({idc}) AS lo, max({idc}) AS hi, count(*) AS n FROM {_quote(self.table)} "
                                    f"WHERE {where}")["rows"]
         lo, hi = (rows[0]["lo"], rows[0]["hi"]) if rows else (None, None)
         if lo is None:
             return [IdRange(0, -1)]
         lo, hi = int(lo), int(hi)
-        n = max(1, min(self.num_partitions, hi - lo + 1))
+        wanted = max(self.num_partitions, -(-int(rows[0].get("n") or 0) // (PAGES * self.page_size)))
+        n = max(1, min(wanted, hi - lo + 1))
         step = (hi - lo + 1 + n - 1) // n
         return [IdRange(lo + i * step, min(hi, lo + (i + 1) * step - 1)) for i in range(n)]
 

@@ -15,7 +15,7 @@ from parcelwatch.plans.report import property_report_query
 from parcelwatch.session import ship_package
 from parcelwatch.sinks.pointer import current
 from parcelwatch.sources.remote import CitySqlReader
-from parcelwatch.sources.tables import CITY_TABLES, table_path
+from parcelwatch.sources.tables import CITY_TABLES, SCHEMAS, table_path
 from tests.compare import spark_rows
 
 POINT_SQL = "CASE WHEN geometry IS NOT NULL THEN to_json({'type': 'Point', 'coordinates': [geometry.x, geometry.y]}) END"
@@ -91,3 +91,15 @@ def test_pages_that_end_between_rows_of_one_id_lose_none(page_size):
     options = {"table": "notes", "transport": "tests.test_remote_report:repeated_ids_service", "page_size": str(page_size), "partitions": "2"}
     reader = CitySqlReader(options, T.StructType().add("cartodb_id", T.LongType()).add("note", T.StringType()))
     assert sorted(row for part in reader.partitions() for row in reader.read(part)) == REPEATED_IDS
+
+
+def large_service(url: str, sql: str) -> dict:
+    """A made-up service of a table with a million rows."""
+    return {"rows": [{"lo": 1, "hi": 1_000_000, "n": 1_000_000}]}
+
+
+def test_a_large_remote_table_is_cut_into_ranges_of_a_few_pages():
+    options = {"table": "violations", "transport": "tests.test_remote_report:large_service", "partitions": "4", "page_size": "1000"}
+    ranges = CitySqlReader(options, SCHEMAS["violations"]).partitions()
+    assert len(ranges) == 200 and all(r.hi - r.lo < 5000 for r in ranges)
+    assert ranges[0].lo == 1 and ranges[-1].hi == 1_000_000 and all(a.hi + 1 == b.lo for a, b in zip(ranges, ranges[1:]))

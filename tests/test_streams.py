@@ -55,6 +55,14 @@ def test_a_backlog_is_taken_in_few_batches(spark, tmp_path):
     assert sum(seen) == 9 and len(seen) <= 4
 
 
+def test_batches_of_a_stream_with_state_are_stored_before_their_use(spark, tmp_path):
+    spark.range(3).select(F.col("id").alias("cartodb_id"), F.lit("1").alias("opa_account_num")).coalesce(1).write.parquet(str(tmp_path / "complaints"))
+    counts = read_arrivals(spark, str(tmp_path / "complaints"), "complaints").groupBy("opa_account_num").count()
+    seen = []
+    run_stream(counts, lambda batch, i: seen.append((batch.inputFiles(), batch.collect())), str(tmp_path / "work"), output_mode="update")
+    assert [rows for _, rows in seen] == [[("1", 3)]] and all("staging" in f for files, _ in seen for f in files) and seen[0][0]
+
+
 def test_alerts_survive_a_stop_within_a_batch(spark, sf0001, tmp_path, monkeypatch):
     complaints, licenses = (read_table(spark, sf0001, t) for t in ("complaints", "business_licenses"))
     _deliver(_ranges(complaints, 2), str(tmp_path / "complaints"))

@@ -30,6 +30,7 @@ from parcelwatch.operators.upsert import existing_table, read_buckets, upsert_la
 from parcelwatch.plans import complaints as cmp
 from parcelwatch.plans import licenses as lic
 from parcelwatch.plans.landing import CURRENT_REQUEST_COLUMNS, REQUEST_ORDER
+from parcelwatch.session import materialize
 from parcelwatch.streaming.sink import BATCH, read_arrivals, read_table, run_stream, upsert_batches
 
 
@@ -130,6 +131,7 @@ def complaint_311_share_stream(spark: SparkSession, licenses: DataFrame, complai
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = materialize(batch)
         new_c = batch.where(F.col("side") == "c").select("c.*")
         new_r = batch.where(F.col("side") == "r").select("r.*")
         ticket_cols = ["cartodb_id", "opa_account_num", "ticket_num_311"]

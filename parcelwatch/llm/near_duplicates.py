@@ -1,27 +1,28 @@
-"""Jaccard join of documents on word 5-grams, with Bayesian pruning of candidate pairs.
+"""Exact Jaccard join of documents on word 5-grams, with prefix filtering.
 
-Documents with the same set of 5-grams form one node. Nodes that agree in a
-band of MinHash values are candidates. A candidate pair is compared on further
-MinHash values, a few at a time, and dropped as soon as the probability that
-its similarity reaches the threshold falls below a tolerance. The pairs left are
-verified on their whole sets of 5-grams.
+Documents with the same set of 5-grams form one node. All 5-grams stand in one
+order, rare ones first, and a node's prefix is the first fifth or so of its
+own. Two sets with a similarity of ``THRESHOLD`` share at least one 5-gram of their
+prefixes, so nodes that share none are never compared, and no link is lost.
+A pair is dropped early when even all 5-grams beyond the prefix could not make it
+similar enough. The pairs left are verified on their whole sets of 5-grams.
 
-Pairs are never written out. Each bucket of candidates is cut into tiles of about
+Pairs are never written out. The nodes that share a 5-gram are cut into tiles of about
 ``2 * TILE`` nodes and ``2 * TILE_SHINGLES`` 5-grams at most, so that long texts
 don't make a tile larger; a task compares the nodes of a tile and returns a row per
-node: how many documents it links to, and the least node it is linked with.
+node: how many documents it links to, and the least node of its class there.
 Large groups of similar texts are thus spread over many tasks without losing
 a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import comb
+from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.llm.columns import original, set_aside
@@ -31,20 +32,17 @@ from parcelwatch.llm.words import word_hashes
 
 SHINGLE = 5
 THRESHOLD = 0.8
-#: Pairs at the threshold share no band with a chance of (1 - 0.8 ** 4) ** 20, or 3 in 100,000.
-BANDS, ROWS = 20, 4
-#: MinHash values that a pair is compared on, after each of these many.
-STEPS = (16, 32, 64)
-#: A pair is dropped when its similarity reaches the threshold with less than this probability.
-TOLERANCE = 1e-5
-#: Nodes that a bucket's blocks hold on average.
+#: Documents, about, that show which 5-grams are common, and how many of these are told apart. They settle how fast
+#: the join is, not what it finds: any order of the 5-grams gives the same links.
+SAMPLE, COMMON = 2**14, 2**16
+#: Nodes that a block holds on average.
 TILE = 256
 #: 5-grams that a block holds on average, of 8 bytes each.
 TILE_SHINGLES = 2**20
-TILE_KEY = ("band", "bucket", "low", "high")
+TILE_KEY = ("key", "low", "high")
 
-_ODD = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS + STEPS[-1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACE = _ODD[:SHINGLE] * np.uint64(0x9E3779B97F4A7C15)
+_ODD = np.random.default_rng(7).integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACE = _ODD * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -60,12 +58,17 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
     return np.unique(_mix(sum(hashes[i : i + n] * _PLACE[i] for i in range(SHINGLE))))
 
 
-def min_hashes(grams: np.ndarray) -> np.ndarray:
-    """The least of each permutation's upper 32 bits, taken in blocks so that long texts need no more memory."""
-    least = np.full(len(_ODD), np.iinfo(np.uint64).max)
-    for start in range(0, len(grams), 2048):
-        np.minimum(least, (_ODD[:, None] * grams[start : start + 2048]).min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+def prefix(grams: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The first of ``grams`` in the order of all shingles, as many as a similar set must share one of.
+
+    Shingles outside ``common`` (sorted) come first, as negative numbers in the order of
+    their hashes, then the common ones by their ``ranks``.
+    """
+    order = (grams | np.uint64(2**63)).view(np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+        order = np.where(common[at] == grams, ranks[at], order)
+    return np.sort(order)[: len(grams) - ceil(THRESHOLD * len(grams) - 1e-9) + 1] if len(grams) else order
 
 
 def _lists(column: pa.Array) -> Iterator[np.ndarray]:
@@ -84,64 +87,81 @@ def _binary(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([x.tobytes() for x in arrays], pa.binary())
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A name for each text's set of shingles, the hashes of its bands and the values to compare; null without a word."""
+def _sketches(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A name for each text's set of shingles, its prefix and its size; the name is null without a word."""
+    by_hash = np.argsort(common)
+    common, ranks = common[by_hash], by_hash.astype(np.int64)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [shingles(x) for x in _lists(batch["hashes"])]
+            # sums over a set don't depend on its order, so equal sets get equal names
+            names = [np.array([_mix(x).sum(dtype=np.uint64), _mix(x * _ODD[0]).sum(dtype=np.uint64)]).tobytes() if len(x) else None for x in grams]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_hash"], pa.array(names, pa.binary()), _longs([prefix(x, common, ranks).view(np.uint64) for x in grams]), pa.array([len(x) for x in grams], pa.int64())],
+                ["doc_id", "text_hash", "node", "prefix", "size"],
+            )
+
+    return sketch
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        grams = [shingles(x) for x in _lists(batch["hashes"])]
-        values = [min_hashes(x) for x in grams]
-        bands = [_mix(x[: BANDS * ROWS].view(np.uint64).reshape(BANDS, -1) * _ODD[: ROWS // 2]).sum(axis=1, dtype=np.uint64) for x in values]
-        # sums over a set don't depend on its order, so equal sets get equal names
-        names = [np.array([_mix(x).sum(dtype=np.uint64), _mix(x * _ODD[0]).sum(dtype=np.uint64)]).tobytes() if len(x) else None for x in grams]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_hash"], pa.array(names, pa.binary()), _longs(bands), _binary([x[BANDS * ROWS :] for x in values]), pa.array([len(x) for x in grams], pa.int64())],
-            ["doc_id", "text_hash", "node", "bands", "signature", "size"],
-        )
+        yield pa.RecordBatch.from_arrays([_longs([shingles(x) for x in _lists(batch["hashes"])]).values], ["shingle"])
 
 
-def least_matches(compared: int) -> int:
-    """Fewer equal values than this among ``compared`` rule a pair out.
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """Shingles that several texts of a sample share, the rarest first."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(docs.count() // SAMPLE + 1)) == 0)
+    counts = sample.select(word_hashes("text").alias("hashes")).mapInArrow(_each_shingle, "shingle long").groupBy("shingle").count()
+    top = counts.where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow()
+    return top["shingle"].to_numpy()[::-1].copy().view(np.uint64)
 
-    With a uniform prior the similarity has a Beta distribution, whose upper
-    tail at the threshold equals a binomial lower tail.
-    """
-    n, below = compared + 1, 0.0
-    for matches in range(compared + 1):
-        below += comb(n, matches) * THRESHOLD**matches * (1 - THRESHOLD) ** (n - matches)
-        if below >= TOLERANCE:
-            return matches
-    return compared
-
-
-def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a tile's rows that outlast the pruning; each pair counts in the first band that it shares only."""
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-    signature = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint32).reshape(-1, STEPS[-1])
-    band, low, high, block = (tile[x].to_numpy() for x in ("band", "low", "high", "block"))
-    if low[0] == high[0]:
-        a, b = np.triu_indices(len(band), 1)
-    else:
-        a, b = (x.ravel() for x in np.meshgrid(np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0]), indexing="ij"))
-    for earlier in range(band[0]):
-        fresh = bands[a, earlier] != bands[b, earlier]
-        a, b = a[fresh], b[fresh]
-    matches = np.zeros(len(a), np.int64)
-    for start, stop in zip((0, *STEPS), STEPS):
-        matches += (signature[a, start:stop] == signature[b, start:stop]).sum(axis=1)
-        likely = matches >= least_matches(stop)
-        a, b, matches = a[likely], b[likely], matches[likely]
-    return a, b
+
+def _similar(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` with ``common`` shared shingles reach the threshold."""
+    return common >= THRESHOLD * (a + b - common) - 1e-9
+
+
+def _starts(tiles: pa.Table) -> np.ndarray:
+    """Where each tile starts."""
+    ids = np.stack([tiles[x].to_numpy() for x in TILE_KEY])
+    return np.concatenate([[0], np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1])
+
+
+def _candidates(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one tile that may be similar; each pair counts only at the first shingle that its prefixes share."""
+    key, low, high, block, size = (tiles[x].to_numpy() for x in ("key", "low", "high", "block", "size"))
+    starts, rows = _starts(tiles), np.arange(len(key))
+    later = np.repeat(np.append(starts[1:], len(key)), np.diff(np.append(starts, len(key)))) - rows - 1
+    a = np.repeat(rows, later)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
+    compared = (low[a] == high[a]) | (block[a] != block[b])
+    a, b = a[compared], b[compared]
+
+    prefixes = [x.view(np.int64) for x in _lists(tiles["prefix"].combine_chunks())]
+    first = _shared([x[: np.searchsorted(x, k, "right")] for x, k in zip(prefixes, key)])[a, b] == 1
+    a, b = a[first], b[first]
+    if not len(a):
+        return a, b
+    # all shingles of the prefix that ends first have been looked for in the other set
+    ends, beyond = np.array([x[-1] for x in prefixes]), size - np.array([len(x) for x in prefixes])
+    most = _shared(prefixes)[a, b] + beyond[np.where(ends[a] <= ends[b], a, b)]
+    likely = _similar(np.minimum(most, np.minimum(size[a], size[b])), size[a], size[b])
+    return a[likely], b[likely]
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tiles of rows sorted by tile, however they are cut into batches."""
+    """Whole tiles of rows sorted by tile, however they are cut into batches; small tiles come together, up to about a block."""
     rest = None
     for batch in batches:
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch])
         rest = table if rest is None else pa.concat_tables([rest, table])
-        ids = np.stack([rest[x].to_numpy() for x in TILE_KEY])
-        cuts = [0, *(np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1).tolist()]
+        starts = _starts(rest)
+        load = np.cumsum(1 / TILE + rest["size"].to_numpy() / TILE_SHINGLES)[starts].astype(np.int64)
+        cuts = np.unique([0, *starts[1:][load[1:] != load[:-1]], starts[-1]]).tolist()
         yield from (rest.slice(i, j - i) for i, j in zip(cuts, cuts[1:]))
         rest = rest.slice(cuts[-1])
     if rest is not None:
@@ -150,10 +170,10 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each tile that a pair is left for."""
-    for tile in _whole_tiles(batches):
-        a, b = _candidates(tile)
+    for tiles in _whole_tiles(batches):
+        a, b = _candidates(tiles)
         if len(a):
-            yield from tile.take(pa.array(np.union1d(a, b))).combine_chunks().to_batches()
+            yield from tiles.take(pa.array(np.union1d(a, b))).combine_chunks().to_batches()
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -177,22 +197,23 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each row of a tile: the documents it links to there, and the least node among them and itself."""
-    for tile in _whole_tiles(batches):
-        a, b = _candidates(tile)
-        sets = [np.frombuffer(x, np.uint64) for x in tile["shingles"].to_pylist()]
-        sizes = np.array([len(x) for x in sets])
-        common = _shared(sets)[a, b]
-        linked = common >= THRESHOLD * (sizes[a] + sizes[b] - common) - 1e-9
+    """For each row of a tile: the documents it links to there, and the least node that it is linked with, directly or through others."""
+    for tiles in _whole_tiles(batches):
+        a, b = _candidates(tiles)
+        sets = [np.frombuffer(x, np.uint64) for x in tiles["shingles"].to_pylist()]
+        sizes = tiles["size"].to_numpy()
+        linked = _similar(_shared(sets)[a, b], sizes[a], sizes[b])
         a, b = a[linked], b[linked]
         if not len(a):
             continue
-        copies, names = tile["copies"].to_numpy(), tile["node"].to_pylist()
+        copies, names = tiles["copies"].to_numpy(), tiles["node"].to_pylist()
         links = np.bincount(a, copies[b], len(sets)) + np.bincount(b, copies[a], len(sets))
         rank = np.argsort(np.argsort(np.array(names, object)))
         least = rank.copy()
-        np.minimum.at(least, a, rank[b])
-        np.minimum.at(least, b, rank[a])
+        while (differ := least[a] != least[b]).any():
+            lower = np.minimum(least[a], least[b])[differ]
+            np.minimum.at(least, a[differ], lower)
+            np.minimum.at(least, b[differ], lower)
         by_rank = np.argsort(rank)
         rows = np.union1d(a, b)
         yield pa.RecordBatch.from_arrays(
@@ -211,16 +232,20 @@ def _by_tile(frame: DataFrame) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame) -> DataFrame:
-    """A row for each node and tile that it takes part in, over all buckets of two nodes or more.
+    """A row for each node and tile that it takes part in, over all shingles that two prefixes or more hold.
 
-    The nodes of a bucket are dealt into blocks. Tile (i, j) compares block i with block j.
+    The nodes of a shingle are dealt into blocks. Tile (i, j) compares block i with block j.
+    Of shingles with the same nodes only the first is kept.
     """
-    keys = nodes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
-    shared = keys.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("grams")).where("n > 1")
-    placed = keys.join(shared, ["band", "bucket"]).withColumn("blocks", F.greatest(F.ceil(F.col("n") / TILE), F.least("n", F.ceil(F.col("grams") / TILE_SHINGLES))))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = placed.select("node", "band", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return placed.join(nodes.select("node", "copies", "bands", "signature"), "node")
+    keys = nodes.select(F.xxhash64("node").alias("id"), "size", F.explode("prefix").alias("key"))
+    group = Window.partitionBy("key")
+    counted = keys.select("*", F.count(F.lit(1)).over(group).alias("n"), F.sum("size").over(group).alias("grams"), F.bit_xor("id").over(group).alias("members"))
+    shared = stored(counted.where("n > 1"))
+    firsts = shared.groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
+    placed = shared.join(firsts, "key", "leftsemi").withColumn("blocks", F.greatest(F.ceil(F.col("n") / TILE), F.least("n", F.ceil(F.col("grams") / TILE_SHINGLES))))
+    placed = placed.withColumn("block", F.pmod("id", "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("id", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return placed.join(nodes.select(F.xxhash64("node").alias("id"), "node", "copies", "size", "prefix"), "id").drop("id")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -239,12 +264,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     hashed = docs.select("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_hash"), "text")
     sketches = stored(
         hashed.select("doc_id", "text_hash", word_hashes("text").alias("hashes")).mapInArrow(
-            _sketches, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, node binary, bands array<long>, signature binary, size long"
+            _sketches(common_shingles(docs)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, node binary, prefix array<long>, size long"
         )
     )
     nodes = stored(
         sketches.where("node IS NOT NULL").groupBy("node").agg(
-            F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("member"), F.first("bands").alias("bands"), F.first("signature").alias("signature"), F.first("size").alias("size")
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("member"), F.first("prefix").alias("prefix"), F.first("size").alias("size")
         )
     )
     tiles = _tiles(nodes)

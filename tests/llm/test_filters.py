@@ -156,6 +156,26 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert sorted(x["doc_id"] or -1 for x in kept.collect()) == sorted([-1, *(i or -1 for i in {c for c, _ in expected.values()})])
 
 
+def test_no_pair_at_the_threshold_is_left_out(spark):
+    """Each pair shares 8 of 10 5-grams; 20 bands of 4 MinHash values would miss some of them."""
+    rows = []
+    for n in (37106, 89721, 162303, 192020, 229591, 256859, 271228, 282614, *range(40)):
+        shared = " ".join(f"{letter}{n}" for letter in "abcdefghijkl")
+        rows += [(len(rows), f"{shared} left"), (len(rows) + 1, f"{shared} right")]
+    found = {(x["doc_id"], x["class_id"], x["n_links"]) for x in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
+    assert found == {(i, i - i % 2, 1) for i, _ in rows}
+
+
+def test_texts_similar_to_one_text_only_share_its_class(spark):
+    """Of each seven texts, six differ from the first in one word and from each other in two, which is too much."""
+    rows = []
+    for n in range(10):
+        base = [f"w{n}x{i}" for i in range(60)]
+        rows += [(7 * n + k, " ".join([*base[: 8 * k], *["changed"] * (k > 0), *base[8 * k + (k > 0) :]])) for k in range(7)]
+    found = {(x["doc_id"], x["class_id"], x["n_links"]) for x in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
+    assert found == {(i, i - i % 7, 1 if i % 7 else 6) for i, _ in rows}
+
+
 def test_benchmark_items_are_found_despite_substitutions(spark):
     item = [f"b{i}" for i in range(20)]
     changed = [*item[:5], "x", *item[6:12], "y", *item[13:]]

@@ -6,9 +6,9 @@ clause, so the service filters at the source; the rest are handed back to
 Spark. The id range of the table is split into partitions of a few pages each, so that
 a request never searches more of the table than that, and each
 partition is fetched on an executor page by page with keyset pagination
-(``id > last ORDER BY id LIMIT n``), which stays fast however deep the page.
-Ids may repeat: the rows of a page's last id are asked for on their own, as the
-page may have ended between them.
+(``id >= last ORDER BY id LIMIT n``), which stays fast however deep the page.
+Ids may repeat: the rows of a page's last id come again with the next page, as the
+page may have ended between them. Only an id that fills a page is asked for on its own.
 
 The wire format is JSON ``{"rows": [{column: value, ...}, ...]}`` with the
 point column as a GeoJSON geometry object (or its text). The transport that
@@ -193,15 +193,19 @@ class CitySqlReader(DataSourceReader):
         def parsed(r: dict) -> tuple:
             return tuple(_parse_value(r.get(f.name), f.dataType) for f in fields)
 
-        last = partition.lo - 1
+        after = f"{idc} >= {partition.lo}"
         # a service may answer with fewer rows than asked for, so only an empty page ends the range
-        while rows := page(f"{idc} > {last}", f"{idc} <= {partition.hi}", order=idc):
+        while rows := page(after, f"{idc} <= {partition.hi}", order=idc):
             last = int(rows[-1][self.id_col])
-            yield from (parsed(r) for r in rows if int(r[self.id_col]) != last)
+            if int(rows[0][self.id_col]) != last:
+                yield from (parsed(r) for r in rows if int(r[self.id_col]) != last)
+                after = f"{idc} >= {last}"
+                continue
             offset = 0
             while rows := page(f"{idc} = {last}", order=every_column, offset=offset):
                 yield from map(parsed, rows)
                 offset += len(rows)
+            after = f"{idc} > {last}"
 
 
 class CitySqlDataSource(DataSource):

@@ -103,3 +103,26 @@ def test_a_large_remote_table_is_cut_into_ranges_of_a_few_pages():
     ranges = CitySqlReader(options, SCHEMAS["violations"]).partitions()
     assert len(ranges) == 200 and all(r.hi - r.lo < 5000 for r in ranges)
     assert ranges[0].lo == 1 and ranges[-1].hi == 1_000_000 and all(a.hi + 1 == b.lo for a, b in zip(ranges, ranges[1:]))
+
+
+REQUESTS: list[str] = []
+
+
+def counted_service(url: str, sql: str) -> dict:
+    """A made-up service of 5,000 notes that keeps the requests it gets."""
+    REQUESTS.append(sql)
+    with duckdb.connect() as con:
+        con.execute("CREATE TABLE notes AS SELECT i AS cartodb_id, 'note ' || i AS note FROM range(5000) t(i)")
+        found = con.execute(sql)
+        names = [c[0] for c in found.description]
+        return {"rows": [dict(zip(names, row)) for row in found.fetchall()]}
+
+
+def test_a_page_takes_one_request():
+    options = {"table": "notes", "transport": "tests.test_remote_report:counted_service", "page_size": "1000", "partitions": "1"}
+    reader = CitySqlReader(options, T.StructType().add("cartodb_id", T.LongType()).add("note", T.StringType()))
+    (whole,) = reader.partitions()
+    REQUESTS.clear()
+    assert sorted(reader.read(whole)) == sorted((i, f"note {i}") for i in range(5000))
+    # five pages and the few rows that they overlap by, then the last id on its own and two empty answers
+    assert len(REQUESTS) <= 10

@@ -15,6 +15,7 @@ opens only the bucket folders that a set of lookup values falls in.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,16 @@ def read_buckets(spark, path: str, schema: T.StructType, lookup: DataFrame, look
     return table.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
 
 
+def _by_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """``rows`` with each bucket in few partitions, all of them together about as many as the session's shuffles have.
+
+    Otherwise every task writes a file into every bucket folder, and their number grows with the
+    tasks times the buckets.
+    """
+    parts = ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / buckets)
+    return rows.repartition(F.col(BUCKET), F.pmod(F.xxhash64(*keys), F.lit(parts)))
+
+
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                   buckets: int = DEFAULT_BUCKETS, bucket_by: Sequence[str] | None = None) -> DataFrame:
     """Merges ``updates`` into the table at ``path`` and returns the table (without the bucket column).
@@ -82,14 +93,15 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     current = existing_table(spark, path, schema)
     writer_cols = [*updates.columns, BUCKET]
     if current is None:
-        latest_per_key(incoming, keys, order).select(*writer_cols).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        first = _by_bucket(latest_per_key(incoming, keys, order).select(*writer_cols), keys, buckets)
+        first.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     else:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if touched:
             stored = current.where(F.col(BUCKET).isin(touched)).select(*writer_cols)
             merged = latest_per_key(stored.unionByName(incoming.select(*writer_cols)), keys, order)
             # Materialize before replacing the folders the merge reads from.
-            merged = materialize(merged)
+            merged = materialize(_by_bucket(merged, keys, buckets))
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(path))
     return read_upserted(spark, path, updates.schema)

@@ -160,6 +160,20 @@ def test_upsert_is_idempotent_and_keeps_newest(spark, tmp_path):
     assert once == twice == [(1, 5, "new"), (2, 7, "b2"), (3, 1, "c1"), (4, 1, "d1")]
 
 
+def test_upsert_writes_no_file_for_every_task_and_bucket(spark, tmp_path):
+    path = str(tmp_path / "table")
+    df = spark.range(2000).select(F.col("id").alias("k"), F.lit(1).alias("t"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as within a stream's batches
+    try:
+        for batch in (df.where("k < 1500"), df.where("k >= 500")):
+            table = upsert_latest(batch, path, ["k"], ["t"], buckets=4)
+            assert len(table.inputFiles()) <= 8
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert table.count() == 2000
+
+
 def test_upsert_bucketed_by_a_lookup_column_reads_back_only_matching_buckets(spark, tmp_path):
     path = str(tmp_path / "by_account")
     schema = "id bigint, account string, v bigint"

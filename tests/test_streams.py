@@ -103,3 +103,18 @@ def test_stateful_streams_default_to_disk_state_but_keep_a_chosen_store(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_state_is_not_split_by_a_large_number_of_shuffle_partitions(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "in"))
+    rows = spark.readStream.schema("id long").parquet(str(tmp_path / "in")).dropDuplicates(["id"])
+    before, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+    many = 3 * max(32, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        run_stream(rows, lambda batch, _: seen.append(batch.count()), str(tmp_path / "checkpoint"), output_mode="update")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(many)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(seen) == 100
+    assert len([x for x in (tmp_path / "checkpoint" / "state" / "0").iterdir() if x.name.isdigit()]) < many

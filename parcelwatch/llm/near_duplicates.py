@@ -11,6 +11,8 @@ Pairs are never written out. The nodes that share a 5-gram are cut into tiles of
 ``2 * TILE`` nodes and ``2 * TILE_SHINGLES`` 5-grams at most, so that long texts
 don't make a tile larger; a task compares the nodes of a tile and returns a row per
 node: how many documents it links to, and the least node of its class there.
+5-grams that stand in the prefixes of exactly the same nodes count as one with a number, so a
+tile holds little of each prefix however long a text or a passage that two texts share is.
 Large groups of similar texts are thus spread over many tasks without losing
 a link.
 """
@@ -40,6 +42,8 @@ TILE = 256
 #: 5-grams that a block holds on average, of 8 bytes each.
 TILE_SHINGLES = 2**20
 TILE_KEY = ("key", "low", "high")
+#: Bits of the map that shows which texts are read again; texts that share a bit with one of these are joined in vain.
+MAP_BITS = 2**25
 
 _ODD = np.random.default_rng(7).integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _ODD * np.uint64(0x9E3779B97F4A7C15)
@@ -139,14 +143,14 @@ def _candidates(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     compared = (low[a] == high[a]) | (block[a] != block[b])
     a, b = a[compared], b[compared]
 
-    prefixes = [x.view(np.int64) for x in _lists(tiles["prefix"].combine_chunks())]
-    first = _shared([x[: np.searchsorted(x, k, "right")] for x, k in zip(prefixes, key)])[a, b] == 1
+    keys, alike = ([x.view(np.int64) for x in _lists(tiles[c].combine_chunks())] for c in ("keys", "alike"))
+    first = _shared([x[: np.searchsorted(x, k, "right")] for x, k in zip(keys, key)])[a, b] == 1
     a, b = a[first], b[first]
     if not len(a):
         return a, b
     # all shingles of the prefix that ends first have been looked for in the other set
-    ends, beyond = np.array([x[-1] for x in prefixes]), size - np.array([len(x) for x in prefixes])
-    most = _shared(prefixes)[a, b] + beyond[np.where(ends[a] <= ends[b], a, b)]
+    last, beyond = tiles["last"].to_numpy(), tiles["beyond"].to_numpy()
+    most = _shared(keys, alike)[a, b] + beyond[np.where(last[a] <= last[b], a, b)]
     likely = _similar(np.minimum(most, np.minimum(size[a], size[b])), size[a], size[b])
     return a[likely], b[likely]
 
@@ -176,23 +180,32 @@ def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from tiles.take(pa.array(np.union1d(a, b))).combine_chunks().to_batches()
 
 
-def _shared(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two sets have in common, summed over slices of the shingles' order."""
+def _shared(sets: list[np.ndarray], counts: list[np.ndarray] | None = None) -> np.ndarray:
+    """How many shingles each two sets have in common, summed over slices of the shingles' order.
+
+    With ``counts`` a member of a set stands for so many shingles, the same number in each set.
+    """
     flat = np.concatenate(sets)
+    count = np.ones(len(flat), np.float32) if counts is None else np.concatenate(counts).astype(np.float32)
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], owner[order]
+    flat, owner, count = flat[order], owner[order], count[order]
     new = np.concatenate([[True], flat[1:] != flat[:-1]])
     column = np.cumsum(new) - 1
     twice = np.bincount(column)[column] > 1
-    column, owner = np.unique(column[twice], return_inverse=True)[1], owner[twice]
+    column, owner, count = np.unique(column[twice], return_inverse=True)[1], owner[twice], count[twice]
     common = np.zeros((len(sets), len(sets)), np.float64)
     width = max(64, 2**22 // len(sets))
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         i, j = np.searchsorted(column, (start, start + width))
         has = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
         has[owner[i:j], column[i:j] - start] = 1
-        common += has @ has.T
+        if counts is None:
+            common += has @ has.T
+        else:
+            each = np.zeros(has.shape[1], np.float32)
+            each[column[i:j] - start] = count[i:j]
+            common += (has * each) @ has.T
     return common
 
 
@@ -231,21 +244,36 @@ def _by_tile(frame: DataFrame) -> DataFrame:
     return frame.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY)
 
 
-def _tiles(nodes: DataFrame) -> DataFrame:
+def _tiles(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
     """A row for each node and tile that it takes part in, over all shingles that two prefixes or more hold.
 
     The nodes of a shingle are dealt into blocks. Tile (i, j) compares block i with block j.
-    Of shingles with the same nodes only the first is kept.
+    Of shingles with the same nodes only the first is kept, with their number. ``keys`` has
+    those that a node's prefix holds, and ``alike`` these numbers.
     """
-    keys = nodes.select(F.xxhash64("node").alias("id"), "size", F.explode("prefix").alias("key"))
+    keys = prefixes.select(F.xxhash64("node").alias("id"), "size", F.explode("prefix").alias("key"))
     group = Window.partitionBy("key")
-    counted = keys.select("*", F.count(F.lit(1)).over(group).alias("n"), F.sum("size").over(group).alias("grams"), F.bit_xor("id").over(group).alias("members"))
+    counted = keys.select("id", "key", F.count(F.lit(1)).over(group).alias("n"), F.sum("size").over(group).alias("grams"), F.bit_xor("id").over(group).alias("members"))
     shared = stored(counted.where("n > 1"))
-    firsts = shared.groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
-    placed = shared.join(firsts, "key", "leftsemi").withColumn("blocks", F.greatest(F.ceil(F.col("n") / TILE), F.least("n", F.ceil(F.col("grams") / TILE_SHINGLES))))
+    firsts = shared.groupBy("n", "members").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("rows")).select("key", F.expr("rows div n").alias("number"))
+    own = Window.partitionBy("id").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = shared.join(firsts, "key").select("id", "key", "n", "grams", F.collect_list("key").over(own).alias("keys"), F.collect_list("number").over(own).alias("alike"))
+    placed = placed.join(nodes.drop("member").withColumn("id", F.xxhash64("node")), "id")
+    placed = placed.withColumn("blocks", F.greatest(F.ceil(F.col("n") / TILE), F.least("n", F.ceil(F.col("grams") / TILE_SHINGLES))))
     placed = placed.withColumn("block", F.pmod("id", "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = placed.select("id", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return placed.join(nodes.select(F.xxhash64("node").alias("id"), "node", "copies", "size", "prefix"), "id").drop("id")
+    return placed.select(
+        "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "copies", "size", "beyond", "last", "keys", "alike"
+    )
+
+
+def _perhaps_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``text_hash`` is not in ``wanted``, found without moving any text."""
+    slot = F.pmod("text_hash", F.lit(MAP_BITS))
+    maps = wanted.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_map"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_map", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = texts.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(maps), "_bucket")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("_bucket", "_map")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -267,17 +295,20 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             _sketches(common_shingles(docs)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, node binary, prefix array<long>, size long"
         )
     )
+    texts_with_words = sketches.where("node IS NOT NULL")
     nodes = stored(
-        sketches.where("node IS NOT NULL").groupBy("node").agg(
-            F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("member"), F.first("prefix").alias("prefix"), F.first("size").alias("size")
+        texts_with_words.select("*", F.element_at("prefix", -1).alias("last"), (F.col("size") - F.size("prefix")).alias("beyond")).groupBy("node").agg(
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("member"), *(F.first(c).alias(c) for c in ("size", "beyond", "last"))
         )
     )
-    tiles = _tiles(nodes)
+    prefixes = texts_with_words.groupBy("node").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    tiles = _tiles(prefixes, nodes)
     likely = stored(_by_tile(tiles).mapInArrow(_prune, tiles.schema))
 
-    wanted = likely.select("node").distinct().join(nodes.select("node", "member"), "node")
-    texts = hashed.join(wanted, hashed["doc_id"].eqNullSafe(F.col("member.doc_id")) & (hashed["text_hash"] == F.col("member.text_hash")))
-    sets = texts.dropDuplicates(["node"]).select("node", word_hashes("text").alias("hashes")).mapInArrow(_shingle_sets, "node binary, shingles binary")
+    wanted = stored(likely.select("node").distinct().join(nodes.select("node", "member"), "node"))
+    texts = _perhaps_among(hashed, wanted.select("member.text_hash")).select(F.struct("doc_id", "text_hash").alias("member"), "text")
+    texts = texts.join(wanted, "member").dropDuplicates(["member"])
+    sets = texts.select("node", word_hashes("text").alias("hashes")).mapInArrow(_shingle_sets, "node binary, shingles binary")
     links = stored(_by_tile(likely.join(sets, "node")).mapInArrow(_verify, "node binary, least binary, links long"))
 
     roots = components(links.select("node", "least"))
@@ -297,10 +328,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near duplicates, that of the least doc_id."""
-    kept = near_duplicate_classes(docs).where("first").select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_kept_hash")).distinct()
-    hashed = set_aside(docs, "doc_id", "text").withColumn("_text_hash", F.coalesce(F.xxhash64("text"), F.lit(0)))
-    same = hashed["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.col("_text_hash") == F.col("_kept_hash"))
-    return hashed.join(kept, same, "leftsemi").dropDuplicates(["doc_id", "_text_hash"]).select(*original(docs, "doc_id", "text"))
+    # one key for the join and for repeated rows, so that the texts move only once
+    kept = near_duplicate_classes(docs).where("first").select(F.struct("doc_id", "text_hash").alias("_key")).distinct()
+    key = F.struct("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_hash"))
+    return set_aside(docs, "doc_id", "text").withColumn("_key", key).join(kept, "_key", "leftsemi").dropDuplicates(["_key"]).select(*original(docs, "doc_id", "text"))
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

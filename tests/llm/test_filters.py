@@ -186,6 +186,31 @@ def test_benchmark_items_are_found_despite_substitutions(spark):
     assert {x["doc_id"] for x in decontamination.drop_contaminated(table(spark, rows), benchmark).collect()} == {3, 4, 5}
 
 
+def test_near_duplicates_move_little_of_long_texts(spark, monkeypatch):
+    long = [f"w{i}" for i in range(3000)]
+    docs = table(spark, [(1, " ".join(long)), (2, " ".join([*long, "more"])), (3, "a text of its own that resembles none")])
+    by_tile, dealt = near_duplicates._by_tile, []
+    monkeypatch.setattr(near_duplicates, "_by_tile", lambda frame: dealt.append(frame) or by_tile(frame))
+    found = {x["doc_id"]: (x["class_id"], x["n_links"]) for x in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (3, 0)}
+    lists = [c for c, kind in dealt[0].dtypes if kind.startswith("array")]
+    assert max(len(row[c]) for row in dealt[0].collect() for c in lists) < 10
+
+
+def test_dropping_near_duplicates_deals_out_each_text_once(spark, monkeypatch, capsys):
+    docs = table(spark, [(1, "a b"), (2, "a b")])
+    classes = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), (F.col("doc_id") == 1).alias("first"))
+    monkeypatch.setattr(near_duplicates, "near_duplicate_classes", lambda _: classes)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates.drop_near_duplicates(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # one for the texts, one for the documents kept
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")

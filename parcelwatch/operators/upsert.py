@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelwatch.operators.aggregates import latest_per_key
-from parcelwatch.session import materialize
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 16
@@ -100,8 +99,7 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
         if touched:
             stored = current.where(F.col(BUCKET).isin(touched)).select(*writer_cols)
             merged = latest_per_key(stored.unionByName(incoming.select(*writer_cols)), keys, order)
-            # Materialize before replacing the folders the merge reads from.
-            merged = materialize(_by_bucket(merged, keys, buckets))
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # A dynamic overwrite replaces folders when all rows are written, so the merge can read from them until then.
+            (_by_bucket(merged, keys, buckets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(path))
     return read_upserted(spark, path, updates.schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ from parcelwatch.operators.components import bipartite_components
 from parcelwatch.operators.ranking import global_rank
 from parcelwatch.operators.spatial import assign_area
 from parcelwatch.operators.stats import least_squares, pairwise_correlations
-from parcelwatch.operators.upsert import read_buckets, upsert_latest
+from parcelwatch.operators.upsert import read_buckets, read_upserted, upsert_latest
+from parcelwatch.session import fresh_path
 from parcelwatch.sources.tables import RINGS
 
 
@@ -160,6 +162,23 @@ def test_upsert_is_idempotent_and_keeps_newest(spark, tmp_path):
     assert once == twice == [(1, 5, "new"), (2, 7, "b2"), (3, 1, "c1"), (4, 1, "d1")]
 
 
+def test_upsert_writes_merged_rows_to_the_table_only(spark, tmp_path):
+    path, schema = str(tmp_path / "current"), "k bigint, t bigint, v string"
+    upsert_latest(spark.createDataFrame([(None, 1, "a"), (1, 1, None), (2, 3, "c")], schema), path, ["k"], ["t"], buckets=4)
+    stored = Path(fresh_path(spark, "any").removeprefix("file:")).parent
+    before = sorted(stored.iterdir())
+    late = spark.createDataFrame([(None, 2, "b"), (None, 2, "b"), (1, 0, "x"), (2, None, "y"), (3, 1, "d"), (3, 1, "d")], schema)
+    want = {(None, 2, "b"), (1, 1, None), (2, 3, "c"), (3, 1, "d")}
+    rows = upsert_latest(late, path, ["k"], ["t"], buckets=4).collect()
+    assert sorted(stored.iterdir()) == before and len(rows) == 4 and set(map(tuple, rows)) == want
+    assert upsert_latest(late.limit(0), path, ["k"], ["t"], buckets=4).count() == 4
+
+    fails = late.withColumn("v", F.when(F.col("k") == 3, F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        upsert_latest(fails, path, ["k"], ["t"], buckets=4)
+    assert set(map(tuple, read_upserted(spark, path, late.schema).collect())) == want
+
+
 def test_upsert_writes_no_file_for_every_task_and_bucket(spark, tmp_path):
     path = str(tmp_path / "table")
     df = spark.range(2000).select(F.col("id").alias("k"), F.lit(1).alias("t"))

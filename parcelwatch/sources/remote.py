remote_report_run: convert fetched values once and end a range with one count

Symptom: Fetching the five tables took most of the run's CPU time, nearly all of it in Python.
Evidence: With ten times the rows of sf0.1, Python took 41 of 55 CPU seconds. For each value the reader looked up its type anew and Spark then converted the result again. Each range of about five pages ended with four more requests for its last row.
Fix: The reader picks the conversion of each column once and hands Spark Arrow batches, which it takes as they are. A page with fewer rows than asked for ends the range if the service counts no more rows, so that one small request takes the place of four.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 1004 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 7666 -> 5951 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 86 -> 60 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 1 GB of input CPU 1424 -> 1021 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 69 -> 48 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -9,6 +9,8 @@ partition is fetched on an executor page by page with keyset pagination
 (``id >= last ORDER BY id LIMIT n``), which stays fast however deep the page.
 Ids may repeat: the rows of a page's last id come again with the next page, as the
 page may have ended between them. Only an id that fills a page is asked for on its own.
+As a service may answer with fewer rows than asked for, a short page is the last one only
+if the service counts no more rows.
 
 The wire format is JSON ``{"rows": [{column: value, ...}, ...]}`` with the
 point column as a GeoJSON geometry object (or its text). The transport that
@@ -24,14 +26,17 @@ import json
 import os
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (
     DataSource, DataSourceReader, EqualTo, Filter, GreaterThan, GreaterThanOrEqual, In, InputPartition,
     IsNotNull, IsNull, LessThan, LessThanOrEqual, Not,
 )
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from parcelwatch.session import ship_package
 from parcelwatch.sources.tables import SCHEMAS
@@ -39,6 +44,8 @@ from parcelwatch.sources.tables import SCHEMAS
 FORMAT = "city_sql"
 #: Pages of a partition, about, in a table of more rows than the partitions asked for hold at that size.
 PAGES = 5
+#: Rows of an Arrow batch, as many as Spark makes of tuples by default.
+BATCH_ROWS = 10_000
 
 
 def http_transport(url: str, sql: str, timeout: float = 120.0) -> dict:
@@ -99,24 +106,24 @@ def filter_sql(f: Filter, columns: set[str]) -> str | None:
     return None
 
 
-def _parse_value(value, dtype: T.DataType):
-    if value is None:
-        return None
+def _timestamp(value) -> dt.datetime:
+    ts = dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+def _point(value) -> tuple[float, float] | None:
+    geom = json.loads(value) if isinstance(value, str) else value
+    coords = geom.get("coordinates") if geom else None
+    return (float(coords[0]), float(coords[1])) if coords else None
+
+
+def _parser(dtype: T.DataType) -> Callable:
+    """The function that turns the service's values, other than null, into values of ``dtype``."""
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        text = str(value).replace("Z", "+00:00")
-        ts = dt.datetime.fromisoformat(text)
-        return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+        return _timestamp
     if isinstance(dtype, T.StructType) and [f.name for f in dtype.fields] == ["x", "y"]:
-        geom = json.loads(value) if isinstance(value, str) else value
-        coords = geom.get("coordinates") if geom else None
-        return (float(coords[0]), float(coords[1])) if coords else None
-    if isinstance(dtype, T.LongType):
-        return int(value)
-    if isinstance(dtype, T.DoubleType):
-        return float(value)
-    if isinstance(dtype, T.StringType):
-        return str(value)
-    return value
+        return _point
+    return {T.LongType: int, T.DoubleType: float, T.StringType: str}.get(type(dtype), lambda value: value)
 
 
 class IdRange(InputPartition):
@@ -182,20 +189,26 @@ class CitySqlReader(DataSourceReader):
             return
         transport = _load_transport(self.transport_spec)
         idc = _quote(self.id_col)
-        fields = self.schema.fields
-        every_column = ", ".join(str(i + 1) for i in range(len(fields)))
+        columns = [(f.name, _parser(f.dataType)) for f in self.schema.fields]
+        every_column = ", ".join(str(i + 1) for i in range(len(columns)))
+
+        def answer(what: str, clauses: Sequence[str], rest: str = "") -> list[dict]:
+            return transport(self.url, f"SELECT {what} FROM {_quote(self.table)} WHERE {' AND '.join([*self._where(), *clauses])}{rest}")["rows"]
 
         def page(*clauses: str, order: str, offset: int = 0) -> list[dict]:
-            sql = (f"SELECT {self._select_list()} FROM {_quote(self.table)} WHERE {' AND '.join([*self._where(), *clauses])} "
-                   f"ORDER BY {order} LIMIT {self.page_size}" + (f" OFFSET {offset}" if offset else ""))
-            return transport(self.url, sql)["rows"]
+            return answer(self._select_list(), clauses, f" ORDER BY {order} LIMIT {self.page_size}" + (f" OFFSET {offset}" if offset else ""))
 
         def parsed(r: dict) -> tuple:
-            return tuple(_parse_value(r.get(f.name), f.dataType) for f in fields)
-
-        after = f"{idc} >= {partition.lo}"
-        # a service may answer with fewer rows than asked for, so only an empty page ends the range
-        while rows := page(after, f"{idc} <= {partition.hi}", order=idc):
+            return tuple(None if (value := r.get(name)) is None else parse(value) for name, parse in columns)
+
+        after, upto, full = f"{idc} >= {partition.lo}", f"{idc} <= {partition.hi}", self.page_size
+        while rows := page(after, upto, order=idc):
+            if len(rows) < full:
+                # the last page, unless the service answers with fewer rows than asked for
+                if int(answer("count(*) AS n", (after, upto))[0].get("n") or 0) == len(rows):
+                    yield from map(parsed, rows)
+                    return
+                full = len(rows)
             last = int(rows[-1][self.id_col])
             if int(rows[0][self.id_col]) != last:
                 yield from (parsed(r) for r in rows if int(r[self.id_col]) != last)
@@ -208,6 +221,15 @@ class CitySqlReader(DataSourceReader):
             after = f"{idc} > {last}"
 
 
+class CitySqlBatchReader(CitySqlReader):
+    """Reads the same rows as Arrow batches, which Spark takes as they are; it would convert each value of a tuple once more."""
+
+    def read(self, partition: IdRange) -> Iterator[pa.RecordBatch]:
+        rows, schema = super().read(partition), to_arrow_schema(self.schema)
+        while some := list(islice(rows, BATCH_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*some), schema.types)], schema=schema)
+
+
 class CitySqlDataSource(DataSource):
     """``spark.read.format("city_sql").option("table", ...).load()``; schema from the declared tables."""
 
@@ -219,7 +241,7 @@ class CitySqlDataSource(DataSource):
         return SCHEMAS[self.options["table"]]
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return CitySqlReader(dict(self.options), schema)
+        return CitySqlBatchReader(dict(self.options), schema)
 
 
 def register(spark: SparkSession, ship: bool = True) -> None:

@@ -14,7 +14,7 @@ from parcelwatch.plans.remote_report import remote_property_report, remote_repor
 from parcelwatch.plans.report import property_report_query
 from parcelwatch.session import ship_package
 from parcelwatch.sinks.pointer import current
-from parcelwatch.sources.remote import CitySqlReader
+from parcelwatch.sources.remote import CitySqlBatchReader, CitySqlReader, IdRange
 from parcelwatch.sources.tables import CITY_TABLES, SCHEMAS, table_path
 from tests.compare import spark_rows
 
@@ -124,5 +124,31 @@ def test_a_page_takes_one_request():
     (whole,) = reader.partitions()
     REQUESTS.clear()
     assert sorted(reader.read(whole)) == sorted((i, f"note {i}") for i in range(5000))
-    # five pages and the few rows that they overlap by, then the last id on its own and two empty answers
-    assert len(REQUESTS) <= 10
+    # five pages, the few rows that they overlap by, and the number of these
+    assert len(REQUESTS) <= 7
+
+
+ODD_LICENSES = [
+    {"cartodb_id": 1, "licensenum": 17, "initialissuedate": "2020-01-02T03:04:05Z", "geometry": '{"type": "Point", "coordinates": [-75, 40.5]}'},
+    {"cartodb_id": 2, "opa_account_num": None, "initialissuedate": "2020-01-02T03:04:05.000006+02:00", "geometry": {"type": "Point", "coordinates": None}},
+    {"cartodb_id": 2, "numberofunits": "3", "initialissuedate": None, "geometry": None},
+]
+
+
+def odd_service(url: str, sql: str) -> dict:
+    """A made-up service whose few rows come with nulls, missing columns, time zones and numbers as text."""
+    return {"rows": [{"n": len(ODD_LICENSES)}] if "count(*)" in sql else ODD_LICENSES}
+
+
+def test_batches_hold_the_values_of_the_rows():
+    options = {"table": "business_licenses", "transport": "tests.test_remote_report:odd_service"}
+    schema = SCHEMAS["business_licenses"]
+    (batch,) = CitySqlBatchReader(options, schema).read(IdRange(1, 2))
+    rows = [dict(zip(schema.names, row)) for row in CitySqlReader(options, schema).read(IdRange(1, 2))]
+    points = [r.pop("geometry") for r in rows]
+    assert [{k: v for k, v in r.items() if v is not None} for r in rows] == [
+        {"cartodb_id": 1, "licensenum": "17", "initialissuedate": dt.datetime(2020, 1, 2, 3, 4, 5)},
+        {"cartodb_id": 2, "initialissuedate": dt.datetime(2020, 1, 2, 1, 4, 5, 6)}, {"cartodb_id": 2, "numberofunits": 3}]
+    assert points == [(-75.0, 40.5), None, None]
+    assert batch.drop_columns(["geometry"]).to_pylist() == rows and batch["geometry"].to_pylist() == [{"x": -75.0, "y": 40.5}, None, None]
+    assert list(CitySqlBatchReader(options, schema).read(IdRange(0, -1))) == []

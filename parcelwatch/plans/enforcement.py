@@ -29,10 +29,16 @@ def violations_since(violations: DataFrame, cfg: ReportConfig = DEFAULT) -> Data
     return violations.where(F.col("casecreateddate") >= ts_literal(cfg.since_midnight))
 
 
-def investigation_summary(investigations: DataFrame, cohort: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Investigations completed in the look-back per cohort account."""
-    counts = recent_investigations(investigations, cfg).groupBy("opa_account_num").agg(
+def investigation_counts(investigations: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Investigations completed in the look-back per account."""
+    return recent_investigations(investigations, cfg).groupBy("opa_account_num").agg(
         F.count(F.lit(1)).alias("overall_num_investigations"))
+
+
+def investigation_summary(investigations: DataFrame, cohort: DataFrame, cfg: ReportConfig = DEFAULT,
+                          counts: DataFrame | None = None) -> DataFrame:
+    """Investigations completed in the look-back per cohort account; from their ``counts`` where these are there already."""
+    counts = investigation_counts(investigations, cfg) if counts is None else counts
     return counts.join(cohort.select("opa_account_num"), "opa_account_num")
 
 
@@ -50,21 +56,26 @@ def discovered_priorities(violations: DataFrame, cfg: ReportConfig = DEFAULT, ma
     return cfg.with_priorities(discover_labels(violations_since(violations, cfg), "caseprioritydesc", max_labels))
 
 
-def violation_summary(violations: DataFrame, cohort: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def violation_counts(violations: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Violations since the fixed date per account: by listed priority, in total and with any priority."""
+    return violations_since(violations, cfg).groupBy("opa_account_num").agg(
+        *[count_where(F.col("caseprioritydesc") == F.lit(p)).alias(n) for n, p in priority_names(cfg).items()],
+        F.count(F.lit(1)).alias("total_violations"),
+        F.count("caseprioritydesc").alias("_with_priority"),
+    )
+
+
+def violation_summary(violations: DataFrame, cohort: DataFrame, cfg: ReportConfig = DEFAULT,
+                      counts: DataFrame | None = None) -> DataFrame:
     """Violations since the fixed date per cohort account, by listed priority and in total.
 
     The total counts rows without a priority too; an account whose rows all
-    lack a priority is left out.
+    lack a priority is left out. Where the ``counts`` per account are there already, they are used.
     """
-    names = priority_names(cfg)
-    counts = violations_since(violations, cfg).groupBy("opa_account_num").agg(
-        *[count_where(F.col("caseprioritydesc") == F.lit(p)).alias(n) for n, p in names.items()],
-        F.count(F.lit(1)).alias("total_violations"),
-        F.count("caseprioritydesc").alias("_with_priority"),
-    )
+    counts = violation_counts(violations, cfg) if counts is None else counts
     return (counts.where(F.col("_with_priority") > 0)
             .join(cohort.select("opa_account_num"), "opa_account_num")
-            .select("opa_account_num", *names, "total_violations"))
+            .select("opa_account_num", *priority_names(cfg), "total_violations"))
 
 
 def violations_current(violations: DataFrame) -> DataFrame:

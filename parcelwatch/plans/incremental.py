@@ -6,6 +6,8 @@ run date only through which of these rows are recent. Each run therefore stores
 these rows per account beside the report. The next run makes the digests anew, one
 aggregation over the tables, and rebuilds the report for the accounts whose digests differ. That
 finds added, changed and deleted rows alike, and rows that the look-back has left behind.
+Of investigations and violations the report needs only counts per account, so these are counted once,
+for the digests and the report; the requests that complaints can name are also picked out once.
 """
 
 from __future__ import annotations
@@ -20,17 +22,30 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT, ReportConfig
 from parcelwatch.plans.complaints import complaint_extract, service_request_extract, with_request_versions
-from parcelwatch.plans.enforcement import recent_investigations, violations_since
+from parcelwatch.plans.enforcement import investigation_counts, violation_counts
 from parcelwatch.plans.licenses import license_extract
 from parcelwatch.plans.report import ReportInputs
+from parcelwatch.session import materialize
 from parcelwatch.sinks.pointer import current, switch_to
-from parcelwatch.sources.tables import CityTables
+from parcelwatch.sources.tables import CITY_TABLES, CityTables
 
 _DIGEST_PRIME = 2_147_483_647
 
 
-def account_digests(tables: CityTables, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Per account, a digest of all rows that its report rows are made from, whatever their order.
+class RunTables(CityTables):
+    """City tables with what the digests and the report both need stored: the extracted requests and the counts per account."""
+
+    def __init__(self, tables: CityTables, cfg: ReportConfig = DEFAULT):
+        super().__init__(tables.spark, tables.base_dir)
+        self._frames = {name: tables[name] for name in CITY_TABLES}
+        # the extract keeps the columns that it is picked by, so it may be extracted again
+        self._frames["public_cases_fc"] = materialize(service_request_extract(tables.public_cases_fc, cfg))
+        self.investigation_counts = materialize(investigation_counts(tables.case_investigations, cfg))
+        self.violation_counts = materialize(violation_counts(tables.violations, cfg))
+
+
+def account_digests(tables: RunTables, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per account, a digest of all that its report rows are made from, whatever the order of the rows.
 
     Settings other than the run date are part of it, so changing them changes every account.
     """
@@ -38,8 +53,8 @@ def account_digests(tables: CityTables, cfg: ReportConfig = DEFAULT) -> DataFram
     read = {
         "license": license_extract(tables.business_licenses, cfg),
         "complaint": with_request_versions(complaint_extract(tables.complaints, cfg), requests),
-        "investigation": recent_investigations(tables.case_investigations, cfg).select("opa_account_num"),
-        "violation": violations_since(tables.violations, cfg).select("opa_account_num", "caseprioritydesc"),
+        "investigation": tables.investigation_counts,
+        "violation": tables.violation_counts,
     }
     settings = repr(cfg.with_as_of(dt.date(2000, 1, 1)))
     rows = reduce(DataFrame.unionByName, (
@@ -69,7 +84,7 @@ def refresh_report(tables: CityTables, folder: str, cfg: ReportConfig = DEFAULT)
     recomputed under ``recomputed``, and becomes current when it is complete, so a run that fails leaves the
     report before it in place. Where no account changed, the report stays as it is.
     """
-    spark = tables.spark
+    spark, tables = tables.spark, RunTables(tables, cfg)
     run = f"{folder}/runs/{uuid.uuid4().hex}"
     account_digests(tables, cfg).write.parquet(f"{run}/digests")
     digests = spark.read.parquet(f"{run}/digests")
@@ -81,12 +96,14 @@ def refresh_report(tables: CityTables, folder: str, cfg: ReportConfig = DEFAULT)
         recomputed = digests.select("opa_account_num")
     else:
         before = spark.read.parquet(f"{last}/digests")
-        recomputed = digests.exceptAll(before).unionByName(before.exceptAll(digests)).select("opa_account_num").distinct()
+        # an account has one digest in each, so what is in both comes twice
+        recomputed = (digests.unionByName(before).groupBy(*digests.columns).agg(F.count(F.lit(1)).alias("runs")).where(F.col("runs") == 1)
+                      .select("opa_account_num").distinct())
     recomputed.write.parquet(f"{run}/recomputed")
     recomputed = spark.read.schema(recomputed.schema).parquet(f"{run}/recomputed")
     if last is not None and recomputed.isEmpty():
         return spark.read.parquet(f"{last}/report")
-    report = ReportInputs(AccountTables(tables, recomputed) if last else tables, cfg).report()
+    report = ReportInputs(AccountTables(tables, recomputed) if last else tables, cfg, tables.investigation_counts, tables.violation_counts).report()
     if last is not None:
         report = spark.read.parquet(f"{last}/report").join(recomputed, "opa_account_num", "left_anti").select(*report.columns).unionByName(report)
     report.write.parquet(f"{run}/report")

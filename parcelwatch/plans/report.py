@@ -78,17 +78,21 @@ def report_by_account(report: DataFrame, cohort: DataFrame, cfg: ReportConfig =
 
 
 class ReportInputs(ComplaintInputs):
-    """Everything the report is built from, sharing one scan per city table."""
+    """Everything the report is built from, sharing one scan per city table.
 
-    def __init__(self, tables: CityTables, cfg: ReportConfig = DEFAULT):
+    ``investigations`` and ``violations`` are their counts per account, for callers that have them already.
+    """
+
+    def __init__(self, tables: CityTables, cfg: ReportConfig = DEFAULT, investigations: DataFrame | None = None,
+                 violations: DataFrame | None = None):
         super().__init__(tables, cfg)
         self.tables = tables
         self.profile = lic.license_profile(self.licenses, cfg)
         self.unlicensed = unlicensed_properties(self.complaints, self.cohort)
         self.universe = property_universe(self.profile, self.unlicensed, cfg)
         self.complaint_summary = complaint_summary(self.cohort_complaints, self.requests)
-        self.investigation_summary = investigation_summary(tables.case_investigations, self.cohort, cfg)
-        self.violation_summary = violation_summary(tables.violations, self.cohort, cfg)
+        self.investigation_summary = investigation_summary(tables.case_investigations, self.cohort, cfg, investigations)
+        self.violation_summary = violation_summary(tables.violations, self.cohort, cfg, violations)
 
     def report(self) -> DataFrame:
         return property_report(self.universe, self.complaint_summary, self.investigation_summary,
